@@ -2,6 +2,7 @@
 
 Specialties that only roles or recruiters name are offered too, marked as outside the taxonomy.
 Without them a rightly spelled specialty that no campaign targets would be bent onto a similar one.
+Matching runs once per distinct typed text, and only by equi-joins.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,6 @@ from hirelens.dimensions.labels import SPECIALTY, value_counts
 from hirelens.dimensions.variants import SHORTEST_FUZZY_TEXT
 from hirelens.operators.frames import stack
 from hirelens.operators.joins import lookup
-from hirelens.operators.similarity import PATTERN, shared_patterns
 from hirelens.runtime import materialize
 from hirelens.sources.tables import Tables
 
@@ -21,46 +21,47 @@ TAXONOMY_FIELD = "dim_campaign.target_specialty"
 # What people type when they have no specialty to give, as match keys.
 PLACEHOLDERS = ("", "NA", "NONE", "TBD", "UNKNOWN")
 
-# The ways to match, the most trusted first, and the lengths that an abbreviation may have.
-METHODS = ("same_words", "abbreviation", "typo")
-SHORTEST_ABBREVIATION, LONGEST_ABBREVIATION = 3, 8
+SHORTEST_ABBREVIATION = 3
+LONGEST_ABBREVIATION = 10
+
+# A typo may drop, add or change this many letters, besides swapping some.
+MOST_WRONG_LETTERS = 2
 
 
 def specialty_synonyms(tables: Tables) -> DataFrame:
     """One row for each specialty named in each distinct typed label, in the order of `position`.
 
-    `specialty` is the match, or null if `match_method` is placeholder or unmatched. `is_ambiguous`
-    asks for a second look: another specialty fitted by the same method and as closely.
+    `match_method` is exact, same_words, abbreviation or typo; or, with a null `specialty`,
+    placeholder or unmatched. `is_ambiguous` asks for a second look: another specialty fitted by
+    the same method and as closely.
     """
     spellings = value_counts(tables, SPECIALTY.fields).groupBy("source_field", F.upper("value").alias("label"))
     labels = materialize(spellings.agg(F.sum("row_count").alias("row_count")))
     is_typed = F.col("source_field") == TYPED_FIELD
     fragments = _fragments(labels.where(is_typed))
-    matched = lookup(fragments, _best_matches(fragments.select("key").distinct(), _terms(labels.where(~is_typed))), "key")
-
-    # A comma separates specialties only where the entry around it is not a specialty itself.
-    entry = Window.partitionBy("label", "entry")
-    is_whole, is_matched = F.col("part") == 0, F.col("term").isNotNull()
-    use_parts = ~F.bool_or(is_whole & is_matched).over(entry) & F.bool_or(is_matched).over(entry)
-    chosen = matched.withColumn("use_parts", use_parts).where(is_whole != F.col("use_parts"))
+    matches = _best_matches(fragments.select("key").distinct(), materialize(_terms(labels.where(~is_typed))))
 
-    unmatched = F.when(F.col("key").isin(*PLACEHOLDERS), "placeholder").otherwise("unmatched")
-    method = F.when(F.col("fragment") == F.col("term.specialty"), "exact").otherwise(F.lit(list(METHODS))[F.col("method")])
-    return chosen.select(
+    method = (
+        F.when(F.col("fragment") == F.col("term.specialty"), "exact")
+        .when(F.col("term").isNotNull(), F.col("method"))
+        .when(F.col("key").isin(*PLACEHOLDERS), "placeholder")
+        .otherwise("unmatched")
+    )
+    return _settle_commas(lookup(fragments, matches, "key")).select(
         F.col("label").alias("typed_label"),
         F.col("row_count").alias("candidate_rows"),
         F.row_number().over(Window.partitionBy("label").orderBy("entry", "part")).alias("position"),
         "fragment",
         "term.specialty",
         F.coalesce("term.in_taxonomy", F.lit(False)).alias("in_campaign_taxonomy"),
-        F.coalesce(method, unmatched).alias("match_method"),
+        method.alias("match_method"),
         F.coalesce("is_ambiguous", F.lit(False)).alias("is_ambiguous"),
     )
 
 
 def _match_key(text: Column | str) -> Column:
-    """Only the letters and digits, reading & as AND and leaving out remarks in brackets."""
-    return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("AND")), r"\([^()]*\)|[^\p{L}\p{N}]", "")
+    """Only the letters and digits, without the word AND and without remarks in brackets."""
+    return F.regexp_replace(text, r"\([^()]*\)|\bAND\b|[^\p{L}\p{N}]", "")
 
 
 def _terms(labels: DataFrame) -> DataFrame:
@@ -75,33 +76,49 @@ def _terms(labels: DataFrame) -> DataFrame:
 
 def _fragments(labels: DataFrame) -> DataFrame:
     """Each `entry` of a typed list as `part` 0, followed by its comma-separated parts if it has any."""
-    is_placeholder = _match_key("label").isin(*PLACEHOLDERS)
-    listed = F.filter(F.split("label", r"[/;|]"), lambda entry: _match_key(entry) != "")
-    entries = labels.select("*", F.posexplode(F.when(is_placeholder, F.array("label")).otherwise(listed)).alias("entry", "text"))
+    listed = F.filter(F.split("label", r"[/;|](?![^(]*\))"), lambda entry: _match_key(entry) != "")
+    is_no_list = _match_key("label").isin(*PLACEHOLDERS) | (F.size(listed) == 0)
+    texts = F.when(is_no_list, F.array("label")).otherwise(listed)
+    entries = labels.select("*", F.posexplode(texts).alias("entry", "text"))
+
     parts = F.filter(F.split("text", ","), lambda part: (part != F.col("text")) & (_match_key(part) != ""))
     pieces = entries.select("*", F.posexplode(F.concat(F.array("text"), parts)).alias("part", "piece"))
-    return pieces.select("label", "row_count", "entry", "part", F.trim("piece").alias("fragment"), _match_key("piece").alias("key"))
+    return pieces.select(
+        "label", "row_count", "entry", "part", F.trim("piece").alias("fragment"), _match_key("piece").alias("key")
+    )
+
+
+def _settle_commas(matched: DataFrame) -> DataFrame:
+    """Keep an entry whole, like EAR, NOSE AND THROAT, unless only its parts name specialties."""
+    entry = Window.partitionBy("label", "entry")
+    is_whole, is_matched = F.col("part") == 0, F.col("term").isNotNull()
+    use_parts = ~F.bool_or(is_whole & is_matched).over(entry) & F.bool_or(is_matched).over(entry)
+    return matched.withColumn("use_parts", use_parts).where(is_whole != F.col("use_parts"))
 
 
 def _best_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
     """Per match `key`, the term found by the most trusted method at the smallest distance."""
-    terms = materialize(terms)
-    found = {
+    most_trusted_first = {
         "same_words": terms.withColumn("key", F.col("term_key")),
         "abbreviation": _abbreviations(terms),
         "typo": _typos(keys, terms),
     }
-    proposals = stack(*(found[name].withColumn("method", F.lit(rank)) for rank, name in enumerate(METHODS)))
+    proposals = stack(
+        *(
+            rows.withColumns({"method": F.lit(method), "doubt": F.lit(doubt)})
+            for doubt, (method, rows) in enumerate(most_trusted_first.items())
+        )
+    )
     # Among equally close terms: typists seldom miss the first letter, and drop or double more than they mistype.
     likelihood = F.struct(
-        (F.left("key", F.lit(1)) == F.left("term_key", F.lit(1))).alias("same_initial"),
+        (F.substring("key", 1, 1) == F.substring("term_key", 1, 1)).alias("same_initial"),
         F.abs(F.length("key") - F.length("term_key")).alias("dropped_or_doubled"),
         "term",
     )
-    tiers = proposals.where(~F.col("key").isin(*PLACEHOLDERS)).groupBy("key", "method", "distance")
+    tiers = proposals.where(~F.col("key").isin(*PLACEHOLDERS)).groupBy("key", "doubt", "distance", "method")
     leaders = tiers.agg(F.max(likelihood).term.alias("term"), (F.count("*") > 1).alias("is_ambiguous"))
-    best = leaders.groupBy("key").agg(F.min(F.struct("method", "distance", "term", "is_ambiguous")).alias("best"))
-    return best.select("key", "best.*")
+    best = F.min(F.struct("doubt", "distance", "method", "term", "is_ambiguous"))
+    return leaders.groupBy("key").agg(best.alias("best")).select("key", "best.*")
 
 
 def _abbreviations(terms: DataFrame) -> DataFrame:
@@ -114,9 +131,22 @@ def _abbreviations(terms: DataFrame) -> DataFrame:
 
 
 def _typos(keys: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each term under the typed keys that are within two edits of it."""
-    texts = stack(keys.toDF("text"), terms.select(F.col("term_key").alias("text"))).distinct()
-    patterns = materialize(shared_patterns(materialize(texts.where(F.length("text") >= SHORTEST_FUZZY_TEXT))))
-    of_terms = patterns.select(*PATTERN, F.col("text").alias("term_key")).join(terms, "term_key")
-    close = patterns.select(*PATTERN, F.col("text").alias("key")).join(of_terms, list(PATTERN))
-    return close.select("key", "term_key", "term").distinct().withColumn("distance", F.levenshtein("key", "term_key"))
+    """Each term under the typed keys that have nearly its letters, at most one edit in three letters away."""
+    longest = terms.agg(F.max(F.length("term_key")) + MOST_WRONG_LETTERS).scalar()
+    typed = keys.where(F.length("key").between(SHORTEST_FUZZY_TEXT, longest))
+    alike = _letter_bags(typed, "key").join(_letter_bags(terms, "term_key"), "letters").drop("letters").distinct()
+    measured = alike.withColumn("distance", F.levenshtein("key", "term_key"))
+    return measured.where(F.col("distance") * 3 <= F.length("term_key"))
+
+
+def _letter_bags(rows: DataFrame, text: str) -> DataFrame:
+    """Each row under the sorted `letters` of its text, with any `MOST_WRONG_LETTERS` or fewer left out."""
+
+    def without_letter(place: Column) -> Column:
+        return F.concat(F.left("letters", place), F.substr("letters", place + 2))
+
+    bags = rows.withColumn("letters", F.array_join(F.array_sort(F.split(text, "")), ""))
+    for _ in range(MOST_WRONG_LETTERS):
+        shorter_or_same = F.transform(F.sequence(F.lit(0), F.length("letters")), without_letter)
+        bags = bags.withColumn("letters", F.explode(F.array_distinct(shorter_or_same)))
+    return bags

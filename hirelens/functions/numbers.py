@@ -39,8 +39,8 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def rounded_ratio(numerator: Column | str, count: Column | str, result: DecimalType) -> Column:
     """The quotient rounded once, half away from zero; null unless `count` is above zero.
 
-    Doubles miss exact ties, and decimal division rounds before the final cast does, so the
-    rounding is done by integer division. The numerator may have up to six decimal places.
+    Doubles miss exact ties, and a decimal quotient is already rounded before its final cast, so
+    the rounding is done by integer division. The numerator may have up to six decimal places.
     """
     numerator, count = _column(numerator).cast(DecimalType(38, 6)), _column(count)
     units = F.call_function("div", F.abs(numerator) * (2 * 10**result.scale) + count, count * 2)

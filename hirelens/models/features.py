@@ -24,7 +24,8 @@ def with_application(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add `APPLICATION_FEATURES`, apply_date and open_date to rows that have an application_id."""
     homes = tables["fact_candidate"].withColumn("home_region", label("region"))
     source_types = tables["dim_source"].withColumn("source_type", label("source_type"))
-    rows = follow(rows, "application_id", tables["fact_application"], "candidate_id", "req_id", "source_id", "apply_date")
+    links = ("candidate_id", "source_id", "req_id")
+    rows = follow(rows, "application_id", tables["fact_application"], *links, "apply_date")
     rows = follow(rows, "candidate_id", homes, "home_region")
     rows = follow(rows, "source_id", source_types, "source_type")
     rows = follow(rows, "req_id", tables["fact_requisition"], "facility_id", "role_id", "open_date")

@@ -1,4 +1,4 @@
-"""Fitting, storing and judging linear models with Spark ML.
+"""Fitting, storing and evaluating linear models with Spark ML.
 
 Examples with equal features are summed into one weighted row before fitting. That gives the same
 model, and its iterations then run over the feature combinations rather than over the facts.
@@ -34,7 +34,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     One featureless example of each outcome serves as a prior, so that the fit is defined, at even
     odds, without any data.
     """
-    counted = examples.groupBy(*features, F.col(outcome).cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    label = F.col(outcome).cast("double").alias("label")
+    counted = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
     prior = [{"label": 0.0, "weight": 1}, {"label": 1.0, "weight": 1}]
     return _fit(LogisticRegression(**_FITTING), counted, prior, features)
 

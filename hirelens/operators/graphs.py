@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = follow_to_roots(hooks).select("node", "root")
         merged = stack(_renamed(merged, "root", roots), roots)
         edges = materialize(_descending(_renamed(_renamed(edges, "a", roots), "b", roots)))
-    return merged
+    return merged.select("node", "root")
 
 
 def _descending(edges: DataFrame) -> DataFrame:

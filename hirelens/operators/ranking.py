@@ -20,12 +20,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     placed = materialize(
         ranged.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-    last_number = F.sum("size").over(Window.orderBy("_range"))
-    shifts = ranges.select("_range", (last_number - F.col("last_serial")).alias("_shift"))
-    numbered = placed.join(F.broadcast(shifts), "_range")
-    return numbered.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
+    # One row per shuffle partition comes back, whatever the size of the table.
+    ranges = sorted(placed.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
+    shifts, numbered = {}, 0
+    for place, size, last_serial in ranges:
+        numbered += size
+        shifts[place] = numbered - last_serial
+    shift = F.lit([shifts.get(place, 0) for place in range(max(shifts, default=0) + 1)])[F.col("_range")]
+    return placed.select((F.col("_serial") + shift).alias(name), *rows.columns)
 
 
 def rank_by_count(rows: DataFrame, by: Sequence[str], count: str) -> DataFrame:

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from hirelens.operators.joins import lookup
 from hirelens.runtime import materialize
 
-PATTERN = ("size", "first", "second", "rest")
-
+_PATTERN = ("size", "first", "second", "rest")
 _MOST_BLOCKS = 32
 _NARROWING = 4
 
 
-def shared_patterns(texts: DataFrame) -> DataFrame:
-    """For distinct values of `text`: every `PATTERN` that one fits along with another text.
+def close_text_links(texts: DataFrame) -> DataFrame:
+    """Edges (`a`, `b`) between close values of the distinct column `text`.
 
-    `leader` is the smallest text that fits the pattern.
+    Each text is linked only to the smallest one of each group that it is in. That connects the
+    same clusters as linking all close pairs would.
     """
     (longest,) = texts.agg(F.coalesce(F.max(F.length("text")), F.lit(0))).first()
     width = 1
@@ -39,12 +39,7 @@ def shared_patterns(texts: DataFrame) -> DataFrame:
     while width > 1:
         width //= _NARROWING
         shared = _keep_shared(_narrow(materialize(shared.drop("rest", "leader")), _NARROWING, width), width)
-    return shared.select("text", *PATTERN, "leader")
-
-
-def close_text_links(texts: DataFrame) -> DataFrame:
-    """Edges (`a`, `b`) between close texts that connect the same clusters as all close pairs would."""
-    return shared_patterns(texts).select(F.col("text").alias("a"), F.col("leader").alias("b"))
+    return shared.select(F.col("text").alias("a"), F.col("leader").alias("b"))
 
 
 def _narrow(placed: DataFrame, parts: int, width: int) -> DataFrame:
@@ -56,6 +51,7 @@ def _narrow(placed: DataFrame, parts: int, width: int) -> DataFrame:
 
     room_for_holes = placed.where(F.col("size") >= 2)
     split = room_for_holes.withColumn("first", blocks_within("first")).withColumn("second", blocks_within("second"))
+    # Two holes can lie in one block, but not on one character.
     return split.where(F.col("first") + (1 if width == 1 else 0) <= F.col("second"))
 
 
@@ -70,5 +66,5 @@ def _keep_shared(placed: DataFrame, width: int) -> DataFrame:
         F.substr(text, after_second + 1),
     )
     patterned = placed.withColumn("rest", rest)
-    groups = patterned.groupBy(*PATTERN).agg(F.min("text").alias("leader"), F.max("text").alias("last"))
-    return lookup(patterned, groups.where(F.col("leader") != F.col("last")).drop("last"), PATTERN, "inner")
+    groups = patterned.groupBy(*_PATTERN).agg(F.min("text").alias("leader"), F.max("text").alias("last"))
+    return lookup(patterned, groups.where(F.col("leader") != F.col("last")).drop("last"), _PATTERN, "inner")

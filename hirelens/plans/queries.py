@@ -14,7 +14,7 @@ from hirelens.functions.rules import RISK_THRESHOLD_DAYS
 from hirelens.marts import reconciliation
 from hirelens.operators.frames import stack
 from hirelens.plans import builds, incremental, intake
-from hirelens.plans.refresh import Refresh
+from hirelens.plans.refresh import Refresh, new_run_id
 from hirelens.profiling.volumes import row_counts
 from hirelens.sources.tables import SourceTables
 from hirelens.warehouse.store import Warehouse
@@ -30,7 +30,9 @@ class _RehearsedStop(Exception):
     """Ends the first attempt of a restart rehearsal."""
 
 
-def _rebuild(build: builds.Build, spark: SparkSession, source_dir: str, warehouse_dir: str | None, **settings) -> DataFrame:
+def _rebuild(
+    build: builds.Build, spark: SparkSession, source_dir: str, warehouse_dir: str | None, **settings
+) -> DataFrame:
     return builds.rebuild(build, SourceTables(spark, source_dir), Warehouse(spark, warehouse_dir), **settings)
 
 
@@ -116,10 +118,10 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         if table == builds.STAFFING_RISK.name:
             raise _RehearsedStop
 
-    first = Refresh(SourceTables(spark, source_dir), Warehouse(spark))
+    raw, warehouse, run_id = SourceTables(spark, source_dir), Warehouse(spark), new_run_id()
     with suppress(_RehearsedStop):
-        first.attempt(workers=1, before_publishing=stop_at_risk_mart)
-    second = Refresh(SourceTables(spark, source_dir), Warehouse(spark, first.warehouse.location.uri), run_id=first.run_id)
+        Refresh(raw, warehouse, run_id=run_id).attempt(workers=1, before_publishing=stop_at_risk_mart)
+    loads = Refresh(raw, warehouse, run_id=run_id).attempt()
     return stack(
         *(
             load.rows.agg(
@@ -127,7 +129,7 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
                 F.lit(load.version.notes["attempt"]).alias("built_in_attempt"),
                 F.count("*").alias("row_count"),
             )
-            for name, load in second.attempt().items()
+            for name, load in loads.items()
         )
     )
 

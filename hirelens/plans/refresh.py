@@ -6,7 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from hirelens.functions.rules import RISK_THRESHOLD_DAYS
+from hirelens.operators.frames import constant_rows
 from hirelens.plans.builds import DIM_RECRUITER, LABEL_DIMENSIONS, MARTS, Build, Context
 from hirelens.plans.intake import audit_tables
 from hirelens.runtime import CONCURRENT_ACTIONS, concurrently
@@ -17,6 +20,13 @@ from hirelens.warehouse.store import Warehouse
 # The tables of a phase do not depend on each other.
 PHASES = (LABEL_DIMENSIONS, (DIM_RECRUITER, *MARTS))
 
+STATUS_REPORT = "refresh_status"
+
+
+def new_run_id() -> str:
+    """An id that no other run has, and that sorts by the time at which it was made."""
+    return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -29,12 +39,12 @@ class Refresh:
     raw: SourceTables
     warehouse: Warehouse
     threshold_days: int = RISK_THRESHOLD_DAYS
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
 
     def attempt(
         self, workers: int = CONCURRENT_ACTIONS, before_publishing: Callable[[str], None] | None = None
     ) -> dict[str, Load]:
-        """Finish the run and return each table's load, accepted or refused.
+        """Finish the run, save its status report, and return each table's load, accepted or refused.
 
         With one worker the tables are handled strictly in order. `before_publishing` is called with a
         table's name once its rows are written and checked; if it raises, the attempt stops there.
@@ -59,6 +69,7 @@ class Refresh:
 
         for phase in PHASES:
             loads.update(concurrently(self.warehouse.spark, finish, phase, workers))
+        self._report(loads)
         return loads
 
     def _register_attempt(self) -> int:
@@ -81,3 +92,16 @@ class Refresh:
         table = self.warehouse.table(build.name)
         last = table.current(include_refused=True)
         return Load(table, last) if last is not None and last.notes.get("run_id") == self.run_id else None
+
+    def _report(self, loads: dict[str, Load]) -> None:
+        entries = (
+            {
+                "run_id": self.run_id,
+                "table_name": name,
+                "row_count": F.lit(load.row_count).cast("bigint"),
+                "is_published": load.accepted,
+                "refused_because": "; ".join(load.refusals),
+            }
+            for name, load in loads.items()
+        )
+        self.warehouse.report(STATUS_REPORT).replace(constant_rows(self.warehouse.spark, entries))

@@ -43,9 +43,9 @@ def quarantine_requisitions(tables: Tables, warehouse: Warehouse) -> DataFrame:
 
     Neither table is replaced unless the two add up to the input.
     """
-    judged = materialize(with_reasons(tables))
+    checked = materialize(with_reasons(tables))
     is_clean = F.col("reasons") == ""
-    parts = {CLEAN_TABLE: judged.where(is_clean).drop("reasons"), QUARANTINE_TABLE: judged.where(~is_clean)}
+    parts = {CLEAN_TABLE: checked.where(is_clean).drop("reasons"), QUARANTINE_TABLE: checked.where(~is_clean)}
     staged = concurrently(warehouse.spark, lambda name: warehouse.table(name).stage(parts[name]), parts)
     versions = dict(zip(parts, staged, strict=True))
     written = {name: warehouse.table(name).rows_of(version) for name, version in versions.items()}

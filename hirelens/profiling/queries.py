@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators.frames import stack
-from hirelens.profiling import content, keys, quarantine, rules, timelines, volumes
+from hirelens.profiling import content, keys, outreach, quarantine, rules, timelines, volumes
 from hirelens.sources.schemas import JOB_BOARD_KEY
-from hirelens.sources.tables import SourceTables
+from hirelens.sources.tables import SourceError, SourceTables
 from hirelens.warehouse import specs
 from hirelens.warehouse.constraints import violations
 from hirelens.warehouse.store import Warehouse
@@ -58,7 +58,7 @@ def lifecycle_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def sla_flag_coherence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Set the SLA flag against the elapsed days, to judge how far compliance figures can be trusted."""
+    """Set the SLA flag against the elapsed days, to see how far compliance figures can be trusted."""
     return rules.sla_coherence(SourceTables(spark, source_dir).events)
 
 
@@ -83,6 +83,19 @@ def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return content.column_profile(SourceTables(spark, source_dir))
 
 
+def table_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the tables that have the same columns, to find one filled with another's rows."""
+    return content.table_copies(SourceTables(spark, source_dir))
+
+
+def outreach_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the volume, time span, repeated keys and orphans of the outreach log in one row."""
+    raw = SourceTables(spark, source_dir)
+    if outreach.OUTREACH not in raw:
+        raise SourceError(f"table {outreach.OUTREACH} is missing from {source_dir}")
+    return outreach.outreach_checks(raw[outreach.OUTREACH], raw)
+
+
 def cross_table_timeline_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows dated before something that must precede them in another table."""
     return timelines.timeline_audit(SourceTables(spark, source_dir))
@@ -95,5 +108,5 @@ def stage_sequence_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def requisition_quarantine(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store clean and suspect requisitions apart, and name the checks that each row fails."""
-    judged = quarantine.quarantine_requisitions(SourceTables(spark, source_dir), Warehouse(spark, warehouse_dir))
-    return judged.select("req_id", "open_date", "close_date", "reasons", "is_quarantined")
+    checked = quarantine.quarantine_requisitions(SourceTables(spark, source_dir), Warehouse(spark, warehouse_dir))
+    return checked.select("req_id", "open_date", "close_date", "reasons", "is_quarantined")

@@ -96,19 +96,23 @@ def retention_cohorts(
 
     This goes by the start and termination dates and ignores the attrition flag.
     """
-    tallies, entries = [], []
+    tallies = {}
     for days in horizons:
         horizon = F.date_add("start_date", days)
-        observed = horizon <= as_of
         stayed = F.col("termination_date").isNull() | (F.col("termination_date") > horizon)
-        tallies += [observed.cast("int").alias(f"observed_{days}"), (observed & stayed).cast("int").alias(f"retained_{days}")]
-        entries.append(
-            {"horizon_days": days, "observed_hires": F.col(f"observed_{days}"), "retained_hires": F.col(f"retained_{days}")}
-        )
-
-    plausible = hires.where(is_forward("start_date", "termination_date"))
-    tallied = plausible.select("application_id", quarter_of("start_date").alias("cohort_quarter"), *tallies)
-    cohorts = attribute(tallied, applications, ["source_id"], by=["cohort_quarter"])
-    by_horizon = cohorts.select("cohort_quarter", "source_id", F.inline(records(entries)))
-    rate = ratio("retained_hires", "observed_hires")
-    return by_horizon.where(F.col("observed_hires") > 0).withColumn("retention_rate", rate)
+        tallies[f"observed_{days}"] = horizon <= as_of
+        tallies[f"retained_{days}"] = (horizon <= as_of) & stayed
+    tallied = hires.where(is_forward("start_date", "termination_date")).select(
+        "application_id",
+        quarter_of("start_date").alias("cohort_quarter"),
+        *(condition.cast("int").alias(name) for name, condition in tallies.items()),
+    )
+
+    # The horizons travel through the join as columns, and become rows only after it.
+    per_horizon = records(
+        {"horizon_days": days, "observed_hires": F.col(f"observed_{days}"), "retained_hires": F.col(f"retained_{days}")}
+        for days in horizons
+    )
+    credited = attribute(tallied, applications, ["source_id"], by=["cohort_quarter"])
+    cohorts = credited.select("cohort_quarter", "source_id", F.inline(per_horizon)).where(F.col("observed_hires") > 0)
+    return cohorts.withColumn("retention_rate", ratio("retained_hires", "observed_hires"))

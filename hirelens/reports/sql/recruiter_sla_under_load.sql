@@ -2,6 +2,7 @@ WITH verdicts AS (
     SELECT t.recruiter_id, t.target, e.event_ts::DATE AS day, e.sla_met_flag::INT AS met
     FROM measured_events e
     JOIN recruiter_targets t ON t.recruiter_id = trim(e.recruiter_id, ' ')
+    WHERE t.target IS NOT NULL
 ),
 loads AS (
     SELECT d.recruiter_id, d.day, count(r.open_date) AS open_reqs

@@ -23,7 +23,8 @@ def bottlenecks(events: DataFrame, applications: DataFrame, requisitions: DataFr
     Specialties are resolved per application first, so the event log is joined only once.
     """
     links = one_row_per("application_id", applications.select("application_id", "req_id"))
-    specialties = with_role(follow(links, "req_id", requisitions, "role_id"), roles).select("application_id", "specialty")
+    positions = follow(links, "req_id", requisitions, "role_id")
+    specialties = with_role(positions, roles).select("application_id", "specialty")
     waits = events.where(F.col("from_stage").isNotNull() & (F.col("days_in_previous_stage") >= 0)).select(
         "application_id", "from_stage", F.col("days_in_previous_stage").alias("days"), is_late().alias("is_late")
     )

@@ -107,7 +107,8 @@ def _repost_links(requisitions: DataFrame, window_days: int) -> DataFrame:
     short_lists = in_blocks.groupBy(*_POSITION, "block").agg(F.collect_list(candidate).alias("candidates"))
 
     opened = F.col("open_date")
-    offered = lookup(requisitions.withColumn("block", block_of("open_date")), short_lists, [*_POSITION, "block"], "inner")
+    openings = requisitions.withColumn("block", block_of("open_date"))
+    offered = lookup(openings, short_lists, [*_POSITION, "block"], "inner")
     best = F.array_min(F.filter("candidates", lambda c: opened.between(c.first_day, c.last_day))).posting
     links = offered.select(
         F.col("req_id").alias("node"), best.req_id.alias("parent"), F.datediff(opened, best.open_date).alias("length")

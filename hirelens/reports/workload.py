@@ -81,7 +81,8 @@ def sla_under_load(events: DataFrame, requisitions: DataFrame, recruiters: DataF
         F.col("sla_met_flag").cast("int").alias("met"),
     )
     owned = requisitions.withColumn("recruiter_id", recruiter)
-    days = sum_by(stack(verdicts, net_changes(owned, "open_date", "close_date", ["recruiter_id"])), "recruiter_id", "day")
+    changes = net_changes(owned, "open_date", "close_date", ["recruiter_id"])
+    days = sum_by(stack(verdicts, changes), "recruiter_id", "day")
     load = F.coalesce(F.sum("change").over(Window.partitionBy("recruiter_id").orderBy("day")), F.lit(0))
     targets = recruiter_targets(recruiters).where(F.col(TARGET).isNotNull())
     active_days = days.withColumn("load", load).where(F.col("events") > 0).join(targets, "recruiter_id")

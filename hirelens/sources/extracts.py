@@ -19,6 +19,8 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -106,7 +106,7 @@ COLUMNS: dict[str, dict[str, str]] = {
     "dim_date": _FACILITY,
 }
 
-# Tables that feed no mart and that not every delivery holds; they are audited on request.
+# Tables that feed no mart and that not every delivery holds; they are audited where present.
 OPTIONAL_TABLES = ("fact_outreach_event", "dim_date")
 CORE_TABLES = tuple(name for name in COLUMNS if name not in OPTIONAL_TABLES)
 

@@ -1,12 +1,12 @@
 """Access to a folder that holds each raw table as `<name>.parquet`, a file or a folder of files."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.files import Location
 from hirelens.runtime import concurrently
-from hirelens.sources.schemas import COLUMNS, CORE_TABLES, schema_of
+from hirelens.sources.schemas import COLUMNS, CORE_TABLES, OPTIONAL_TABLES, schema_of
 
 # Raw tables by name. Jobs that span many tables accept any such mapping, wherever it was read from.
 Tables = Mapping[str, DataFrame]
@@ -21,7 +21,10 @@ def _shortcut(table: str) -> property:
 
 
 class SourceTables(Tables):
-    """The raw tables of one delivery, each read lazily under its declared schema."""
+    """The raw tables of one delivery, each read lazily under its declared schema.
+
+    The optional tables are among them only if the folder holds them.
+    """
 
     sources = _shortcut("dim_source")
     roles = _shortcut("dim_role")
@@ -36,10 +39,10 @@ class SourceTables(Tables):
     events = _shortcut("fact_stage_event")
     job_board = _shortcut("fact_job_board_daily")
 
-    def __init__(self, spark: SparkSession, folder: str, optional_tables: Iterable[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, str(folder))
-        self._names = (*CORE_TABLES, *optional_tables)
+        self._names = (*CORE_TABLES, *(name for name in OPTIONAL_TABLES if self._location(name).exists()))
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hirelens.functions.rules import BUSINESS_EVENT, RISK_THRESHOLD_DAYS, is_final, is_move, recency
+from hirelens.operators.frames import stack
 from hirelens.runtime import materialized
 from hirelens.streaming.feeds import into_warehouse
 from hirelens.warehouse.store import StoredTable, Warehouse
@@ -26,17 +27,29 @@ def clean_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table = warehouse.table(CLEAN_EVENTS_TABLE, month_of="event_ts")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        if table.has_load(number):
-            return
-        fresh = batch.dropDuplicates(list(BUSINESS_EVENT))
-        if table.current() is not None:
-            seen = table.read(table.months_in(batch))
-            fresh = fresh.join(seen, [fresh[name].eqNullSafe(seen[name]) for name in BUSINESS_EVENT], "left_anti")
-        table.append(fresh, number)
+        if not table.has_load(number):
+            logged = batch.limit(0) if table.current() is None else table.read(table.months_in(batch))
+            table.append(_first_occurrences(batch, logged), number)
 
     return into_warehouse(events, warehouse, CLEAN_EVENTS_TABLE, apply_batch)
 
 
+def _first_occurrences(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+    """One row for each business event of `arrived` that `logged` lacks: the one that was loaded first.
+
+    A single aggregation removes both kinds of repeat, and takes nulls for equal as a join would not.
+    """
+    details = F.struct("loaded_ts", *(name for name in arrived.columns if name not in (*BUSINESS_EVENT, "loaded_ts")))
+    mentions = stack(
+        arrived.select(*BUSINESS_EVENT, details.alias("details"), F.lit(False).alias("is_logged")),
+        logged.select(*BUSINESS_EVENT, F.lit(True).alias("is_logged")),
+    )
+    # The aggregation sorts. Ids share long prefixes, so leading with the time makes that far cheaper.
+    events = mentions.groupBy("event_ts", *(name for name in BUSINESS_EVENT if name != "event_ts"))
+    firsts = events.agg(F.min("details").alias("details"), F.bool_or("is_logged").alias("is_logged"))
+    return firsts.where(~F.col("is_logged")).select(*BUSINESS_EVENT, "details.*").select(*arrived.columns)
+
+
 def stalled_applications(
     events: DataFrame, warehouse: Warehouse, threshold_days: int = RISK_THRESHOLD_DAYS
 ) -> DataStreamWriter:

@@ -81,5 +81,5 @@ def offer_starts(
     both = stack(
         accepted.select("application_id", "offer_id", "offer_date", "proposed_start_date"),
         hires.where(all_present("application_id", "start_date")).select("application_id", "hire_id", "start_date"),
-    )
-    return into_warehouse(both.withColumn("day", F.coalesce("offer_date", "start_date")), warehouse, MATCHES_TABLE, apply_batch)
+    ).withColumn("day", F.coalesce("offer_date", "start_date"))
+    return into_warehouse(both, warehouse, MATCHES_TABLE, apply_batch)

@@ -75,7 +75,9 @@ def load_quality(events: DataFrame, applications: DataFrame, warehouse: Warehous
 def campaign_spend(job_board: DataFrame, campaigns: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep monthly spend per campaign current, with the part spent outside the campaign's dates."""
     table = warehouse.table(CAMPAIGN_SPEND_TABLE, month_of=MONTH)
-    schedules = campaigns.groupBy("campaign_id").agg(F.min("start_date").alias("starts"), F.max("end_date").alias("ends"))
+    schedules = campaigns.groupBy("campaign_id").agg(
+        F.min("start_date").alias("starts"), F.max("end_date").alias("ends")
+    )
 
     def add_up(rows: DataFrame) -> DataFrame:
         return sum_by(rows, MONTH, "campaign_id").select(

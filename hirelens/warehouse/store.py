@@ -12,7 +12,7 @@ A table is meant to have one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -36,7 +36,7 @@ def month_names(first: date, last: date) -> list[str]:
 
 @dataclass(frozen=True)
 class Version:
-    """One entry of a table's log."""
+    """One entry of a table's log: its folders by month, the numbered loads they hold, and free notes."""
 
     schema: dict
     folders: dict[str, list[str]]
@@ -44,6 +44,10 @@ class Version:
     notes: dict = field(default_factory=dict)
     visible: bool = True
 
+    def paths(self, months: Collection[str] | None = None) -> list[str]:
+        """The folders, relative to the table's, that hold the named months, or all of them."""
+        return [path for month, paths in self.folders.items() if months is None or month in months for path in paths]
+
 
 class StoredTable:
     """A table of the warehouse, optionally divided by the month of one of its date columns."""
@@ -54,12 +58,7 @@ class StoredTable:
 
     def current(self, include_refused: bool = False) -> Version | None:
         """The version that readers see, or the very last entry of the log; None before the first."""
-        log = self.location / "log"
-        for name in reversed(log.names()):
-            version = Version(**json.loads((log / name).read_text()))
-            if version.visible or include_refused:
-                return version
-        return None
+        return next((version for version in self._log() if version.visible or include_refused), None)
 
     def has_load(self, load: int) -> bool:
         """Whether the numbered load is already part of the table."""
@@ -68,19 +67,11 @@ class StoredTable:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows: all of them, or only those of the named months."""
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"nothing has been published at {self.location.uri}")
-        return self.rows_of(version, months)
+        return self.rows_of(self._published(), months)
 
     def rows_of(self, version: Version, months: Collection[str] | None = None) -> DataFrame:
         """The rows of any version, visible or not."""
-        paths = [
-            (self.location / folder).uri
-            for month, folders in version.folders.items()
-            if months is None or month in months
-            for folder in folders
-        ]
+        paths = [(self.location / path).uri for path in version.paths(months)]
         return self.location.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def months_in(self, rows: DataFrame) -> set[str]:
@@ -120,9 +111,22 @@ class StoredTable:
         """Add `rows` to those already stored."""
         return self._revise(rows, (), load, {})
 
-    def _revise(
-        self, rows: DataFrame, dropped: Collection[str] | None, load: int | None, notes: dict
-    ) -> DataFrame:
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and refused loads, which may be deleted once no query reads them."""
+        logged = {folder for version in self._log() for folder in version.paths()}
+        return sorted((self.location / folder).uri for folder in logged - set(self._published().paths()))
+
+    def _published(self) -> Version:
+        if (version := self.current()) is None:
+            raise FileNotFoundError(f"nothing has been published at {self.location.uri}")
+        return version
+
+    def _log(self) -> Iterator[Version]:
+        """The entries of the log, latest first."""
+        log = self.location / "log"
+        return (Version(**json.loads((log / name).read_text())) for name in reversed(log.names()))
+
+    def _revise(self, rows: DataFrame, dropped: Collection[str] | None, load: int | None, notes: dict) -> DataFrame:
         """Commit new rows together with their load's number, so neither is recorded without the other."""
         before = self.current() or Version({}, {})
         staged = self.stage(rows)

@@ -21,6 +21,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _ordered([tuple(row) for row in frame.collect()])
 
 
+def text_of(frame: DataFrame) -> list[str]:
+    """The rows as lines of space-separated values, in a fixed order."""
+    return [" ".join(map(str, row)) for row in rows_of(frame)]
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and multiset of rows; only doubles may differ, in their last digits."""
     assert _columns(actual) == _columns(expected)

@@ -1,4 +1,4 @@
-"""The command line: refresh the warehouse, run a query, ingest an extract, or look at what is stored."""
+"""The command line: fill the warehouse, keep it current, run a query, or look at what is stored."""
 
 import argparse
 import inspect
@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 
 from hirelens.catalog import QUERIES
 from hirelens.functions.rules import RISK_THRESHOLD_DAYS
+from hirelens.plans import incremental
 from hirelens.plans.refresh import STATUS_REPORT, Refresh, new_run_id
 from hirelens.session import build_session
 from hirelens.sources.extracts import ingest_extract
 from hirelens.sources.schemas import COLUMNS
-from hirelens.sources.tables import SourceError, SourceTables
+from hirelens.sources.tables import SourceError, SourceTables, read_verified
+from hirelens.streaming.jobs import JOBS_BY_TABLE
 from hirelens.warehouse.store import Warehouse
 
 SHOWN_ROWS = 50
@@ -62,6 +64,23 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     records.groupBy("is_rejected").count().show()
 
 
+def _merge_events(spark: SparkSession, options: argparse.Namespace) -> None:
+    events = read_verified(spark, options.path, "fact_stage_event")
+    for apply_load in (incremental.merge_sla_load, incremental.upsert_application_status):
+        table = apply_load(Warehouse(spark, options.warehouse_dir), events, options.load_number)
+        log.info("%s holds load %d", table.location.uri, options.load_number)
+
+
+def _backfill_spend(spark: SparkSession, options: argparse.Namespace) -> None:
+    corrected = read_verified(spark, options.path, "fact_job_board_daily")
+    incremental.backfill_spend(Warehouse(spark, options.warehouse_dir), corrected, options.first, options.last)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    raw = SourceTables(spark, options.source_dir)
+    JOBS_BY_TABLE[options.table].catch_up(raw.folder, raw, Warehouse(spark, options.warehouse_dir))
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     Warehouse(spark, options.warehouse_dir).table(options.table).read().show(options.rows, truncate=False)
 
@@ -71,6 +90,10 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _options_of(query: str) -> list[inspect.Parameter]:
     parameters = inspect.signature(QUERIES[query]).parameters.values()
     return [parameter for parameter in parameters if parameter.default is not parameter.empty]
@@ -105,6 +128,25 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("warehouse_dir")
     ingest.set_defaults(command=_ingest)
 
+    merge = commands.add_parser("merge-events", help="fold one load of stage events into the tables kept from them")
+    merge.add_argument("load_number", type=int, help="a load whose number is already there is skipped")
+    merge.add_argument("path")
+    merge.add_argument("warehouse_dir")
+    merge.set_defaults(command=_merge_events)
+
+    backfill = commands.add_parser("backfill-spend", help="rebuild months of the spend rollup from corrected rows")
+    backfill.add_argument("first", type=_month, help="like 2025-01")
+    backfill.add_argument("last", type=_month)
+    backfill.add_argument("path")
+    backfill.add_argument("warehouse_dir")
+    backfill.set_defaults(command=_backfill_spend)
+
+    stream = commands.add_parser("stream", help="bring a streamed table up to date with the files that have landed")
+    stream.add_argument("table", choices=JOBS_BY_TABLE)
+    stream.add_argument("source_dir")
+    stream.add_argument("warehouse_dir")
+    stream.set_defaults(command=_stream)
+
     show = commands.add_parser("show", help="print a stored table, or a report named like reports/row_counts")
     show.add_argument("warehouse_dir")
     show.add_argument("table")

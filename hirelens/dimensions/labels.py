@@ -136,12 +136,12 @@ _CHECKED_REGION_FIELDS = ("dim_facility.region", "dim_recruiter.region", "fact_c
 
 
 def region_gaps(tables: Tables, dim_region: DataFrame) -> DataFrame:
-    """The facility, recruiter and candidate regions that `dim_region` lacks, with their row counts."""
+    """The facility, recruiter and candidate regions that `dim_region` lacks, most frequent first."""
     spellings = value_counts(tables, _CHECKED_REGION_FIELDS)
     used = spellings.groupBy("source_field", F.upper("value").alias("region_value"))
     known = dim_region.select(F.col(REGION.upper_name).alias("region_value"))
     gaps = used.agg(F.sum("row_count").alias("row_count")).join(known, "region_value", "left_anti")
-    return gaps.select("source_field", "region_value", "row_count")
+    return gaps.select("source_field", "region_value", "row_count").orderBy(F.desc("row_count"), "region_value")
 
 
 def specialty_listing(dim_specialty: DataFrame, members: int = 50) -> DataFrame:

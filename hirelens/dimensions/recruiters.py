@@ -53,10 +53,10 @@ def conformed_recruiters(recruiters: DataFrame, dim_region: DataFrame) -> DataFr
 
 
 def recruiter_gaps(tables: Tables, members: DataFrame) -> DataFrame:
-    """The trimmed recruiter ids that the facts use and `members` lacks, with their row counts."""
+    """The trimmed recruiter ids that the facts use and `members` lacks, most frequent first."""
     used = value_counts(tables, _CHECKED_FIELDS).withColumnRenamed("value", "recruiter_id")
     gaps = used.join(members.select("recruiter_id").distinct(), "recruiter_id", "left_anti")
-    return gaps.select("source_field", "recruiter_id", "row_count")
+    return gaps.select("source_field", "recruiter_id", "row_count").orderBy(F.desc("row_count"), "recruiter_id")
 
 
 def recruiter_summary(dimension: DataFrame) -> DataFrame:

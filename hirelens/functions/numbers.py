@@ -10,6 +10,9 @@ MONEY = DecimalType(18, 2)
 RATE = DecimalType(10, 4)
 PERCENTAGE = DecimalType(5, 2)
 
+# 2**14 registers bound a distinct-count sketch at 16 KiB and its standard error at about 0.8%.
+SKETCH_BITS = 14
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

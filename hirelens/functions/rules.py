@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelens.functions.conditions import all_present
 from hirelens.functions.text import has_status
 
 # The last day of the reporting snapshot, and the age in days beyond which waiting is a risk.
@@ -26,24 +27,11 @@ BUSINESS_EVENT = (
 )
 
 
-def all_present(*names: str) -> Column:
-    """True where none of the named columns is null."""
-    present = F.lit(True)
-    for name in names:
-        present &= F.col(name).isNotNull()
-    return present
-
-
 def is_open_on(day: Column) -> Column:
     """A requisition is open from its open date until the day before it closes, whatever its status."""
     return (F.col("open_date") <= day) & (F.col("close_date").isNull() | (F.col("close_date") > day))
 
 
-def is_forward(start: str, end: str) -> Column:
-    """True for a period that has begun and does not end before it begins; it may still be running."""
-    return F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) >= F.col(start)))
-
-
 def closed_before_open() -> Column:
     """A requisition whose dates are the wrong way round."""
     return F.col("close_date") < F.col("open_date")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from hirelens.functions.conditions import is_forward
 from hirelens.functions.dates import MONTH, month_number, month_of
 from hirelens.functions.numbers import RATE, or_zero, rounded_ratio
-from hirelens.functions.rules import days_to_fill, is_accepted, is_decided, is_forward, is_sla_measured
+from hirelens.functions.rules import days_to_fill, is_accepted, is_decided, is_sla_measured
 from hirelens.marts.backlog import backlog, requisition_calendar
 from hirelens.operators.frames import records, stack, sum_by
 from hirelens.operators.intervals import MONTHS, PERIOD, Calendar, fill_gaps

@@ -10,7 +10,6 @@ from hirelens.functions.numbers import MONEY, total
 from hirelens.marts.attribution import hire_tallies
 from hirelens.marts.spend import GRAIN, attributed_hires, is_tagged, spend_monthly
 from hirelens.operators.frames import stack, sum_by
-from hirelens.operators.joins import mark_known
 
 # Each check names two monthly totals, as table and column, that must be equal.
 CHECKS = {
@@ -47,17 +46,18 @@ def attribution_loss(hires: DataFrame, applications: DataFrame, job_board: DataF
     Hires without an application are lost and repeated applications add some, which gives the
     quality mart's `attributed_hires`. The spend mart keeps only `hires_with_spend` of those.
     """
-    per_application = sum_by(hire_tallies(hires).select("application_id", MONTH, "hires"), "application_id", MONTH)
-    recorded = mark_known(per_application, applications, "application_id", "is_linked")
+    recorded = hire_tallies(hires).select("application_id", MONTH, "hires")
+    known = applications.select("application_id").distinct()
+    unlinked = sum_by(recorded, "application_id", MONTH).join(known, "application_id", "left_anti")
     board_cells = spend_monthly(job_board).select(*GRAIN, "daily_rows")
     credited = attributed_hires(hires, applications).join(board_cells, list(GRAIN), "left")
 
     has_spend = F.col("daily_rows").isNotNull()
-    months = stack(recorded, credited).groupBy(MONTH)
+    months = stack(recorded, unlinked.withColumnRenamed("hires", "unlinked"), credited).groupBy(MONTH)
     return months.agg(
         total("hires").alias("source_hires"),
-        total("hires", ~F.col("is_linked")).alias("unlinked_hires"),
-        (total("hire_count") - total("hires", F.col("is_linked"))).alias("fan_out_hires"),
+        total("unlinked").alias("unlinked_hires"),
+        (total("hire_count") - total("hires") + total("unlinked")).alias("fan_out_hires"),
         total("hire_count").alias("attributed_hires"),
         total("hire_count", ~is_tagged()).alias("untagged_hires"),
         total("hire_count", is_tagged() & has_spend).alias("hires_with_spend"),

@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.rules import days_to_fill, is_decided, is_declined
 from hirelens.models import training
-from hirelens.models.features import (
-    APPLICATION_FEATURES,
-    POSITION_FEATURES,
-    elapsed,
-    with_application,
-    with_position,
-)
+from hirelens.models.features import APPLICATION_FEATURES, POSITION_FEATURES, elapsed, with_application, with_position
 from hirelens.operators.quantiles import exact_quantiles, histogram
 from hirelens.runtime import materialize
 from hirelens.sources.tables import Tables

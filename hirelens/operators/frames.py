@@ -1,11 +1,13 @@
-"""Stacking, totalling and reshaping.
+"""Stacking, totalling, reshaping and splitting.
 
 Stacking several frames and summing them by a key does the work of a full outer join in one
 shuffle, and map-side aggregation shrinks a hot key before it moves.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +41,13 @@ def constant_rows(spark: SparkSession, entries: Iterable[Mapping[str, object]])
 def repeated_keys(rows: DataFrame, *keys: str, count_as: str = "row_count") -> DataFrame:
     """The combinations of `keys` that occur more than once, nulls being equal, with their counts."""
     return rows.groupBy(*keys).agg(F.count("*").alias(count_as)).where(F.col(count_as) > 1)
+
+
+def split_at(rows: DataFrame, moment: str, cutoffs: Sequence[date]) -> list[DataFrame]:
+    """Divide `rows` by the column `moment` into one part more than there are `cutoffs`.
+
+    A cut-off day begins a new part. Undated rows go with the last one.
+    """
+    data_type = dict(rows.dtypes)[moment]
+    before = [F.col(moment).isNotNull() & (F.col(moment) < F.lit(day).cast(data_type)) for day in cutoffs]
+    return [rows.where(~earlier & so_far) for earlier, so_far in pairwise([F.lit(False), *before, F.lit(True)])]

@@ -7,13 +7,14 @@ many intervals its group has.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hirelens.functions.conditions import is_forward
 from hirelens.functions.dates import MONTH, month_from_number, month_number
 from hirelens.functions.numbers import ratio, total
-from hirelens.functions.rules import is_forward
 
 PERIOD = "period"
 
@@ -37,30 +38,39 @@ MONTHS = Grain(MONTH, month_number, month_from_number)
 DAYS = Grain("snapshot_date", F.unix_date, F.date_from_unix_date)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Calendar:
-    """An unbroken range of periods, given by the numbers of the first and the last."""
+    """The periods from that of `first_day` to that of `last_day`; none at all without those days."""
 
-    grain: Grain
-    first: Column
-    last: Column
+    first_day: date | None
+    last_day: date | None
+    grain: Grain = MONTHS
 
     @classmethod
     def spanning(cls, rows: DataFrame, *dates: str, grain: Grain = MONTHS) -> "Calendar":
-        """The periods from the earliest to the latest value in the `dates` columns of `rows`."""
-        earliest = F.array_min(F.array(*(F.to_date(F.min(name)) for name in dates)))
-        latest = F.array_max(F.array(*(F.to_date(F.max(name)) for name in dates)))
-        first, last = (rows.agg(grain.number_of(day)).scalar() for day in (earliest, latest))
-        return cls(grain, first, last)
+        """Scan the `dates` columns of `rows` for their earliest and their latest value."""
+        extremes = rows.agg(*(F.to_date(extreme(name)) for name in dates for extreme in (F.min, F.max))).first()
+        days = [day for day in extremes if day is not None]
+        return cls(min(days, default=None), max(days, default=None), grain)
+
+    @property
+    def first(self) -> Column:
+        """The number of the first period."""
+        return self.grain.number_of(F.lit(self.first_day).cast("date"))
+
+    @property
+    def last(self) -> Column:
+        """The number of the last period."""
+        return self.grain.number_of(F.lit(self.last_day).cast("date"))
 
     def last_period(self) -> "Calendar":
         """The calendar that holds only this one's last period."""
-        return replace(self, first=self.last)
+        return replace(self, first_day=self.last_day)
 
     def periods(self, spark: SparkSession) -> DataFrame:
         """One row per period, holding its first day."""
-        bounds = spark.range(1, numPartitions=1).select(F.sequence(self.first, self.last).alias("numbers"))
-        return bounds.select(F.explode("numbers").alias(PERIOD)).select(self.grain.date_column())
+        numbers = spark.range(1, numPartitions=1).select(F.explode(F.sequence(self.first, self.last)).alias(PERIOD))
+        return numbers.select(self.grain.date_column())
 
 
 def net_changes(rows: DataFrame, start: str, end: str, by: Sequence[str] = ()) -> DataFrame:
@@ -151,8 +161,7 @@ def _changes_per_period(
         # A mark that moves nothing opens every group's account in the first period.
         counts_somewhere |= kind == len(periods)
         periods.append(calendar.first)
-    marks = rows.withColumn("_periods", F.array(*periods))
-    marks = marks.select("*", F.posexplode("_periods").alias("_kind", PERIOD)).where(counts_somewhere)
+    marks = rows.select("*", F.posexplode(F.array(*periods)).alias("_kind", PERIOD)).where(counts_somewhere)
 
     step = F.when(kind == _OPENS, 1).when(kind == _CLOSES, -1)
     closed = F.count_if(kind == _CLOSES)

@@ -16,7 +16,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the ranges
     before them. The ranges are stored first, so a retried task cannot draw their borders anew.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Many copies of one row can span ranges, since they are told apart by the partition they came from.
+    spread = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = spread.repartitionByRange(*order, "_origin").sortWithinPartitions(*order).drop("_origin")
     placed = materialize(
         ranged.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

@@ -1,63 +1,72 @@
-"""Finding texts within two edits of each other, exactly and without comparing pairs.
+"""Finding texts within two edits of each other, without comparing pairs.
 
 Two texts are at most two insertions, deletions or substitutions apart exactly if both fit one
-pattern with two holes, where a hole stands for any one character or for none. So texts are
-grouped by the patterns they fit, and all members of a group are known to be close.
+pattern with two holes, where a hole stands for any one character or for none. MIDVALE and
+MIDDVAL both fit MID?VAL?. So texts are grouped by the patterns they fit, and all members of a
+group are known to be close.
 
-A text of n characters fits about 2 * n * n patterns. For long texts the holes are therefore first
-placed in wide blocks, and only blocks whose surroundings some other text shares are narrowed.
+A text of n characters fits about 2 * n * n patterns. Where that adds up to much, the holes are
+first placed in wide blocks, and only blocks whose surroundings another text shares are narrowed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.numbers import total
 from hirelens.operators.joins import lookup
 from hirelens.runtime import materialize
 
-_PATTERN = ("size", "first", "second", "rest")
-_MOST_BLOCKS = 32
+# Patterns of this many characters in all are cheaper to list than to prune.
+CHEAP_CHARACTERS = 10_000_000
+
+# Pruning starts with about this many blocks to a text, and splits each into this many per pass.
+_FIRST_BLOCKS = 5
 _NARROWING = 4
 
+# A pattern is its length, the blocks that hold its two holes, and the text outside those blocks.
+_PATTERN = ("size", "first", "second", "rest")
+
 
-def close_text_links(texts: DataFrame) -> DataFrame:
+def close_text_links(texts: DataFrame, cheap_characters: int = CHEAP_CHARACTERS) -> DataFrame:
     """Edges (`a`, `b`) between close values of the distinct column `text`.
 
     Each text is linked only to the smallest one of each group that it is in. That connects the
     same clusters as linking all close pairs would.
     """
-    (longest,) = texts.agg(F.coalesce(F.max(F.length("text")), F.lit(0))).first()
+    length = F.length("text")
+    longest, characters, pattern_characters = texts.agg(F.max(length), total(length), total(length**3)).first()
     width = 1
-    while width * _MOST_BLOCKS < longest + 2:
+    while pattern_characters / width**2 > max(cheap_characters, characters * _FIRST_BLOCKS**2):
         width *= _NARROWING
 
     # A hole either covers one of the text's characters or is a gap between two.
     either = F.explode(F.array(F.lit(0), F.lit(1)))
-    placed = texts.withColumn("first_gap", either).withColumn("second_gap", either)
-    size = F.length("text") + F.col("first_gap") + F.col("second_gap")
-    placed = placed.withColumns({"size": size, "first": F.lit(0), "second": F.lit(0)})
-    shared = _keep_shared(_narrow(placed, _MOST_BLOCKS, width), width)
+    shapes = texts.withColumn("first_gap", either).withColumn("second_gap", either)
+    size = length + F.col("first_gap") + F.col("second_gap")
+    unplaced = shapes.withColumns({"size": size, "first": F.lit(0), "second": F.lit(0)}).where(size >= 2)
+
+    placed = _narrow(unplaced, (longest or 0) + 2, width)
     while width > 1:
         width //= _NARROWING
-        shared = _keep_shared(_narrow(materialize(shared.drop("rest", "leader")), _NARROWING, width), width)
-    return shared.select(F.col("text").alias("a"), F.col("leader").alias("b"))
+        placed = _narrow(materialize(_keep_shared(placed)), _NARROWING, width)
+
+    # The members of a group differ in two characters at most, so the alphabet bounds its size.
+    group = Window.partitionBy(F.xxhash64(*_PATTERN), *_PATTERN)
+    return placed.select(F.col("text").alias("a"), F.min("text").over(group).alias("b"))
 
 
 def _narrow(placed: DataFrame, parts: int, width: int) -> DataFrame:
-    """Split the blocks numbered `first` and `second` into `parts` blocks of `width` characters each."""
+    """Split the blocks numbered `first` and `second` into up to `parts` blocks of `width` characters each."""
+    text, first, second = F.col("text"), F.col("first"), F.col("second")
 
-    def blocks_within(name: str) -> Column:
+    def blocks_within(block: Column) -> Column:
         last_block = F.floor((F.col("size") - 1) / width)
-        return F.explode(F.sequence(F.col(name) * parts, F.least((F.col(name) + 1) * parts - 1, last_block)))
-
-    room_for_holes = placed.where(F.col("size") >= 2)
-    split = room_for_holes.withColumn("first", blocks_within("first")).withColumn("second", blocks_within("second"))
-    # Two holes can lie in one block, but not on one character.
-    return split.where(F.col("first") + (1 if width == 1 else 0) <= F.col("second"))
+        return F.explode(F.sequence(block * parts, F.least((block + 1) * parts - 1, last_block)))
 
+    # The rows are about to multiply, so they are spread wider than their present size would suggest.
+    spread = placed.repartition(placed.sparkSession.sparkContext.defaultParallelism, "text", "first", "second")
+    split = spread.withColumn("first", blocks_within(first)).withColumn("second", blocks_within(second))
 
-def _keep_shared(placed: DataFrame, width: int) -> DataFrame:
-    """The placings whose `rest`, the text outside both blocks, another text has in the same places."""
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
     after_first = (first + 1) * width - F.col("first_gap")
     after_second = (second + 1) * width - F.col("first_gap") - F.col("second_gap")
     rest = F.concat(
@@ -65,6 +74,13 @@ def _keep_shared(placed: DataFrame, width: int) -> DataFrame:
         F.substr(text, after_first + 1, (second - first - 1) * width),
         F.substr(text, after_second + 1),
     )
-    patterned = placed.withColumn("rest", rest)
-    groups = patterned.groupBy(*_PATTERN).agg(F.min("text").alias("leader"), F.max("text").alias("last"))
-    return lookup(patterned, groups.where(F.col("leader") != F.col("last")).drop("last"), _PATTERN, "inner")
+    # Two holes can lie in one block, but not on one character.
+    return split.where(first < second if width == 1 else first <= second).withColumn("rest", rest)
+
+
+def _keep_shared(placed: DataFrame) -> DataFrame:
+    """The placings whose pattern another text fits too. Patterns that hash alike only keep a few more."""
+    hashed = placed.withColumn("pattern", F.xxhash64(*_PATTERN)).drop("rest")
+    has_several_texts = F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))
+    shared = hashed.groupBy("pattern").agg(has_several_texts.alias("is_shared")).where("is_shared")
+    return lookup(hashed, shared, "pattern", "left_semi").drop("pattern")

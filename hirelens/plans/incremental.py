@@ -1,12 +1,11 @@
 """Keeping stored tables current load by load, instead of rebuilding them.
 
-Loads are numbered by the caller. A table remembers the numbers it has taken in, in the same step
-that publishes their rows, so a load delivered again or retried after a stop changes nothing.
+A load that is delivered again, or retried after a stop, changes nothing. Loads of events are
+numbered by the caller for this, and a table records a number in the same step that publishes
+its rows. The other jobs are repeatable by their nature.
 """
 
-from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +20,6 @@ from hirelens.warehouse.merging import merge
 from hirelens.warehouse.store import StoredTable, Warehouse, month_names
 
 
-def split_at(rows: DataFrame, moment: str, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """Divide `rows` by the column `moment` into one part more than there are `cutoffs`.
-
-    A cut-off day begins a new part. Undated rows go with the last one.
-    """
-    data_type = dict(rows.dtypes)[moment]
-    before = [F.col(moment).isNotNull() & (F.col(moment) < F.lit(day).cast(data_type)) for day in cutoffs]
-    return [rows.where(~earlier & so_far) for earlier, so_far in pairwise([F.lit(False), *before, F.lit(True)])]
-
-
 def merge_sla_load(warehouse: Warehouse, events: DataFrame, load: int) -> StoredTable:
     """Add a load of events to monthly SLA compliance; late events correct the months they belong to."""
 
@@ -77,9 +66,9 @@ def upsert_application_status(warehouse: Warehouse, events: DataFrame, load: int
 def upsert_regions(warehouse: Warehouse, tables: Tables, load: int) -> StoredTable:
     """Append the regions of `tables` that the stored dimension lacks; keys once given never change."""
     table = warehouse.table("dim_region_stable")
-    if not table.has_load(load):
-        added = REGION.build(tables) if table.current() is None else REGION.additions(tables, table.read())
-        table.append(added.select(REGION.key, REGION.upper_name, "is_unknown", F.lit(load).alias("first_load")), load)
+    added = REGION.build(tables) if table.current() is None else REGION.additions(tables, table.read())
+    if not added.isEmpty():
+        table.append(added.select(REGION.key, REGION.upper_name, "is_unknown", F.lit(load).alias("first_load")))
     return table
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.rules import RISK_THRESHOLD_DAYS
 from hirelens.marts import reconciliation
-from hirelens.operators.frames import stack
+from hirelens.operators.frames import split_at, stack
 from hirelens.plans import builds, incremental, intake
 from hirelens.plans.refresh import Refresh, new_run_id
 from hirelens.profiling.volumes import row_counts
@@ -145,10 +145,10 @@ def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.reconcile(_all_marts(raw), raw.job_board)
 
 
-def application_status_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the table of each application's current stage from the event log, one batch at a time."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    batches = incremental.split_at(SourceTables(spark, source_dir).events, "loaded_ts", BATCH_CUTOFFS)
+def application_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the event log in batches into a new table of each application's current stage."""
+    warehouse = Warehouse(spark)
+    batches = split_at(SourceTables(spark, source_dir).events, "loaded_ts", BATCH_CUTOFFS)
     for number, events in enumerate(batches, 1):
         table = incremental.upsert_application_status(warehouse, events, number)
     return table.read()

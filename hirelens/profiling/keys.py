@@ -5,16 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.numbers import MONEY, total
-from hirelens.functions.rules import BUSINESS_EVENT, all_present
+from hirelens.functions.conditions import all_present
+from hirelens.functions.numbers import MONEY, SKETCH_BITS, total
+from hirelens.functions.rules import BUSINESS_EVENT
 from hirelens.functions.text import is_blank
 from hirelens.operators.frames import aggregate_to_rows, constant_rows, records, repeated_keys, stack
 from hirelens.sources.schemas import JOB_BOARD_KEY, KEYS, RELATIONSHIPS, Relationship
 from hirelens.sources.tables import Tables
 
-# 2**14 registers give distinct counts a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 def key_quality(tables: Tables) -> DataFrame:
     """Per table with a single-column key: its null keys, blank keys and surplus rows.

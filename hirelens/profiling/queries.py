@@ -1,6 +1,7 @@
 """The audits, each run on a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.operators.frames import stack
 from hirelens.profiling import content, keys, outreach, quarantine, rules, timelines, volumes
@@ -12,8 +13,8 @@ from hirelens.warehouse.store import Warehouse
 
 
 def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the rows of every raw table."""
-    return volumes.row_counts(SourceTables(spark, source_dir))
+    """Count the rows of every raw table, largest first."""
+    return volumes.row_counts(SourceTables(spark, source_dir)).orderBy(F.desc("row_count"), "table_name")
 
 
 def source_date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -22,8 +23,9 @@ def source_date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def primary_key_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count null, blank and repeated values in each table's intended key."""
-    return keys.key_quality(SourceTables(spark, source_dir))
+    """Count null, blank and repeated values in each table's intended key, worst first."""
+    audited = keys.key_quality(SourceTables(spark, source_dir))
+    return audited.orderBy(["duplicate_pk", "null_pk", "blank_pk", "total_rows"], ascending=False)
 
 
 def job_board_key_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,8 +55,8 @@ def duplicate_stage_events_top(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def lifecycle_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the rows whose own dates, status and flags cannot all be right."""
-    return rules.lifecycle_violations(SourceTables(spark, source_dir))
+    """Count the rows whose own dates, status and flags cannot all be right, worst rule first."""
+    return rules.lifecycle_violations(SourceTables(spark, source_dir)).orderBy(F.desc("bad_row_count"), "check_id")
 
 
 def sla_flag_coherence(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.conditions import all_present
 from hirelens.functions.numbers import percentage
-from hirelens.functions.rules import all_present, closed_before_open, closed_without_date, is_declined, is_late
+from hirelens.functions.rules import closed_before_open, closed_without_date, is_declined, is_late
 from hirelens.functions.text import is_blank, is_missing
 from hirelens.operators.frames import aggregate_to_rows, stack
 from hirelens.sources.tables import Tables

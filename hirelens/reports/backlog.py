@@ -6,9 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.conditions import is_forward
 from hirelens.functions.dates import MONTH
 from hirelens.functions.numbers import ratio
-from hirelens.functions.rules import RISK_THRESHOLD_DAYS, SNAPSHOT_DATE, is_forward, is_open_on
+from hirelens.functions.rules import RISK_THRESHOLD_DAYS, SNAPSHOT_DATE, is_open_on
 from hirelens.functions.text import UNKNOWN_LABEL
 from hirelens.marts.backlog import backlog, requisition_calendar
 from hirelens.operators.intervals import DAYS, net_changes

@@ -5,17 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.conditions import all_present
 from hirelens.functions.dates import MONTH, in_month, quarter_of
 from hirelens.functions.numbers import or_zero, ratio
-from hirelens.functions.rules import (
-    SNAPSHOT_DATE,
-    all_present,
-    days_to_fill,
-    is_accepted,
-    is_decided,
-    is_open_on,
-    is_sla_measured,
-)
+from hirelens.functions.rules import SNAPSHOT_DATE, days_to_fill, is_accepted, is_decided, is_open_on, is_sla_measured
 from hirelens.functions.text import label_or_unknown
 from hirelens.marts.health import offer_acceptance, sla_compliance
 from hirelens.operators.frames import stack, sum_by

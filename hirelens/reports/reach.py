@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import MONTH, month_of
+from hirelens.functions.numbers import SKETCH_BITS
 from hirelens.functions.text import id_or_unknown, is_missing
 from hirelens.operators.frames import records
 
-# 2**14 registers bound a sketch at 16 KiB and give a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 def monthly_sketches(applications: DataFrame) -> DataFrame:
     """Per month and source, the number of applications and a sketch of their candidates."""

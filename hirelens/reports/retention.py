@@ -6,14 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.conditions import is_forward
 from hirelens.functions.dates import quarter_of
 from hirelens.functions.numbers import ratio
-from hirelens.functions.rules import SNAPSHOT_DATE, is_forward
+from hirelens.functions.rules import SNAPSHOT_DATE
 from hirelens.functions.text import label, label_or_unknown
 from hirelens.marts.attribution import attribute
 from hirelens.operators.frames import records, sum_by
 from hirelens.operators.ranking import rank_by_count
-from hirelens.sources.entities import follow, with_facility, with_role, with_source_class
+from hirelens.sources.entities import follow, one_row_per, with_facility, with_role, with_source_class
 from hirelens.sources.tables import Tables
 
 RETENTION_HORIZONS = (90, 180, 365)
@@ -68,7 +69,8 @@ def slicer_cube(tables: Tables) -> DataFrame:
         F.count("performance_rating_6mo").alias("rated_hires"),
         F.sum("performance_rating_6mo").alias("rating_points"),
     )
-    hires = follow(hires, "application_id", tables["fact_application"], "req_id", "source_id")
+    links = one_row_per("application_id", tables["fact_application"].select("application_id", "req_id", "source_id"))
+    hires = hires.join(links, "application_id", "left")
     hires = follow(hires, "req_id", tables["fact_requisition"], "facility_id", "role_id")
     hires = with_role(with_facility(hires, tables["dim_facility"]), tables["dim_role"])
     source_types = tables["dim_source"].withColumn("source_type", label("source_type"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.conditions import all_present
 from hirelens.functions.dates import MONTH, month_of
 from hirelens.functions.numbers import ratio
-from hirelens.functions.rules import FINAL_STAGES, all_present, is_final, is_late, is_move, recency
+from hirelens.functions.rules import FINAL_STAGES, is_final, is_late, is_move, recency
 from hirelens.functions.text import label_or_unknown
 from hirelens.operators.intervals import Calendar, inventory
 from hirelens.operators.joins import lookup

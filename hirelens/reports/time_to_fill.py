@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.conditions import all_present, is_forward
 from hirelens.functions.dates import MONTH, month_of
 from hirelens.functions.numbers import ratio, total
-from hirelens.functions.rules import SNAPSHOT_DATE, all_present, days_to_fill, is_cancelled, is_forward
+from hirelens.functions.rules import SNAPSHOT_DATE, days_to_fill, is_cancelled
 from hirelens.functions.text import id_or_unknown, is_missing
 from hirelens.operators.frames import records
 from hirelens.operators.graphs import follow_to_roots

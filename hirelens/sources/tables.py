@@ -63,24 +63,30 @@ class SourceTables(Tables):
 
     def verified(self) -> "SourceTables":
         """Compare the stored schemas with the declared ones, and raise naming every difference."""
-        found = concurrently(self.spark, self._differences, self._names)
-        problems = [problem for differences in found for problem in differences]
-        if problems:
+        found = concurrently(self.spark, lambda name: _differences(name, self._location(name)), self._names)
+        if problems := [problem for differences in found for problem in differences]:
             raise SourceError("; ".join(problems))
         return self
 
     def _location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"
 
-    def _differences(self, name: str) -> list[str]:
-        location = self._location(name)
-        if not location.exists():
-            return [f"table {name} is missing from {self.folder.uri}"]
-        stored = dict(self.spark.read.parquet(location.uri, mergeSchema=True).dtypes)
-        differences = []
-        for column, declared in COLUMNS[name].items():
-            if column not in stored:
-                differences.append(f"column {name}.{column} is missing")
-            elif stored[column] != declared:
-                differences.append(f"column {name}.{column} is {stored[column]}, not {declared}")
-        return differences
+
+def read_verified(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Rows of `table` from any Parquet path, such as a single load, once they are seen to fit its schema."""
+    if problems := _differences(table, Location(spark, str(path))):
+        raise SourceError("; ".join(problems))
+    return spark.read.schema(schema_of(table)).parquet(str(path))
+
+
+def _differences(table: str, location: Location) -> list[str]:
+    if not location.exists():
+        return [f"table {table} is missing: there is no {location.uri}"]
+    stored = dict(location.spark.read.parquet(location.uri, mergeSchema=True).dtypes)
+    differences = []
+    for column, declared in COLUMNS[table].items():
+        if column not in stored:
+            differences.append(f"column {table}.{column} is missing")
+        elif stored[column] != declared:
+            differences.append(f"column {table}.{column} is {stored[column]}, not {declared}")
+    return differences

@@ -1,23 +1,42 @@
-"""Folders that are read as streams, and the starting and replaying of jobs over them."""
+"""Folders that are read as streams, and the way from a stream into the warehouse."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hirelens.plans.incremental import split_at
-from hirelens.runtime import shared_folder
+from hirelens.files import Location
+from hirelens.operators.frames import split_at
 from hirelens.warehouse.store import Warehouse
 
-FILES_PER_BATCH = 10_000
-REPLAY_DELIVERIES = 3
+# By default Spark skips a file written over a week before the newest one, which a held-up delivery can be.
+READ_OPTIONS = {"maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
 
 
-def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream under the declared `schema`."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+@dataclass(frozen=True)
+class Feed:
+    """A table that grows by new files: its name, its declared schema, and the column that dates its rows."""
+
+    name: str
+    schema: str
+    dated_by: str
+
+    def folder_in(self, landing: Location) -> str:
+        """Where this feed's files land."""
+        return (landing / f"{self.name}.parquet").uri
+
+    def read(self, landing: Location) -> DataFrame:
+        """The feed as a stream."""
+        return landing.spark.readStream.schema(self.schema).options(**READ_OPTIONS).parquet(self.folder_in(landing))
+
+    def deliveries(self, history: DataFrame, count: int) -> list[DataFrame]:
+        """The feed's past rows in `count` parts of similar size, oldest first."""
+        shares = [place / count for place in range(1, count)]
+        (cutoffs,) = history.agg(F.percentile_approx(F.to_date(self.dated_by), shares, 100)).first()
+        parts = split_at(history, self.dated_by, cutoffs or [])
+        return parts + [history.limit(0)] * (count - len(parts))
 
 
 def into_warehouse(
@@ -39,35 +58,3 @@ def into_warehouse(
 def catch_up(writer: DataStreamWriter) -> None:
     """Process whatever has arrived since the job last ran, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-@dataclass(frozen=True)
-class History:
-    """The past rows of a feed, their declared schema, and the column that tells when they arrived."""
-
-    rows: DataFrame
-    schema: str
-    arrival: str
-
-    def deliveries(self, count: int) -> list[DataFrame]:
-        """The rows in `count` parts of similar size, oldest first."""
-        shares = [place / count for place in range(1, count)]
-        (cutoffs,) = self.rows.agg(F.percentile_approx(F.to_date(self.arrival), shares, 100)).first()
-        parts = split_at(self.rows, self.arrival, cutoffs or [])
-        return parts + [self.rows.limit(0)] * (count - len(parts))
-
-
-def replay(job: Callable[..., DataStreamWriter], *histories: History, deliveries: int = REPLAY_DELIVERIES) -> None:
-    """Run a streaming `job`, which takes one stream per history, over the past as if it arrived now.
-
-    The job is started after each delivery and stops when it has caught up, as a nightly run would,
-    so every batch after the first resumes from the checkpoint.
-    """
-    spark = histories[0].rows.sparkSession
-    folders = [shared_folder(spark).scratch_child().uri for _ in histories]
-    streams = [read_feed(spark, folder, history.schema) for folder, history in zip(folders, histories, strict=True)]
-    writer = job(*streams)
-    for parts in zip(*(history.deliveries(deliveries) for history in histories), strict=True):
-        for folder, part in zip(folders, parts, strict=True):
-            part.write.mode("append").parquet(folder)
-        catch_up(writer)

@@ -6,52 +6,29 @@ A replay shows what a job would have produced had it been running all along.
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.rules import BUSINESS_EVENT, RISK_THRESHOLD_DAYS
-from hirelens.sources.schemas import schema_of
 from hirelens.sources.tables import SourceTables
-from hirelens.streaming import applications, starts, totals
-from hirelens.streaming.feeds import History, replay
+from hirelens.streaming import jobs
 from hirelens.warehouse.store import Warehouse
 
-# The column by which each table's past rows are put in their order of arrival.
-_ARRIVAL = {
-    "fact_stage_event": "loaded_ts",
-    "fact_job_board_daily": "date",
-    "fact_offer": "offer_date",
-    "fact_hire_hris": "start_date",
-}
-
-
-def _history(raw: SourceTables, table: str) -> History:
-    return History(raw[table], schema_of(table), _ARRIVAL[table])
-
 
 def stream_sla_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain each recruiter's monthly SLA compliance from the event feed."""
-    raw, warehouse = SourceTables(spark, source_dir), Warehouse(spark)
-    replay(lambda feed: totals.recruiter_sla(feed, raw.recruiters, warehouse), _history(raw, "fact_stage_event"))
-    return warehouse.table(totals.RECRUITER_SLA_TABLE).read()
+    return jobs.RECRUITER_SLA.replay(SourceTables(spark, source_dir), Warehouse(spark))
 
 
 def stream_load_quality_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain a tally of the defects in each nightly load of events."""
-    raw, warehouse = SourceTables(spark, source_dir), Warehouse(spark)
-    replay(lambda feed: totals.load_quality(feed, raw.applications, warehouse), _history(raw, "fact_stage_event"))
-    return warehouse.table(totals.LOAD_QUALITY_TABLE).read()
+    return jobs.LOAD_QUALITY.replay(SourceTables(spark, source_dir), Warehouse(spark))
 
 
 def stream_campaign_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain monthly campaign spend, and what of it fell outside the campaign's dates."""
-    raw, warehouse = SourceTables(spark, source_dir), Warehouse(spark)
-    history = _history(raw, "fact_job_board_daily")
-    replay(lambda feed: totals.campaign_spend(feed, raw.campaigns, warehouse), history)
-    return warehouse.table(totals.CAMPAIGN_SPEND_TABLE).read()
+    return jobs.CAMPAIGN_SPEND.replay(SourceTables(spark, source_dir), Warehouse(spark))
 
 
 def stream_stage_event_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain an event log from which the retries have been removed."""
-    raw, warehouse = SourceTables(spark, source_dir), Warehouse(spark)
-    replay(lambda feed: applications.clean_events(feed, warehouse), _history(raw, "fact_stage_event"))
-    clean = warehouse.table(applications.CLEAN_EVENTS_TABLE).read()
+    clean = jobs.CLEAN_EVENTS.replay(SourceTables(spark, source_dir), Warehouse(spark))
     return clean.select(*BUSINESS_EVENT, "stage_event_id", "loaded_ts")
 
 
@@ -59,15 +36,10 @@ def stream_stalled_applications(
     spark: SparkSession, source_dir: str, threshold_days: int = RISK_THRESHOLD_DAYS
 ) -> DataFrame:
     """Maintain the list of applications that have not moved for longer than the risk threshold."""
-    raw, warehouse = SourceTables(spark, source_dir), Warehouse(spark)
-    history = _history(raw, "fact_stage_event")
-    replay(lambda feed: applications.stalled_applications(feed, warehouse, threshold_days), history)
-    return warehouse.table(applications.STALLED_TABLE).read()
+    raw = SourceTables(spark, source_dir)
+    return jobs.STALLED_APPLICATIONS.replay(raw, Warehouse(spark), threshold_days=threshold_days)
 
 
 def stream_offer_start_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the accepted offers with the start that followed each, if any, and its delay."""
-    raw, warehouse = SourceTables(spark, source_dir), Warehouse(spark)
-    histories = (_history(raw, "fact_offer"), _history(raw, "fact_hire_hris"))
-    replay(lambda offers, hires: starts.offer_starts(offers, hires, warehouse), *histories)
-    return warehouse.table(starts.MATCHES_TABLE).read()
+    return jobs.OFFER_STARTS.replay(SourceTables(spark, source_dir), Warehouse(spark))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hirelens.functions.conditions import all_present
 from hirelens.functions.dates import month_from_number, month_number
-from hirelens.functions.rules import all_present, is_accepted
+from hirelens.functions.rules import is_accepted
 from hirelens.operators.frames import stack
 from hirelens.streaming.feeds import into_warehouse
 from hirelens.warehouse.store import Warehouse, month_names
@@ -22,23 +23,24 @@ def match_starts(offers: DataFrame, hires: DataFrame, window_days: int = START_W
     """Each offer with every hire of its application who started 0 to `window_days` later, or alone.
 
     The join is also keyed on a block of days as long as the window, so rows of a much repeated
-    application meet only if they are near each other in time.
+    application meet only if they are near each other in time. Matches and unmatched offers are
+    found separately, because an outer join could not split a hot application's hires over tasks.
     """
 
     def block_of(day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / (window_days + 1))
 
-    offer_blocks = F.sequence(block_of(F.date_sub("start_date", window_days)), block_of("start_date"))
-    starts = hires.select(
-        F.col("application_id").alias("hired_id"), "hire_id", "start_date", F.explode(offer_blocks).alias("block")
-    )
-    matches = [
+    offered = offers.select("offer_id", "application_id", "offer_date", "proposed_start_date")
+    starts = hires.select(F.col("application_id").alias("hired_id"), "hire_id", "start_date")
+    offer_block = F.explode(F.sequence(block_of(F.date_sub("start_date", window_days)), block_of("start_date")))
+    is_match = [
         F.col("application_id") == F.col("hired_id"),
         block_of("offer_date") == F.col("block"),
         F.datediff("start_date", "offer_date").between(0, window_days),
     ]
-    offered = offers.select("offer_id", "application_id", "offer_date", "proposed_start_date")
-    return offered.join(starts, matches, "left").select(
+    matched = offered.join(starts.withColumn("block", offer_block), is_match)
+    unmatched = offered.join(starts.drop("hire_id").distinct().withColumn("block", offer_block), is_match, "left_anti")
+    return stack(matched, unmatched).select(
         "offer_id",
         "application_id",
         "offer_date",

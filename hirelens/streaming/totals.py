@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hirelens.functions.dates import MONTH, month_of
-from hirelens.functions.numbers import money
+from hirelens.functions.numbers import money, total
 from hirelens.functions.rules import is_late, is_sla_measured
 from hirelens.functions.text import UNKNOWN_LABEL, id_or_unknown, is_missing, trimmed
 from hirelens.marts.health import sla_compliance_rate, sla_counts
 from hirelens.marts.spend import cost_per
-from hirelens.operators.frames import sum_by
+from hirelens.operators.frames import stack, sum_by
 from hirelens.operators.joins import lookup, mark_known
 from hirelens.streaming.feeds import into_warehouse
 from hirelens.warehouse.merging import merge
@@ -48,26 +48,27 @@ def recruiter_sla(events: DataFrame, recruiters: DataFrame, warehouse: Warehouse
 def load_quality(events: DataFrame, applications: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a row per nightly load with its missing keys, orphans, contradictory SLA flags and late rows."""
     table = warehouse.table(LOAD_QUALITY_TABLE)
+    known = applications.select("application_id").distinct()
     counts = ("total_rows", "missing_key_rows", "orphan_rows", "inconsistent_sla_rows", "late_rows")
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("load_date").agg(
-            *(F.sum(name).alias(name) for name in counts), F.max("max_delay_days").alias("max_delay_days")
+            *(total(name).alias(name) for name in counts), F.max("max_delay_days").alias("max_delay_days")
         )
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        delay = F.datediff(F.to_date("loaded_ts"), F.to_date("event_ts"))
-        per_application = batch.groupBy(F.to_date("loaded_ts").alias("load_date"), "application_id").agg(
+        loaded = batch.withColumn("load_date", F.to_date("loaded_ts"))
+        delay = F.datediff("load_date", F.to_date("event_ts"))
+        own_defects = loaded.groupBy("load_date").agg(
             F.count("*").alias("total_rows"),
             F.count_if(is_missing("stage_event_id")).alias("missing_key_rows"),
             F.count_if(F.col("sla_met_flag") == is_late()).alias("inconsistent_sla_rows"),
             F.count_if(delay > USUAL_DELAY_DAYS).alias("late_rows"),
             F.max(delay).alias("max_delay_days"),
         )
-        checked = mark_known(per_application, applications, "application_id", "is_linked")
-        is_orphan = F.col("application_id").isNotNull() & ~F.col("is_linked")
-        orphans = F.when(is_orphan, F.col("total_rows")).otherwise(0)
-        merge(table, add_up(checked.withColumn("orphan_rows", orphans)), add_up, number)
+        links = loaded.where(F.col("application_id").isNotNull()).groupBy("load_date", "application_id")
+        orphans = links.agg(F.count("*").alias("orphan_rows")).join(known, "application_id", "left_anti")
+        merge(table, add_up(stack(own_defects, orphans)), add_up, number)
 
     return into_warehouse(events, warehouse, LOAD_QUALITY_TABLE, apply_batch)
 

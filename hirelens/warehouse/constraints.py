@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.conditions import all_present
 from hirelens.functions.numbers import total
-from hirelens.functions.rules import all_present
 from hirelens.operators.frames import records
 
 CREATED_TS = "created_ts"

@@ -40,6 +40,27 @@ def test_an_extract_ingested_again_leaves_an_unused_folder(tmp_path, warehouse,
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
+def test_merging_and_streaming_the_same_events_agree(raw, tmp_path, warehouse):
+    columns = "application_id event_ts to_stage days_in_previous_stage sla_days_target sla_met_flag"
+    events = str(tmp_path / "fact_stage_event.parquet")
+    raw("fact_stage_event", columns, ("A", "2024-01-05", "Screen", 1, 3, True)).write.parquet(events)
+    raw("dim_recruiter").write.parquet(str(tmp_path / "dim_recruiter.parquet"))
+    for _ in range(2):
+        assert main(["merge-events", "1", events, warehouse.location.uri]) == 0
+        assert main(["stream", "recruiter_sla_monthly", str(tmp_path), warehouse.location.uri]) == 0
+    for table in ("sla_compliance_monthly", "recruiter_sla_monthly"):
+        assert warehouse.table(table).read().select("sla_met_in_month").collect() == [(1,)]
+    assert warehouse.table("application_status").read().first().current_stage == "Screen"
+
+
+def test_a_backfill_takes_a_range_of_months_and_only_job_board_rows(sample_dir, warehouse):
+    corrected = f"{sample_dir}/fact_job_board_daily.parquet"
+    assert main(["backfill-spend", "2024-01", "2025-12", corrected, warehouse.location.uri]) == 0
+    wrong_table = f"{sample_dir}/dim_role.parquet"
+    assert main(["backfill-spend", "2024-01", "2025-12", wrong_table, warehouse.location.uri]) == EXIT_BAD_INPUT
+    assert {row.month_start_date.year for row in warehouse.table("spend_rollup").read().collect()} == {2024, 2025}
+
+
 def test_missing_input_is_reported_without_a_trace(tmp_path, caplog):
     assert main(["run", "row_counts", str(tmp_path)]) == EXIT_BAD_INPUT
     assert main(["show", str(tmp_path), "dim_region"]) == EXIT_BAD_INPUT

@@ -42,9 +42,10 @@ def test_an_upsert_moves_rows_between_months_and_spares_the_others(raw, warehous
 
 
 def test_new_regions_never_shift_old_keys(raw, warehouse):
-    loads = [(1, ["West", "North"]), (2, ["east", "WEST ", "Unknown"]), (2, ["ignored"]), (3, ["East"]), (4, ["Alps"])]
-    for number, regions in loads:
-        table = incremental.upsert_regions(warehouse, {"dim_facility": raw("dim_facility", "region", *regions)}, number)
+    loads = {1: ["West", "North"], 2: ["east", "WEST ", "Unknown"], 3: ["East"], 4: ["Alps"]}
+    for number in (1, 2, 2, 3, 4, 1):
+        facilities = raw("dim_facility", "region", *loads[number])
+        table = incremental.upsert_regions(warehouse, {"dim_facility": facilities}, number)
     assert text_of(table.read()) == [
         "1 NORTH False 1",
         "2 WEST False 1",

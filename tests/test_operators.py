@@ -130,8 +130,9 @@ def test_components_of_a_shuffled_path_and_of_scattered_edges(spark):
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("cheap_characters", [10**9, 0], ids=["listed", "pruned"])
 @pytest.mark.parametrize("lengths", [(1, 2, 5, 6, 7, 9), (5, 29, 30, 31, 64, 135)], ids=["short", "long"])
-def test_close_texts_form_the_clusters_of_all_close_pairs(spark, lengths):
+def test_close_texts_form_the_clusters_of_all_close_pairs(spark, lengths, cheap_characters):
     chance, letters = random.Random(8), "abé\U0001f600"
 
     def edited(text):
@@ -143,7 +144,8 @@ def test_close_texts_form_the_clusters_of_all_close_pairs(spark, lengths):
     originals = ["".join(chance.choices(letters, k=length)) for length in lengths * 3]
     texts = sorted({edited(text) for text in originals for _ in range(4)} | set(originals))
     close = [(a, b) for a, b in combinations(texts, 2) if abs(len(a) - len(b)) <= 2 and edit_distance(a, b) <= 2]
-    links = rows_of(close_text_links(spark.createDataFrame([(text,) for text in texts], "text string")).distinct())
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    links = rows_of(close_text_links(frame, cheap_characters).distinct())
     assert {tuple(sorted(link)) for link in links if link[0] != link[1]} <= set(close)
     assert clusters_of(links) == clusters_of(close)
 

@@ -1,5 +1,6 @@
 """The streaming jobs under shuffled arrival, crashes and the passing of time."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -7,121 +8,116 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hirelens.definitions import definition
+from hirelens.files import Location
 from hirelens.functions.rules import BUSINESS_EVENT
-from hirelens.sources.schemas import schema_of
 from hirelens.sources.tables import SourceTables
-from hirelens.streaming import applications, backlog, starts, totals
-from hirelens.streaming.feeds import catch_up, read_feed
+from hirelens.streaming import jobs
+from hirelens.streaming.backlog import CLOSING, OPENING
 from hirelens.warehouse.store import StoredTable
 from tests.builders import arrow_table
 from tests.comparison import assert_same_table, connect, text_of
 
-EVENTS = "fact_stage_event"
-
-# Per query that defines a result: the job, its streamed and its static tables, and the table it keeps.
-JOBS = {
-    "stream_sla_compliance": (totals.recruiter_sla, [EVENTS], ["dim_recruiter"], totals.RECRUITER_SLA_TABLE),
-    "stream_load_quality_monitor": (totals.load_quality, [EVENTS], ["fact_application"], totals.LOAD_QUALITY_TABLE),
-    "stream_campaign_spend": (
-        totals.campaign_spend,
-        ["fact_job_board_daily"],
-        ["dim_campaign"],
-        totals.CAMPAIGN_SPEND_TABLE,
-    ),
-    "stream_stage_event_dedupe": (applications.clean_events, [EVENTS], [], applications.CLEAN_EVENTS_TABLE),
-    "stream_stalled_applications": (applications.stalled_applications, [EVENTS], [], applications.STALLED_TABLE),
-    "stream_offer_start_match": (starts.offer_starts, ["fact_offer", "fact_hire_hris"], [], starts.MATCHES_TABLE),
+# The jobs whose result a query defines.
+DEFINED_JOBS = {
+    "stream_sla_compliance": jobs.RECRUITER_SLA,
+    "stream_load_quality_monitor": jobs.LOAD_QUALITY,
+    "stream_campaign_spend": jobs.CAMPAIGN_SPEND,
+    "stream_stage_event_dedupe": jobs.CLEAN_EVENTS,
+    "stream_stalled_applications": jobs.STALLED_APPLICATIONS,
+    "stream_offer_start_match": jobs.OFFER_STARTS,
 }
 
 
-class Feeds:
-    """A landing folder for each table."""
+class Deployment:
+    """A job with its landing folder and warehouse. Every run starts from what is stored alone."""
 
-    def __init__(self, spark, root):
-        self.spark, self.root = spark, root
+    def __init__(self, job, folder, warehouse, tables=None, **settings):
+        self.job, self.warehouse, self.tables, self.settings = job, warehouse, tables or {}, settings
+        self.landing = Location(warehouse.spark, str(folder))
+        for feed in job.feeds:
+            os.mkdir(feed.folder_in(self.landing))
 
-    def stream(self, table):
-        (self.root / table).mkdir(exist_ok=True)
-        return read_feed(self.spark, str(self.root / table), schema_of(table), files_per_batch=1)
+    def deliver(self, feed, rows):
+        folder = feed.folder_in(self.landing)
+        path = f"{folder}/{len(os.listdir(folder))}.parquet"
+        pq.write_table(rows, path)
+        return path
 
-    def deliver(self, table, rows):
-        folder = self.root / table
-        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    def run(self):
+        self.job.catch_up(self.landing, self.tables, self.warehouse, **self.settings)
+        return self.warehouse.table(self.job.table).read()
 
+    def crash(self, after_commit):
+        """Run until the job dies just before or just after its next commit to any table."""
+        commit = StoredTable.commit
 
-@pytest.fixture
-def feeds(spark, tmp_path):
-    return Feeds(spark, tmp_path)
+        def dying_commit(table, version):
+            if after_commit:
+                commit(table, version)
+            raise OSError("made to fail")
 
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+            patch.setattr(StoredTable, "commit", dying_commit)
+            self.run()
 
-def crash(writer, after_commit):
-    """Run the job until it dies just before or just after its next commit to any table."""
-    commit = StoredTable.commit
 
-    def dying_commit(table, version):
-        if after_commit:
-            commit(table, version)
-        raise OSError("made to fail")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        patch.setattr(StoredTable, "commit", dying_commit)
-        catch_up(writer)
-
-
-@pytest.mark.parametrize("query", JOBS)
-def test_neither_arrival_order_nor_crashes_change_the_result(spark, messy_dir, feeds, warehouse, query):
-    job, streamed, static, result = JOBS[query]
-    tables = SourceTables(spark, messy_dir)
-
-    def restarted():
-        return job(*map(feeds.stream, streamed), *(tables[name] for name in static), warehouse)
+@pytest.mark.parametrize("query", DEFINED_JOBS)
+def test_neither_arrival_order_nor_crashes_change_the_result(spark, messy_dir, tmp_path, warehouse, query):
+    job, tables = DEFINED_JOBS[query], SourceTables(spark, messy_dir)
+    deployed = Deployment(job, tmp_path, warehouse, tables)
 
     def deliver(third):
-        for name in streamed:
-            rows = pq.read_table(f"{messy_dir}/{name}.parquet")
-            feeds.deliver(name, rows.take(random.Random(10).sample(range(len(rows)), len(rows))[third::3]))
+        for feed in job.feeds:
+            rows = pq.read_table(f"{messy_dir}/{feed.name}.parquet")
+            deployed.deliver(feed, rows.take(random.Random(10).sample(range(len(rows)), len(rows))[third::3]))
 
-    first_run = restarted()
     deliver(0)
-    catch_up(first_run)
+    deployed.run()
     deliver(1)
-    crash(restarted(), after_commit=False)
-    crash(restarted(), after_commit=True)
+    deployed.crash(after_commit=False)
+    deployed.crash(after_commit=True)
     deliver(2)
-    catch_up(restarted())
+    stored = deployed.run()
 
     expected = connect(messy_dir).sql(definition(query)).to_arrow_table()
-    stored = warehouse.table(result).read()
-    if job is applications.clean_events:
+    if job is jobs.CLEAN_EVENTS:
         # The copy that is kept is whichever arrived first, but it must be a source row in all its columns.
         assert stored.exceptAll(tables.events).isEmpty()
         expected = expected.select(BUSINESS_EVENT)
     assert_same_table(stored.select(expected.column_names).toArrow(), expected)
 
 
-def test_an_application_stalls_by_the_events_of_others_and_recovers_by_its_own(feeds, warehouse):
-    writer = applications.stalled_applications(feeds.stream(EVENTS), warehouse, threshold_days=10)
+def test_a_file_counts_however_old_it_is_when_it_lands(tmp_path, warehouse):
+    deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, warehouse)
+    deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id", "punctual"))
+    deployed.run()
+    delayed = deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id", "delayed"))
+    written_a_year_ago = os.path.getmtime(delayed) - 365 * 86_400
+    os.utime(delayed, (written_a_year_ago, written_a_year_ago))
+    assert text_of(deployed.run().select("application_id")) == ["delayed", "punctual"]
+
+
+def test_an_application_stalls_by_the_events_of_others_and_recovers_by_its_own(tmp_path, warehouse):
+    deployed = Deployment(jobs.STALLED_APPLICATIONS, tmp_path, warehouse, threshold_days=10)
 
     def stalled_after(*events):
-        feeds.deliver(EVENTS, arrow_table(EVENTS, "application_id event_ts to_stage", *events))
-        catch_up(writer)
-        return text_of(warehouse.table(applications.STALLED_TABLE).read().drop("stage_since"))
+        deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id event_ts to_stage", *events))
+        return text_of(deployed.run().drop("stage_since"))
 
     assert stalled_after(("A", "2024-01-01", "Screen"), ("B", "2024-01-11", "Screen")) == []
     assert stalled_after(("B", "2024-01-12", "Hired")) == ["A Screen 11"]
     assert stalled_after(("A", "2024-01-05", "Offer"), ("B", "2023-01-01", "Applied")) == []
 
 
-def test_an_unmatched_offer_is_revised_when_its_hire_arrives(feeds, warehouse):
-    writer = starts.offer_starts(feeds.stream("fact_offer"), feeds.stream("fact_hire_hris"), warehouse)
+def test_an_unmatched_offer_is_revised_when_its_hire_arrives(tmp_path, warehouse):
+    deployed = Deployment(jobs.OFFER_STARTS, tmp_path, warehouse)
 
-    def matches_after(table, columns, *rows):
-        feeds.deliver(table, arrow_table(table, columns, *rows))
-        catch_up(writer)
-        return text_of(warehouse.table(starts.MATCHES_TABLE).read().select("application_id", "start_date"))
+    def matches_after(feed, columns, *rows):
+        deployed.deliver(feed, arrow_table(feed.name, columns, *rows))
+        return text_of(deployed.run().select("application_id", "start_date"))
 
-    hires = ("fact_hire_hris", "application_id start_date")
-    offers = ("fact_offer", "application_id offer_date offer_status")
+    hires = (jobs.HIRES, "application_id start_date")
+    offers = (jobs.OFFERS, "application_id offer_date offer_status")
     assert matches_after(*hires, ("early", "2024-07-29")) == []
     accepted = [(application, "2024-01-31", "Accepted") for application in ("early", "late")]
     assert matches_after(*offers, *accepted) == ["early 2024-07-29", "late None"]
@@ -130,19 +126,14 @@ def test_an_unmatched_offer_is_revised_when_its_hire_arrives(feeds, warehouse):
 
 
 def test_a_late_opening_revises_the_backlog_of_later_months(spark, tmp_path, warehouse):
-    (folder := tmp_path / "notices").mkdir()
-    writer = backlog.open_backlog(read_feed(spark, str(folder), backlog.NOTICE_SCHEMA), warehouse)
+    deployed = Deployment(jobs.OPEN_BACKLOG, tmp_path, warehouse)
 
     def deliver(*notices):
         rows = spark.createDataFrame(notices, "region string, notice_type string, notice_date string")
-        rows.withColumn("notice_date", rows.notice_date.cast("date")).write.mode("append").parquet(str(folder))
-
-    deliver(("WEST", backlog.CLOSING, "2024-03-05"), ("WEST", backlog.OPENING, None))
-    catch_up(writer)
-    table = warehouse.table(backlog.OPEN_BACKLOG_TABLE)
-    assert text_of(table.read()) == ["2024-03-01 WEST 0 1 -1"]
+        deployed.deliver(jobs.NOTICES, rows.withColumn("notice_date", rows.notice_date.cast("date")).toArrow())
 
-    deliver(*[("WEST", backlog.OPENING, "2024-01-31")] * 2, (None, backlog.OPENING, "2024-02-01"))
-    crash(writer, after_commit=True)
-    catch_up(writer)
-    assert text_of(table.read()) == ["2024-01-01 WEST 2 0 2", "2024-02-01 Unknown 1 0 1", "2024-03-01 WEST 0 1 1"]
+    deliver(("WEST", CLOSING, "2024-03-05"), ("WEST", OPENING, None))
+    assert text_of(deployed.run()) == ["2024-03-01 WEST 0 1 -1"]
+    deliver(*[("WEST", OPENING, "2024-01-31")] * 2, (None, OPENING, "2024-02-01"))
+    deployed.crash(after_commit=True)
+    assert text_of(deployed.run()) == ["2024-01-01 WEST 2 0 2", "2024-02-01 Unknown 1 0 1", "2024-03-01 WEST 0 1 1"]

@@ -1,22 +1,35 @@
-"""The scoring jobs, each run on a folder of raw tables."""
+"""The scoring jobs, each run on a folder of raw tables. Rows from `cutoff` on are scored, not learned from."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.models import scoring
+from hirelens.functions.rules import SNAPSHOT_DATE
+from hirelens.models.scoring import TRAINING_CUTOFF, score_early_attrition, score_offer_declines, score_time_to_fill
 from hirelens.sources.tables import SourceTables
 from hirelens.warehouse.store import Warehouse
 
 
-def early_attrition_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def early_attrition_model(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    as_of: date = SNAPSHOT_DATE,
+) -> DataFrame:
     """Score recent hires by their risk of leaving within 90 days."""
-    return scoring.score_early_attrition(SourceTables(spark, source_dir), Warehouse(spark, warehouse_dir))
+    return score_early_attrition(SourceTables(spark, source_dir), Warehouse(spark, warehouse_dir), cutoff, as_of)
 
 
-def offer_decline_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def offer_decline_model(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Score recent offers, pending ones too, by their risk of being declined."""
-    return scoring.score_offer_declines(SourceTables(spark, source_dir), Warehouse(spark, warehouse_dir))
+    return score_offer_declines(SourceTables(spark, source_dir), Warehouse(spark, warehouse_dir), cutoff)
 
 
-def time_to_fill_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def time_to_fill_model(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Predict the days that recent requisitions stay open, from what was known when they opened."""
-    return scoring.score_time_to_fill(SourceTables(spark, source_dir), Warehouse(spark, warehouse_dir))
+    return score_time_to_fill(SourceTables(spark, source_dir), Warehouse(spark, warehouse_dir), cutoff)

@@ -4,14 +4,13 @@ Each job leaves its model under `models/<name>`, the table `<name>_scores`, whos
 model that made it, and the report `<name>_quality`.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.rules import days_to_fill, is_decided, is_declined
+from hirelens.functions.rules import SNAPSHOT_DATE, days_to_fill, is_decided, is_declined
 from hirelens.models import training
 from hirelens.models.features import APPLICATION_FEATURES, POSITION_FEATURES, elapsed, with_application, with_position
 from hirelens.operators.quantiles import exact_quantiles, histogram
@@ -20,67 +19,76 @@ from hirelens.sources.tables import Tables
 from hirelens.warehouse.store import Warehouse
 
 TRAINING_CUTOFF = date(2025, 7, 1)
+ATTRITION_PERIOD = timedelta(days=90)
 
 
-def score_early_attrition(tables: Tables, warehouse: Warehouse, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def score_early_attrition(
+    tables: Tables, warehouse: Warehouse, cutoff: date = TRAINING_CUTOFF, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Each hire who started on or after `cutoff`, with the probability of leaving within 90 days."""
-    shown = ("hire_id", "start_date", "early_attrition_90d_flag")
-    hires = with_application(tables["fact_hire_hris"].select("application_id", *shown), tables)
-    return _classify(warehouse, "early_attrition", hires, shown, APPLICATION_FEATURES, "attrition_probability", cutoff)
+    outcome = "early_attrition_90d_flag"
+    shown = ("hire_id", "start_date", outcome)
+    hires = materialize(with_application(tables["fact_hire_hris"], tables).select(*shown, *APPLICATION_FEATURES))
+    is_recent = F.col("start_date") >= cutoff
+
+    model = training.fit_probability(hires.where(~is_recent), APPLICATION_FEATURES, outcome)
+    probability = training.predicted_probability().alias("attrition_probability")
+    scores = _store_and_score(warehouse, "early_attrition", model, hires.where(is_recent), *shown, probability)
+
+    # Before their 90 days are over only those who left have a flag, which would distort the figures.
+    settled = scores.where(F.col("start_date") <= as_of - ATTRITION_PERIOD)
+    warehouse.report("early_attrition_quality").replace(
+        training.probability_quality(settled, outcome, "attrition_probability")
+    )
+    return scores
 
 
 def score_offer_declines(tables: Tables, warehouse: Warehouse, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each offer made on or after `cutoff`, answered or not, with the probability of being declined."""
-    shown = ("offer_id", "offer_date", "was_declined")
-    labelled = tables["fact_offer"].withColumn("was_declined", F.when(is_decided(), is_declined()))
+    outcome = "was_declined"
+    shown = ("offer_id", "offer_date", outcome)
     waits = {
         "candidate_wait": elapsed("apply_date", "offer_date", step_days=3, most_days=60),
         "vacancy_age": elapsed("open_date", "offer_date", step_days=15, most_days=150),
     }
-    offers = with_application(labelled.select("application_id", *shown), tables).withColumns(waits)
     features = (*APPLICATION_FEATURES, *waits)
-    return _classify(warehouse, "offer_decline", offers, shown, features, "decline_probability", cutoff)
+    labelled = tables["fact_offer"].withColumn(outcome, F.when(is_decided(), is_declined()))
+    offers = materialize(with_application(labelled, tables).withColumns(waits).select(*shown, *features))
+    is_recent = F.col("offer_date") >= cutoff
 
+    model = training.fit_probability(offers.where(~is_recent), features, outcome)
+    probability = training.predicted_probability().alias("decline_probability")
+    scores = _store_and_score(warehouse, "offer_decline", model, offers.where(is_recent), *shown, probability)
 
-def score_time_to_fill(tables: Tables, warehouse: Warehouse, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Each requisition opened on or after `cutoff`, with the days it can be expected to stay open."""
-    timed = tables["fact_requisition"].withColumn("actual_days", F.when(days_to_fill() >= 0, days_to_fill()))
-    shown = ("req_id", "open_date", "actual_days")
-    rows = materialize(with_position(timed, tables).select(*shown, "close_date", *POSITION_FEATURES))
-    earlier = rows.where(F.col("actual_days").isNotNull() & (F.col("close_date") < cutoff))
-
-    model = training.fit_duration(earlier, POSITION_FEATURES, "actual_days")
-    columns = [*shown, training.predicted_duration().alias("predicted_days")]
-    scores = _store_and_score(warehouse, "time_to_fill", model, rows.where(F.col("open_date") >= cutoff), columns)
-    median = exact_quantiles(histogram(earlier, [], "actual_days"), [], "actual_days", {"median": 0.5})
-    quality = training.duration_quality(scores, "actual_days", "predicted_days", baseline=median.scalar())
-    warehouse.report("time_to_fill_quality").replace(quality)
+    warehouse.report("offer_decline_quality").replace(
+        training.probability_quality(scores, outcome, "decline_probability")
+    )
     return scores
 
 
-def _classify(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    shown: tuple[str, str, str],
-    features: Sequence[str],
-    probability: str,
-    cutoff: date,
-) -> DataFrame:
-    """Run one yes-or-no model; `shown` names the rows' id, their date and their outcome."""
-    _, day, outcome = shown
-    rows = materialize(rows.select(*shown, *features))
-    earlier = rows.where((F.col(day) < cutoff) & F.col(outcome).isNotNull())
-    model = training.fit_probability(earlier, features, outcome)
-    columns = [*shown, training.predicted_probability().alias(probability)]
-    scores = _store_and_score(warehouse, name, model, rows.where(F.col(day) >= cutoff), columns)
-    warehouse.report(f"{name}_quality").replace(training.probability_quality(scores, outcome, probability))
+def score_time_to_fill(tables: Tables, warehouse: Warehouse, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """Each requisition opened on or after `cutoff`, with the days it can be expected to stay open."""
+    outcome = "actual_days"
+    shown = ("req_id", "open_date", outcome)
+    timed = tables["fact_requisition"].withColumn(outcome, F.when(days_to_fill() >= 0, days_to_fill()))
+    requisitions = materialize(with_position(timed, tables).select(*shown, "close_date", *POSITION_FEATURES))
+    earlier = requisitions.where(F.col(outcome).isNotNull() & (F.col("close_date") < cutoff))
+    recent = requisitions.where(F.col("open_date") >= cutoff)
+
+    model = training.fit_duration(earlier, POSITION_FEATURES, outcome)
+    days = training.predicted_duration().alias("predicted_days")
+    scores = _store_and_score(warehouse, "time_to_fill", model, recent, *shown, days)
+
+    median = exact_quantiles(histogram(earlier, [], outcome), [], outcome, {"median": 0.5})
+    warehouse.report("time_to_fill_quality").replace(
+        training.duration_quality(scores, outcome, "predicted_days", baseline=median.scalar())
+    )
     return scores
 
 
 def _store_and_score(
-    warehouse: Warehouse, name: str, model: PipelineModel, later: DataFrame, columns: Sequence[Column | str]
+    warehouse: Warehouse, name: str, model: PipelineModel, recent: DataFrame, *columns: Column | str
 ) -> DataFrame:
     path = training.store_model(model, warehouse, name)
-    scores = PipelineModel.load(path).transform(later).select(*columns)
+    scores = PipelineModel.load(path).transform(recent).select(*columns)
     return warehouse.table(f"{name}_scores").replace(scores, model=path)

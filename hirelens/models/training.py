@@ -29,13 +29,13 @@ _FITTING = {"weightCol": "weight", "regParam": 1e-4, "standardization": False, "
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
-    """A logistic regression for the boolean column `outcome`.
+    """A logistic regression for the boolean column `outcome`, from the examples in which it is known.
 
     One featureless example of each outcome serves as a prior, so that the fit is defined, at even
     odds, without any data.
     """
     label = F.col(outcome).cast("double").alias("label")
-    counted = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
+    counted = examples.dropna(subset=outcome).groupBy(*features, label).agg(F.count("*").alias("weight"))
     prior = [{"label": 0.0, "weight": 1}, {"label": 1.0, "weight": 1}]
     return _fit(LogisticRegression(**_FITTING), counted, prior, features)
 

@@ -2,12 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.app.name": "hirelens",
     "spark.ui.enabled": "false",
+    # A refresh or a micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site per column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or spark-submit says.
+PREFERRED_SETTINGS = {
     # Joins on a hot key are split at run time, even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state holds a row per application, which outgrows the heap.
@@ -15,14 +22,14 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A refresh or a micro-batch generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site per column expression dominates the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one; `settings` override the defaults above."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session, or return the running one; `settings` override everything above."""
+    spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in PREFERRED_SETTINGS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

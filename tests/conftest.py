@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Jobs this small are over before the optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -1,11 +1,10 @@
 """Every query whose result SQL can state returns exactly that, on ordinary, messy and empty sources."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from hirelens.catalog import QUERIES
 from hirelens.definitions import definition, has_definition
+from tests.ahead import run_ahead
 from tests.comparison import assert_same_table, connect
 
 # These have tests of their own, against brute force, known answers or held-out rows.
@@ -24,16 +23,13 @@ WITHOUT_DEFINITION = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The future result of each selected case. Such small jobs mostly wait, so several run at once."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
+def results(request, spark, sample_dir, messy_dir, empty_dir):
+    folders = {"sample_dir": sample_dir, "messy_dir": messy_dir, "empty_dir": empty_dir}
 
-    def start(name, folder):
-        return pool.submit(lambda: QUERIES[name](spark, folder).toArrow())
+    def run(name, sources):
+        return QUERIES[name](spark, folders[sources]).toArrow()
 
-    yield {(c["name"], c["sources"]): start(c["name"], request.getfixturevalue(c["sources"])) for c in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, run, "name", "sources")
 
 
 @pytest.mark.parametrize("sources", ["sample_dir", "messy_dir", "empty_dir"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.models.scoring import TRAINING_CUTOFF, score_early_attrition, score_offer_declines, score_time_to_fill
 from hirelens.sources.tables import SourceTables
+from tests.ahead import run_ahead
 from tests.comparison import connect, rows_of
 
 # Each job with the table that it scores, and the date that decides which rows are recent.
@@ -36,6 +37,7 @@ def test_attrition_scores_rank_later_hires_and_are_calibrated(tables, warehouse)
     assert len(known) >= 2000
     assert area_under_roc(left, probability) >= 0.62
     assert abs(probability.mean() - left.mean()) <= 0.04
+    assert warehouse.report("early_attrition_quality").read().first().labelled_rows == len(known)
 
 
 def test_decline_scores_rank_later_offers_as_well_as_reported(tables, warehouse):
@@ -59,20 +61,32 @@ def test_predicted_days_beat_the_earlier_median(tables, warehouse):
     assert PipelineModel.load(warehouse.table("time_to_fill_scores").current().notes["model"]).stages
 
 
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("cutoff", [TRAINING_CUTOFF, date(2000, 1, 1)], ids=["trained", "untrained"])
-def test_every_recent_row_gets_exactly_one_score(spark, messy_dir, warehouse, name, cutoff):
-    job, table, day = JOBS[name]
-    messy = SourceTables(spark, messy_dir)
-    scored = job(messy, warehouse, cutoff)
-    copied = scored.columns[:2]
-    assert rows_of(scored.select(copied)) == rows_of(messy[table].where(F.col(day) >= cutoff).select(copied))
-    assert all(0 <= row[-1] <= (10_000 if name == "time to fill" else 1) for row in scored.collect())
+@pytest.fixture(scope="module")
+def awkward_sources(spark, messy_dir, empty_dir):
+    return {"messy": SourceTables(spark, messy_dir), "empty": SourceTables(spark, empty_dir)}
+
+
+@pytest.fixture(scope="module")
+def awkward_scores(request, spark, awkward_sources):
+    def score(name, sources, cutoff):
+        job, _, _ = JOBS[name]
+        return job(awkward_sources[sources], Warehouse(spark), cutoff)
+
+    yield from run_ahead(request, score, "name", "sources", "cutoff")
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_sources_give_no_scores(spark, empty_dir, warehouse, name):
-    assert JOBS[name][0](SourceTables(spark, empty_dir), warehouse).count() == 0
+@pytest.mark.parametrize(
+    ("sources", "cutoff"),
+    [("messy", TRAINING_CUTOFF), ("messy", date(2000, 1, 1)), ("empty", TRAINING_CUTOFF)],
+    ids=["messy", "nothing to learn from", "empty"],
+)
+def test_every_recent_row_gets_exactly_one_score(awkward_sources, awkward_scores, name, sources, cutoff):
+    _, table, day = JOBS[name]
+    scored = awkward_scores[name, sources, cutoff].result()
+    recent, copied = awkward_sources[sources][table].where(F.col(day) >= cutoff), scored.columns[:2]
+    assert rows_of(scored.select(copied)) == rows_of(recent.select(copied))
+    assert all(0 <= row[-1] <= (10_000 if name == "time to fill" else 1) for row in scored.collect())
 
 
 def test_later_outcomes_do_not_leak_into_scores(spark, sample_dir, warehouse):

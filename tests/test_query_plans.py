@@ -9,6 +9,7 @@ from hirelens.catalog import QUERIES
 from hirelens.marts.health import enterprise_health
 from hirelens.sources.entities import follow
 from hirelens.sources.tables import SourceTables
+from tests.ahead import run_ahead
 
 ANALYSES = [
     name
@@ -26,6 +27,11 @@ def unbroadcast(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def analyses(request, unbroadcast, sample_dir):
+    yield from run_ahead(request, lambda name: QUERIES[name](unbroadcast, sample_dir), "name")
+
+
 def plan_of(frame, capsys):
     frame.explain()
     return capsys.readouterr().out
@@ -36,8 +42,8 @@ def scans_of(table, plan):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_plan_pairs_all_rows_forces_a_broadcast_or_leaves_the_jvm(unbroadcast, sample_dir, capsys, name):
-    plan = plan_of(QUERIES[name](unbroadcast, sample_dir), capsys)
+def test_no_plan_pairs_all_rows_forces_a_broadcast_or_leaves_the_jvm(analyses, capsys, name):
+    plan = plan_of(analyses[(name,)].result(), capsys)
     assert "Physical Plan" in plan
     assert not re.search("CartesianProduct|Broadcast|EvalPython|InPandas|InArrow", plan)
 

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from hirelens.catalog import QUERIES
+from hirelens.files import Location
 from hirelens.functions.rules import RISK_THRESHOLD_DAYS
 from hirelens.plans import incremental
 from hirelens.plans.refresh import STATUS_REPORT, Refresh, new_run_id
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return options.command(build_session(), options) or 0
-    except (SourceError, FileNotFoundError) as error:
+    except (SourceError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return EXIT_BAD_INPUT
 
@@ -50,6 +51,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.output and Location(spark, options.output).exists():
+        raise FileExistsError(f"{options.output} exists already; name a new folder")
     SourceTables(spark, options.source_dir).verified()
     settings = {parameter.name: getattr(options, parameter.name) for parameter in _options_of(options.query)}
     result = QUERIES[options.query](spark, options.source_dir, **settings)

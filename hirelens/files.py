@@ -23,6 +23,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder lies at this location."""
+        system, path = self._resolve()
+        return system.exists(path) and system.getFileStatus(path).isDirectory()
+
     def names(self) -> list[str]:
         """Sorted names in this folder, without hidden entries; empty if there is no such folder."""
         system, path = self._resolve()
@@ -50,7 +55,7 @@ class Location:
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
-            raise FileExistsError(self.uri)
+            raise FileExistsError(f"{self.uri} exists already")
 
     def scratch_child(self) -> "Location":
         """A new, uniquely named location inside this folder, removed when the application ends."""

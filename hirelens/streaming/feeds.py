@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hirelens.files import Location
 from hirelens.operators.frames import split_at
+from hirelens.sources.tables import SourceError
 from hirelens.warehouse.store import Warehouse
 
 # By default Spark skips a file written over a week before the newest one, which a held-up delivery can be.
@@ -23,13 +24,16 @@ class Feed:
     schema: str
     dated_by: str
 
-    def folder_in(self, landing: Location) -> str:
+    def folder_in(self, landing: Location) -> Location:
         """Where this feed's files land."""
-        return (landing / f"{self.name}.parquet").uri
+        return landing / f"{self.name}.parquet"
 
     def read(self, landing: Location) -> DataFrame:
         """The feed as a stream."""
-        return landing.spark.readStream.schema(self.schema).options(**READ_OPTIONS).parquet(self.folder_in(landing))
+        folder = self.folder_in(landing)
+        if not folder.is_folder():
+            raise SourceError(f"to be streamed, {folder.uri} must be a folder in which files land")
+        return landing.spark.readStream.schema(self.schema).options(**READ_OPTIONS).parquet(folder.uri)
 
     def deliveries(self, history: DataFrame, count: int) -> list[DataFrame]:
         """The feed's past rows in `count` parts of similar size, oldest first."""

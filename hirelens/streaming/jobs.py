@@ -50,7 +50,7 @@ class StreamJob:
         with shared_folder(warehouse.spark).temporary_child() as landing:
             for parts in zip(*deliveries, strict=True):
                 for feed, part in zip(self.feeds, parts, strict=True):
-                    part.write.mode("append").parquet(feed.folder_in(landing))
+                    part.write.mode("append").parquet(feed.folder_in(landing).uri)
                 self.catch_up(landing, tables, warehouse, **settings)
         return warehouse.table(self.table).read()
 

@@ -10,10 +10,11 @@ from tests.builders import arrow_table, write_sources
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_a_query_takes_its_options_and_writes_its_result(spark, sample_dir, tmp_path):
+def test_a_query_takes_its_options_and_writes_only_to_a_new_folder(spark, sample_dir, tmp_path):
     output = str(tmp_path / "scorecard")
     assert main(["run", "executive_scorecard", sample_dir, "--as-of", "2025-06-30", "--output", output]) == 0
     assert spark.read.parquet(output).first().month_start_date == date(2025, 6, 1)
+    assert main(["run", "row_counts", sample_dir, "--output", output]) == EXIT_BAD_INPUT
 
 
 def test_a_refresh_applies_its_threshold_and_signals_a_refusal(tmp_path, warehouse, capsys):
@@ -53,6 +54,12 @@ def test_merging_and_streaming_the_same_events_agree(raw, tmp_path, warehouse):
     assert warehouse.table("application_status").read().first().current_stage == "Screen"
 
 
+def test_a_table_that_is_one_file_is_no_feed(sample_dir, warehouse, caplog):
+    assert main(["stream", "campaign_spend_monthly", sample_dir, warehouse.location.uri]) == EXIT_BAD_INPUT
+    assert "must be a folder" in caplog.text
+    assert not warehouse.location.exists()
+
+
 def test_a_backfill_takes_a_range_of_months_and_only_job_board_rows(sample_dir, warehouse):
     corrected = f"{sample_dir}/fact_job_board_daily.parquet"
     assert main(["backfill-spend", "2024-01", "2025-12", corrected, warehouse.location.uri]) == 0

@@ -35,10 +35,10 @@ class Deployment:
         self.job, self.warehouse, self.tables, self.settings = job, warehouse, tables or {}, settings
         self.landing = Location(warehouse.spark, str(folder))
         for feed in job.feeds:
-            os.mkdir(feed.folder_in(self.landing))
+            os.mkdir(feed.folder_in(self.landing).uri)
 
     def deliver(self, feed, rows):
-        folder = feed.folder_in(self.landing)
+        folder = feed.folder_in(self.landing).uri
         path = f"{folder}/{len(os.listdir(folder))}.parquet"
         pq.write_table(rows, path)
         return path

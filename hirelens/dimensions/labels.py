@@ -20,9 +20,9 @@ from hirelens.sources.tables import Tables
 def value_counts(tables: Tables, fields: Iterable[str]) -> DataFrame:
     """Rows per `source_field` and trimmed, non-empty `value`, over fields named like table.column.
 
-    Fields of tables that were not supplied are skipped.
+    A remark may follow the name. Fields of tables that were not supplied are skipped.
     """
-    supplied = [(field, *field.split(".")) for field in fields]
+    supplied = [(field, *field.split()[0].split(".")) for field in fields]
     values = stack(
         *(
             tables[table].select(F.lit(field).alias("source_field"), trimmed(column).alias("value"))
@@ -124,7 +124,7 @@ REGION = LabelDimension(
     "region",
     fields=(
         "dim_campaign.region",
-        "dim_date.region",
+        "dim_date.region (table non-viable; region only)",
         "dim_facility.region",
         "dim_recruiter.region",
         "fact_candidate.region",

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 MONTH = "month_start_date"
 
-_EPOCH = date(1970, 1, 1)
+EPOCH = date(1970, 1, 1)
+
+
+def date_literal(day: date | None) -> Column:
+    """A constant for a date that was found in the data. Unlike `lit`, it takes years before 1000 too."""
+    return F.lit(None if day is None else day.isoformat()).cast("date")
 
 
 def month_of(moment: Column | str) -> Column:
@@ -22,12 +27,12 @@ def quarter_of(moment: Column | str) -> Column:
 
 def month_number(day: Column | str) -> Column:
     """Months since January 1970, so that consecutive months are consecutive integers."""
-    return (F.year(day) - _EPOCH.year) * 12 + F.month(day) - 1
+    return (F.year(day) - EPOCH.year) * 12 + F.month(day) - 1
 
 
 def month_from_number(number: Column | str) -> Column:
     """The first day of the month with the given `month_number`."""
-    return F.add_months(F.lit(_EPOCH), number)
+    return F.add_months(F.lit(EPOCH), number)
 
 
 def in_month(name: str, month: date, data_type: str = "date") -> Column:

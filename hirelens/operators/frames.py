@@ -12,6 +12,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.functions.dates import date_literal
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -49,5 +51,5 @@ def split_at(rows: DataFrame, moment: str, cutoffs: Sequence[date]) -> list[Data
     A cut-off day begins a new part. Undated rows go with the last one.
     """
     data_type = dict(rows.dtypes)[moment]
-    before = [F.col(moment).isNotNull() & (F.col(moment) < F.lit(day).cast(data_type)) for day in cutoffs]
+    before = [F.col(moment).isNotNull() & (F.col(moment) < date_literal(day).cast(data_type)) for day in cutoffs]
     return [rows.where(~earlier & so_far) for earlier, so_far in pairwise([F.lit(False), *before, F.lit(True)])]

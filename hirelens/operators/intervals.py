@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirelens.functions.conditions import is_forward
-from hirelens.functions.dates import MONTH, month_from_number, month_number
+from hirelens.functions.dates import MONTH, date_literal, month_from_number, month_number
 from hirelens.functions.numbers import ratio, total
 
 PERIOD = "period"
 
+# The kinds of mark that an interval leaves on the calendar; one further kind follows per age limit.
 _OPENS, _CLOSES, _FIRST_AGE_MARK = range(3)
 
 
@@ -56,12 +57,12 @@ class Calendar:
     @property
     def first(self) -> Column:
         """The number of the first period."""
-        return self.grain.number_of(F.lit(self.first_day).cast("date"))
+        return self.grain.number_of(date_literal(self.first_day))
 
     @property
     def last(self) -> Column:
         """The number of the last period."""
-        return self.grain.number_of(F.lit(self.last_day).cast("date"))
+        return self.grain.number_of(date_literal(self.last_day))
 
     def last_period(self) -> "Calendar":
         """The calendar that holds only this one's last period."""
@@ -75,9 +76,7 @@ class Calendar:
 
 def net_changes(rows: DataFrame, start: str, end: str, by: Sequence[str] = ()) -> DataFrame:
     """Per interval a row with `change` +1 on the `day` it starts and, if it ends, one with -1 that day."""
-    bounds = rows.where(is_forward(start, end)).select(
-        *by, F.posexplode(F.array(start, end)).alias("kind", "day")
-    )
+    bounds = rows.where(is_forward(start, end)).select(*by, F.posexplode(F.array(start, end)).alias("kind", "day"))
     change = F.when(F.col("kind") == _OPENS, 1).otherwise(-1)
     return bounds.where(F.col("day").isNotNull()).select(*by, "day", change.alias("change"))
 
@@ -86,9 +85,7 @@ def _latest_first(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(F.desc_nulls_first(PERIOD))
 
 
-def fill_gaps(
-    rows: DataFrame, by: Sequence[str], flows: Sequence[str], calendar: Calendar | None = None
-) -> DataFrame:
+def fill_gaps(rows: DataFrame, by: Sequence[str], flows: Sequence[str], calendar: Calendar | None = None) -> DataFrame:
     """Repeat each row, one per group and `PERIOD`, for the periods up to the group's next row.
 
     The `flows` columns describe their own period only and are 0 in the repeats. With a calendar,
@@ -172,10 +169,7 @@ def _changes_per_period(
         total(step * F.unix_date(start)).alias("_start_days"),
         F.min(F.when(kind == _CLOSES, F.unix_date(start))).alias("_oldest_start"),
         *(total(step, condition).alias(name) for name, condition in subsets.items()),
-        *(
-            (F.count_if(kind == mark) - closed).alias(name)
-            for mark, name in enumerate(older_than, _FIRST_AGE_MARK)
-        ),
+        *((F.count_if(kind == mark) - closed).alias(name) for mark, name in enumerate(older_than, _FIRST_AGE_MARK)),
     )
 
 

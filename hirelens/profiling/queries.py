@@ -74,6 +74,29 @@ def kpi_readiness_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.readiness_rates(SourceTables(spark, source_dir))
 
 
+def requisition_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show in one row what share of requisitions lacks a date, recruiter, role or facility."""
+    return rules.readiness_snapshot(SourceTables(spark, source_dir), "fact_requisition")
+
+
+def offer_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show in one row what share of offers lacks a date or status, and of declined ones a reason."""
+    return rules.readiness_snapshot(SourceTables(spark, source_dir), "fact_offer")
+
+
+def hire_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show in one row what share of hires lacks a start date or an attrition flag."""
+    snapshot = rules.readiness_snapshot(SourceTables(spark, source_dir), "fact_hire_hris")
+    return snapshot.withColumnRenamed(
+        "percentage_null_early_attrition_90d_flag", "percentage_null_early_attrition_flag"
+    )
+
+
+def sla_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show in one row what share of stage events lacks a target, a verdict or its elapsed days."""
+    return rules.readiness_snapshot(SourceTables(spark, source_dir), "fact_stage_event")
+
+
 def load_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the offer and job-board rows that would break each declared constraint."""
     raw = SourceTables(spark, source_dir)

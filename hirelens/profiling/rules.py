@@ -18,6 +18,7 @@ KPI_FIELDS = {
     "fact_stage_event": ("sla_days_target", "sla_met_flag", "days_in_previous_stage"),
 }
 _CHECKED_FOR_BLANKS = ("recruiter_id", "offer_status")
+_MISSING_REASON = "declined_missing_reason"
 
 _MISMATCHES = ("flag_false_but_should_be_true", "flag_true_but_should_be_false")
 
@@ -85,20 +86,39 @@ def sla_mismatch_types(events: DataFrame) -> DataFrame:
     return directions.where(F.col("row_count") > 0)
 
 
+def _readiness_counts(table: str) -> dict[str, tuple[Column, Column]]:
+    """Per metric of `table`, the aggregates that count its bad rows and the rows that it applies to."""
+    counts = {}
+    for name in KPI_FIELDS[table]:
+        counts[f"null_{name}"] = (F.count_if(F.col(name).isNull()), F.count("*"))
+        if name in _CHECKED_FOR_BLANKS:
+            counts[f"blank_{name}"] = (F.count_if(is_blank(name)), F.count("*"))
+    if table == "fact_offer":
+        unexplained = is_declined() & is_missing("decline_reason")
+        counts[_MISSING_REASON] = (F.count_if(unexplained), F.count_if(is_declined()))
+    return counts
+
+
 def readiness_rates(tables: Tables) -> DataFrame:
     """Per KPI field of the supplied tables, how many rows lack it, out of how many, and the percentage."""
 
     def metrics(table: str) -> DataFrame:
-        fields, everything = KPI_FIELDS[table], F.lit(True)
-        tests = {f"null_{name}": (F.col(name).isNull(), everything) for name in fields}
-        tests |= {f"blank_{name}": (is_blank(name), everything) for name in fields if name in _CHECKED_FOR_BLANKS}
-        if table == "fact_offer":
-            tests["declined_missing_reason"] = (is_missing("decline_reason"), is_declined())
         entries = (
-            {"table_name": table, "metric": name, "bad_rows": F.count_if(bad & base), "base_rows": F.count_if(base)}
-            for name, (bad, base) in tests.items()
+            {"table_name": table, "metric": metric, "bad_rows": bad, "base_rows": base}
+            for metric, (bad, base) in _readiness_counts(table).items()
         )
         return aggregate_to_rows(tables[table], entries)
 
     counted = stack(*(metrics(table) for table in KPI_FIELDS if table in tables))
     return counted.withColumn("percentage", percentage("bad_rows", "base_rows"))
+
+
+def readiness_snapshot(tables: Tables, table: str) -> DataFrame:
+    """The percentages of `readiness_rates` for one table, side by side in a single row."""
+    figures = [F.lit(table).alias("table_name"), F.count("*").alias("total_rows")]
+    for metric, (bad, base) in _readiness_counts(table).items():
+        if metric == _MISSING_REASON:
+            # Its base is not the table's row count, so the percentage alone would not give the number.
+            figures.append(bad.alias(metric))
+        figures.append(percentage(bad, base).alias(f"percentage_{metric}"))
+    return tables[table].agg(*figures)

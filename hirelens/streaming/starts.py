@@ -1,23 +1,25 @@
 """Matching accepted offers with the hires that follow them, whichever feed delivers first."""
 
-from datetime import timedelta
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hirelens.functions.conditions import all_present
-from hirelens.functions.dates import month_from_number, month_number
+from hirelens.functions.dates import month_number
 from hirelens.functions.rules import is_accepted
 from hirelens.operators.frames import stack
 from hirelens.streaming.feeds import into_warehouse
-from hirelens.warehouse.store import Warehouse, month_names
+from hirelens.warehouse.store import Warehouse, month_name
 
 ARRIVALS_TABLE = "offer_start_arrivals"
 MATCHES_TABLE = "offer_start_matches"
 
 START_WINDOW_DAYS = 180
 
+_SHORTEST_MONTH_DAYS = 28
+
 
 def match_starts(offers: DataFrame, hires: DataFrame, window_days: int = START_WINDOW_DAYS) -> DataFrame:
     """Each offer with every hire of its application who started 0 to `window_days` later, or alone.
@@ -61,23 +63,18 @@ def offer_starts(
     """
     arrivals = warehouse.table(ARRIVALS_TABLE, month_of="day")
     matches = warehouse.table(MATCHES_TABLE, month_of="offer_date")
-    window = timedelta(days=window_days)
+    months_ahead = range(math.ceil(window_days / _SHORTEST_MONTH_DAYS) + 1)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         if not arrivals.has_load(number):
             arrivals.append(batch, number)
-        if matches.has_load(number):
-            return
-        earliest_offer = F.coalesce("offer_date", F.date_sub("start_date", window_days))
-        numbers = batch.select(F.explode(F.sequence(month_number(earliest_offer), month_number("day"))).alias("number"))
-        first_day = month_from_number("number")
-        affected = numbers.distinct().select(first_day, F.last_day(first_day)).collect()
-
-        offer_months = {month for first, last in affected for month in month_names(first, last)}
-        start_months = {month for first, last in affected for month in month_names(first, last + window)}
-        offered = arrivals.read(offer_months).where(F.col("offer_date").isNotNull())
-        started = arrivals.read(start_months).where(F.col("start_date").isNotNull())
-        matches.replace_months(match_starts(offered, started, window_days), offer_months, number)
+        if not matches.has_load(number):
+            affected = _affected_months(batch, window_days)
+            offer_months = {month_name(month) for month in affected}
+            start_months = {month_name(month + ahead) for month in affected for ahead in months_ahead}
+            offered = arrivals.read(offer_months).where(F.col("offer_date").isNotNull())
+            started = arrivals.read(start_months).where(F.col("start_date").isNotNull())
+            matches.replace_months(match_starts(offered, started, window_days), offer_months, number)
 
     accepted = offers.where(F.col("offer_date").isNotNull() & is_accepted())
     both = stack(
@@ -85,3 +82,10 @@ def offer_starts(
         hires.where(all_present("application_id", "start_date")).select("application_id", "hire_id", "start_date"),
     ).withColumn("day", F.coalesce("offer_date", "start_date"))
     return into_warehouse(both, warehouse, MATCHES_TABLE, apply_batch)
+
+
+def _affected_months(arrived: DataFrame, window_days: int) -> list[int]:
+    """The numbers of the months that hold a new offer, or could hold an offer for a new hire."""
+    earliest_offer = F.coalesce("offer_date", F.date_sub("start_date", window_days))
+    months = arrived.select(F.explode(F.sequence(month_number(earliest_offer), month_number("day"))))
+    return [month for (month,) in months.distinct().collect()]

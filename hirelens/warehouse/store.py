@@ -7,7 +7,7 @@ deleted, so a failed job leaves the table as it was and a running query keeps it
     <warehouse>/<table>/data/<id>/[stored_month=2026-03/]part-*.parquet
     <warehouse>/<table>/log/00000001.json
 
-A table is meant to have one writer at a time.
+A table is meant to have one writer at a time. Of two that write at once, the slower one fails.
 """
 
 import json
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelens.files import Location
+from hirelens.functions.dates import EPOCH
 from hirelens.runtime import new_folder
 
 _MONTH_FOLDER = "stored_month"
@@ -28,16 +29,23 @@ _UNDATED = "undated"
 _UNDIVIDED = "all"
 
 
+def month_name(number: int) -> str:
+    """The name, like 2026-03, under which the month with this `month_number` is stored."""
+    years, month = divmod(number, 12)
+    return f"{EPOCH.year + years:04d}-{month + 1:02d}"
+
+
 def month_names(first: date, last: date) -> list[str]:
-    """The names, like 2026-03, of the months from that of `first` to that of `last`."""
-    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
+    """The names of the months from that of `first` to that of `last`."""
+    lowest, highest = ((day.year - EPOCH.year) * 12 + day.month - 1 for day in (first, last))
+    return [month_name(number) for number in range(lowest, highest + 1)]
 
 
 @dataclass(frozen=True)
 class Version:
     """One entry of a table's log: its folders by month, the numbered loads they hold, and free notes."""
 
+    number: int
     schema: dict
     folders: dict[str, list[str]]
     loads: list[int] = field(default_factory=list)
@@ -82,22 +90,23 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> Version:
         """Write `rows` to a new folder that no reader sees until its version is committed."""
+        last = self.current(include_refused=True)
+        number = 1 if last is None else last.number + 1
         folder = f"data/{uuid.uuid4().hex}"
         target = self.location / folder
         if self.month_of is None:
             rows.write.parquet(target.uri)
-            return Version(rows.schema.jsonValue(), {_UNDIVIDED: [folder]})
+            return Version(number, rows.schema.jsonValue(), {_UNDIVIDED: [folder]})
         # Rebalancing merges small months into one task and splits large ones over many.
         monthly = rows.withColumn(_MONTH_FOLDER, self._month_name()).hint("rebalance", _MONTH_FOLDER)
         monthly.write.partitionBy(_MONTH_FOLDER).parquet(target.uri)
         folders = {name.removeprefix(f"{_MONTH_FOLDER}="): [f"{folder}/{name}"] for name in target.names()}
-        return Version(rows.schema.jsonValue(), folders)
+        return Version(number, rows.schema.jsonValue(), folders)
 
     def commit(self, version: Version) -> None:
-        """Add `version` to the log, in one step."""
-        log = self.location / "log"
-        last = max((int(name.removesuffix(".json")) for name in log.names()), default=0)
-        (log / f"{last + 1:08d}.json").create_text(json.dumps(asdict(version)))
+        """Add `version` to the log, in one step. This fails if the log has grown since it was staged."""
+        entry = self.location / "log" / f"{version.number:08d}.json"
+        entry.create_text(json.dumps(asdict(version)))
 
     def replace(self, rows: DataFrame, load: int | None = None, **notes) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -128,7 +137,7 @@ class StoredTable:
 
     def _revise(self, rows: DataFrame, dropped: Collection[str] | None, load: int | None, notes: dict) -> DataFrame:
         """Commit new rows together with their load's number, so neither is recorded without the other."""
-        before = self.current() or Version({}, {})
+        before = self.current() or Version(0, {}, {})
         staged = self.stage(rows)
         kept = {} if dropped is None else {m: f for m, f in before.folders.items() if m not in dropped}
         folders = kept | {month: kept.get(month, []) + added for month, added in staged.folders.items()}

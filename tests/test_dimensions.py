@@ -18,6 +18,18 @@ def test_case_and_spaces_merge_but_variants_stay_apart(raw):
     assert rows_of(members) == [(1, "WEST", False), (2, "West Region", False), (3, "Unknown", True)]
 
 
+def test_a_member_names_the_alphabetically_first_field_that_holds_it(raw):
+    regions = {"dim_facility": "ABC", "dim_date": "AB", "dim_campaign": "A", "fact_candidate": "CD"}
+    members = REGION.build({table: raw(table, "region", *labels) for table, labels in regions.items()})
+    assert text_of(members.select("region_name", "source_notes")) == [
+        "A dim_campaign.region",
+        "B dim_date.region (table non-viable; region only)",
+        "C dim_facility.region",
+        "D fact_candidate.region",
+        "Unknown System row for NULL/unmapped regions",
+    ]
+
+
 def test_a_typed_unknown_is_not_the_unknown_member(raw):
     candidates = raw("fact_candidate", "candidate_id region", ("typed", "Unknown"), ("missing", " "))
     tables = {"fact_candidate": candidates}

@@ -70,6 +70,11 @@ def test_health_at_month_borders_with_inverted_dates_and_an_orphan(raw, offers):
     ]
 
 
+def test_placeholder_dates_stretch_the_calendar_without_breaking_it(raw):
+    months = health.open_at_month_end(raw("fact_requisition", "open_date close_date", ("0001-01-01", "9999-12-31")))
+    assert rows_of(months.groupBy("open_reqs_month_end").count()) == [(0, 1), (1, 9999 * 12 - 1)]
+
+
 def test_spend_keeps_only_outcomes_that_were_advertised(raw, applications, offers, hires):
     job_board = raw(
         "fact_job_board_daily",

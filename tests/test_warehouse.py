@@ -69,6 +69,15 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
     assert table.read().count() == 3
 
 
+def test_the_slower_of_two_writers_fails(spark, warehouse):
+    table = warehouse.table("numbers")
+    slower = table.stage(spark.range(3))
+    table.replace(spark.range(5))
+    with pytest.raises(FileExistsError):
+        table.commit(slower)
+    assert table.read().count() == 5
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, warehouse):
     table = warehouse.table("numbers")
     earlier = table.replace(spark.range(3))

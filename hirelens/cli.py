@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     raw, warehouse = SourceTables(spark, options.source_dir), Warehouse(spark, options.warehouse_dir)
     log.info("run %s; if it stops, resume it with --run-id", options.run_id)
-    loads = Refresh(raw, warehouse, options.threshold_days, options.run_id).attempt()
+    loads = Refresh(raw, warehouse, options.threshold_days, options.run_id, options.with_reports).attempt()
     warehouse.report(STATUS_REPORT).read().show(truncate=False)
     return 0 if all(load.accepted for load in loads.values()) else EXIT_REFUSED
 
@@ -111,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("warehouse_dir")
     refresh.add_argument("--threshold-days", type=int, default=RISK_THRESHOLD_DAYS)
     refresh.add_argument("--run-id", default=new_run_id(), help="that of a stopped run, to resume it")
+    refresh.add_argument("--with-reports", action="store_true", help="also save the checks of each table")
     refresh.set_defaults(command=_refresh)
 
     run = commands.add_parser("run", help="run one query; `run --help` lists them")

@@ -40,6 +40,10 @@ class Build:
         """The name under which the table is published."""
         return self.spec.name
 
+    def save_reports(self, raw: SourceTables, rows: DataFrame, warehouse: Warehouse) -> None:
+        """Save the reports on `rows`, each as `<table>_<report>`."""
+        save_reports(warehouse, {f"{self.name}_{name}": report for name, report in self.reports(raw, rows).items()})
+
 
 DIM_SPECIALTY = Build(
     specs.DIM_SPECIALTY,
@@ -142,10 +146,10 @@ def compute(build: Build, raw: SourceTables, threshold_days: int = RISK_THRESHOL
 def rebuild(
     build: Build, raw: SourceTables, warehouse: Warehouse, threshold_days: int = RISK_THRESHOLD_DAYS
 ) -> DataFrame:
-    """Build and publish one table, save its reports as `<table>_<report>`, and return its rows.
+    """Build and publish one table, save its reports, and return its rows.
 
     The rows and reports are there even if the load was refused, which is when they are needed most.
     """
     rows = publish(warehouse, build.spec, compute(build, raw, threshold_days)).rows
-    save_reports(warehouse, {f"{build.name}_{name}": report for name, report in build.reports(raw, rows).items()})
+    build.save_reports(raw, rows, warehouse)
     return rows

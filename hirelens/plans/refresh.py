@@ -34,12 +34,14 @@ class Refresh:
 
     A table's log entry names the run that made it, so publishing a table and recording that it is
     finished are one step. An attempt under the `run_id` of a stopped run builds only what is left.
+    `with_reports` also saves each table's counts, listings and conformance checks.
     """
 
     raw: SourceTables
     warehouse: Warehouse
     threshold_days: int = RISK_THRESHOLD_DAYS
     run_id: str = field(default_factory=new_run_id)
+    with_reports: bool = False
 
     def attempt(
         self, workers: int = CONCURRENT_ACTIONS, before_publishing: Callable[[str], None] | None = None
@@ -61,6 +63,8 @@ class Refresh:
             context = Context({used.name: loads[used.name].rows for used in build.uses}, self.threshold_days)
             rows = build.rows(self.raw, context)
             load = prepare(self.warehouse, build.spec, rows, started, run_id=self.run_id, attempt=attempt)
+            if self.with_reports:
+                build.save_reports(self.raw, load.rows, self.warehouse)
             if before_publishing is not None:
                 before_publishing(build.name)
             # Keys of a refused dimension would point at the wrong members of the one that readers see.

@@ -64,17 +64,20 @@ def orphans_per_relationship(tables: Tables, relationships: Sequence[Relationshi
     parents = sorted({link.parent for link in relationships})
 
     def mentions(name: str) -> DataFrame:
-        is_own_key = {link.key: link.parent == name for link in relationships if name in link}
-        entries = ({"key": key, "value": F.col(key), "is_parent": own} for key, own in is_own_key.items())
-        return tables[name].select(F.lit(name).alias("table"), F.inline(records(entries)))
-
-    values = stack(*map(mentions, dict.fromkeys(children + parents))).dropna().groupBy("key", "value")
-    tallied = values.agg(
-        F.bool_or("is_parent").alias("has_parent"),
-        *(F.count_if(F.col("table") == child).alias(child) for child in children),
-    )
+        """Each key value of the table, with the number of the parent table whose key it is."""
+        keys = {link.parent: link.key for link in relationships if name in (link.child, link.parent)}
+        entries = (
+            {"parent": parents.index(parent), "value": F.col(key), "in_parent": parent == name}
+            for parent, key in keys.items()
+        )
+        in_child = (F.lit(int(child == name)).alias(child) for child in children)
+        return tables[name].select(F.inline(records(entries)), *in_child)
+
+    values = stack(*map(mentions, sorted({*children, *parents}))).dropna().groupBy("parent", "value")
+    tallied = values.agg(F.bool_or("in_parent").alias("has_parent"), *(F.sum(child).alias(child) for child in children))
     counts = (
-        link._asdict() | {"orphan_count": total(link.child, F.col("key") == link.key)} for link in relationships
+        link._asdict() | {"orphan_count": total(link.child, F.col("parent") == parents.index(link.parent))}
+        for link in relationships
     )
     return aggregate_to_rows(tallied.where(~F.col("has_parent")), counts)
 

@@ -23,9 +23,10 @@ def test_a_refresh_applies_its_threshold_and_signals_a_refusal(tmp_path, warehou
         dim_recruiter=arrow_table("dim_recruiter", "recruiter_id", "R" * 51),
         fact_requisition=arrow_table("fact_requisition", "open_date", "2024-01-01"),
     )
-    assert main(["refresh", folder, warehouse.location.uri, "--threshold-days", "29"]) == EXIT_REFUSED
+    assert main(["refresh", folder, warehouse.location.uri, "--threshold-days", "29", "--with-reports"]) == EXIT_REFUSED
     assert "max_length on recruiter_id" in capsys.readouterr().out
     assert warehouse.table("fact_staffing_risk").read().first().at_risk_reqs == 1
+    assert warehouse.report("dim_recruiter_conformed_summary").read().collect() == [(2, 1, 1)]
 
     assert main(["show", warehouse.location.uri, "reports/primary_key_quality"]) == 0
     assert "duplicate_pk" in capsys.readouterr().out

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from hirelens.catalog import QUERIES
+from hirelens.errors import InputError
 from hirelens.files import Location
 from hirelens.functions.rules import RISK_THRESHOLD_DAYS
 from hirelens.plans import incremental
@@ -16,7 +17,7 @@ from hirelens.plans.refresh import STATUS_REPORT, Refresh, new_run_id
 from hirelens.session import build_session
 from hirelens.sources.extracts import ingest_extract
 from hirelens.sources.schemas import COLUMNS
-from hirelens.sources.tables import SourceError, SourceTables, read_verified
+from hirelens.sources.tables import SourceTables, read_verified
 from hirelens.streaming.jobs import JOBS_BY_TABLE
 from hirelens.warehouse.store import Warehouse
 
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return options.command(build_session(), options) or 0
-    except (SourceError, FileNotFoundError, FileExistsError) as error:
+    except (InputError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return EXIT_BAD_INPUT
 

@@ -17,9 +17,7 @@ TARGET = "capacity_target_open_reqs"
 RECRUITER = ("recruiter_id", "is_unknown", TARGET)
 
 
-def recruiter_capacity(
-    requisitions: DataFrame, recruiters: DataFrame, calendar: Calendar | None = None
-) -> DataFrame:
+def recruiter_capacity(requisitions: DataFrame, recruiters: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """One row per month and recruiter, idle ones included; by default over all months with requisitions.
 
     Requisitions with a missing or unlisted recruiter count for the Unknown member, so each month

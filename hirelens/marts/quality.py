@@ -33,9 +33,7 @@ def offer_declines(offers: DataFrame, applications: DataFrame) -> DataFrame:
     return attribute(offer_tallies(offers), applications, ["source_id"])
 
 
-def source_outcomes(
-    hires: DataFrame, offers: DataFrame, applications: DataFrame, monthly: bool = True
-) -> DataFrame:
+def source_outcomes(hires: DataFrame, offers: DataFrame, applications: DataFrame, monthly: bool = True) -> DataFrame:
     """The hire and offer tallies of each source that has either, per month or over all time."""
     tallies = stack(hire_tallies(hires), offer_tallies(offers))
     credited = attribute(tallies, applications, ["source_id"], by=[MONTH] if monthly else [])
@@ -43,9 +41,7 @@ def source_outcomes(
     return credited.withColumns({name: or_zero(name) for name in counts})
 
 
-def quality_stability(
-    hires: DataFrame, offers: DataFrame, applications: DataFrame, sources: DataFrame
-) -> DataFrame:
+def quality_stability(hires: DataFrame, offers: DataFrame, applications: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per month and source with a hire or an offer.
 
     The decline rate is taken over offers of every status, so it is not the complement of the

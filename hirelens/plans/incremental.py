@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.dimensions.labels import REGION
+from hirelens.errors import InputError
 from hirelens.functions.dates import MONTH
 from hirelens.functions.rules import is_move, recency
 from hirelens.marts.health import SLA_COUNTS, sla_compliance, sla_compliance_rate
@@ -93,6 +94,6 @@ def backfill_spend(warehouse: Warehouse, corrected: DataFrame, first_month: date
     """
     months = month_names(first_month, last_month)
     if not months:
-        raise ValueError(f"the range from {first_month} to {last_month} holds no month")
+        raise InputError(f"the range from {first_month} to {last_month} holds no month")
     in_range = corrected.where(F.col("date").between(first_month.replace(day=1), F.last_day(F.lit(last_month))))
     return _spend_table(warehouse).replace_months(_spend_rollup(in_range, is_backfilled=True), months)

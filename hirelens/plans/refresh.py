@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
+from hirelens.errors import InputError
 from hirelens.functions.rules import RISK_THRESHOLD_DAYS
 from hirelens.operators.frames import constant_rows
 from hirelens.plans.builds import DIM_RECRUITER, LABEL_DIMENSIONS, MARTS, Build, Context
@@ -82,7 +83,7 @@ class Refresh:
         settings = json.dumps({"sources": self.raw.folder.uri, "threshold_days": self.threshold_days})
         earlier = attempts.names()
         if earlier and (begun_with := (attempts / earlier[0]).read_text()) != settings:
-            raise ValueError(f"run {self.run_id} was begun with other settings: {begun_with}")
+            raise InputError(f"run {self.run_id} was begun with other settings: {begun_with}")
         (attempts / f"{len(earlier) + 1:04d}.json").create_text(settings)
         return len(earlier) + 1
 

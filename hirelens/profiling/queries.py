@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.errors import SourceError
 from hirelens.operators.frames import stack
 from hirelens.profiling import content, keys, outreach, quarantine, rules, timelines, volumes
 from hirelens.sources.schemas import JOB_BOARD_KEY
-from hirelens.sources.tables import SourceError, SourceTables
+from hirelens.sources.tables import SourceTables
 from hirelens.warehouse import specs
 from hirelens.warehouse.constraints import violations
 from hirelens.warehouse.store import Warehouse

@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Joins on a hot key are split at run time, even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of one key compress so well that the default of 256 MB would leave far too many to a task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Streaming state holds a row per application, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

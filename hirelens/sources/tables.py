@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.errors import SourceError
 from hirelens.files import Location
 from hirelens.runtime import concurrently
 from hirelens.sources.schemas import COLUMNS, CORE_TABLES, OPTIONAL_TABLES, schema_of
@@ -12,10 +13,6 @@ from hirelens.sources.schemas import COLUMNS, CORE_TABLES, OPTIONAL_TABLES, sche
 Tables = Mapping[str, DataFrame]
 
 
-class SourceError(ValueError):
-    """A delivery lacks a table or a column, or holds a column of the wrong type."""
-
-
 def _shortcut(table: str) -> property:
     return property(lambda tables: tables[table], doc=f"The rows of {table}.")
 

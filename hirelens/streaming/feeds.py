@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hirelens.errors import SourceError
 from hirelens.files import Location
 from hirelens.operators.frames import split_at
-from hirelens.sources.tables import SourceError
 from hirelens.warehouse.store import Warehouse
 
 # By default Spark skips a file written over a week before the newest one, which a held-up delivery can be.

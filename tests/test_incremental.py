@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from hirelens.errors import InputError
 from hirelens.plans import incremental
 from hirelens.warehouse.store import Warehouse
 from tests.comparison import text_of
@@ -72,5 +73,5 @@ def test_a_backfill_replaces_exactly_its_months(raw, warehouse):
             "2024-02-01 1.00 False",
         ]
     assert table.current().paths(outside) == untouched
-    with pytest.raises(ValueError, match="holds no month"):
+    with pytest.raises(InputError, match="holds no month"):
         incremental.backfill_spend(warehouse, corrected, date(2024, 2, 1), date(2024, 1, 1))

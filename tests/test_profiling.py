@@ -3,10 +3,11 @@
 import pytest
 
 from hirelens.definitions import definition
+from hirelens.errors import SourceError
 from hirelens.profiling import content, keys, queries, rules, timelines
 from hirelens.profiling.quarantine import CLEAN_TABLE, QUARANTINE_TABLE, quarantine_requisitions
 from hirelens.sources.schemas import COLUMNS, JOB_BOARD_KEY
-from hirelens.sources.tables import SourceError, SourceTables
+from hirelens.sources.tables import SourceTables
 from tests.builders import arrow_table, write_sources
 from tests.comparison import assert_matches_sql, rows_of, text_of
 

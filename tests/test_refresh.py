@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from hirelens.definitions import definition
+from hirelens.errors import InputError
 from hirelens.plans import queries
 from hirelens.plans.refresh import STATUS_REPORT, Refresh
 from hirelens.sources.tables import SourceTables
@@ -61,7 +62,7 @@ def test_a_stopped_refresh_resumes_where_it_was(spark, messy_dir, warehouse):
     assert files_of(warehouse, TABLES) == before
     assert [load.version.notes["attempt"] for load in loads.values()] == [1] * 4 + [2] * 5
 
-    with pytest.raises(ValueError, match="other settings"):
+    with pytest.raises(InputError, match="other settings"):
         refresh(threshold_days=30).attempt()
 
 

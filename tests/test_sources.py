@@ -5,9 +5,10 @@ import random
 import pyarrow as pa
 import pytest
 
+from hirelens.errors import SourceError
 from hirelens.plans.queries import load_source_tables
 from hirelens.sources.extracts import DIALECT, ingest_extract
-from hirelens.sources.tables import SourceError, SourceTables
+from hirelens.sources.tables import SourceTables
 from tests.builders import arrow_table, write_sources
 from tests.comparison import rows_of
 

@@ -37,12 +37,17 @@ def clean_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def _first_occurrences(arrived: DataFrame, logged: DataFrame) -> DataFrame:
     """One row for each business event of `arrived` that `logged` lacks: the one that was loaded first.
 
-    A single aggregation removes both kinds of repeat, and takes nulls for equal as a join would not.
+    The log is first thinned to the rows whose hash occurs among the arrivals. One aggregation then
+    removes both kinds of repeat exactly, and takes nulls for equal as a join would not.
     """
+    event_hash = F.xxhash64(*BUSINESS_EVENT)
+    arrived_hashes = arrived.select(event_hash.alias("arrived_hash")).distinct()
+    alike = logged.join(arrived_hashes, event_hash == F.col("arrived_hash"), "left_semi")
+
     details = F.struct("loaded_ts", *(name for name in arrived.columns if name not in (*BUSINESS_EVENT, "loaded_ts")))
     mentions = stack(
         arrived.select(*BUSINESS_EVENT, details.alias("details"), F.lit(False).alias("is_logged")),
-        logged.select(*BUSINESS_EVENT, F.lit(True).alias("is_logged")),
+        alike.select(*BUSINESS_EVENT, F.lit(True).alias("is_logged")),
     )
     # The aggregation sorts. Ids share long prefixes, so leading with the time makes that far cheaper.
     events = mentions.groupBy("event_ts", *(name for name in BUSINESS_EVENT if name != "event_ts"))

@@ -13,6 +13,7 @@ from hirelens.functions.rules import BUSINESS_EVENT
 from hirelens.sources.tables import SourceTables
 from hirelens.streaming import jobs
 from hirelens.streaming.backlog import CLOSING, OPENING
+from hirelens.streaming.feeds import READ_OPTIONS
 from hirelens.warehouse.store import StoredTable
 from tests.builders import arrow_table
 from tests.comparison import assert_same_table, connect, text_of
@@ -87,6 +88,24 @@ def test_neither_arrival_order_nor_crashes_change_the_result(spark, messy_dir, t
     assert_same_table(stored.select(expected.column_names).toArrow(), expected)
 
 
+def test_events_that_merely_hash_alike_are_both_kept(tmp_path, warehouse):
+    deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, warehouse)
+    # Spark's hash skips nulls, so these two moves collide.
+    for move in [("Screen", None), (None, "Screen"), ("Screen", None)]:
+        deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "from_stage to_stage", move))
+        logged = deployed.run()
+    assert text_of(logged.select("from_stage", "to_stage")) == ["None Screen", "Screen None"]
+
+
+def test_a_backlog_of_files_is_worked_off_in_several_batches(tmp_path, warehouse, monkeypatch):
+    monkeypatch.setitem(READ_OPTIONS, "maxFilesPerTrigger", 1)
+    deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, warehouse)
+    for application in "ABA":
+        deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id", application))
+    assert text_of(deployed.run().select("application_id")) == ["A", "B"]
+    assert warehouse.table(jobs.CLEAN_EVENTS.table).current().loads == [0, 1, 2]
+
+
 def test_a_file_counts_however_old_it_is_when_it_lands(tmp_path, warehouse):
     deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, warehouse)
     deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id", "punctual"))

@@ -109,6 +109,7 @@ class LabelDimension:
         )
 
 
+# The fields and the note on the Unknown member are published, as written here, in source_notes.
 SPECIALTY = LabelDimension(
     "specialty",
     fields=(

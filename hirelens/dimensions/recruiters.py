@@ -11,6 +11,7 @@ from hirelens.sources.tables import Tables
 from hirelens.warehouse.constraints import conform
 from hirelens.warehouse.specs import DIM_RECRUITER
 
+# The published values of the member that stands for a missing or unlisted recruiter.
 _UNKNOWN_MEMBER = {
     "is_unknown": True,
     "recruiter_id": UNKNOWN_LABEL,

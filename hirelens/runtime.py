@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a shared working folder and side-by-side Spark actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -35,7 +38,9 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused location in the shared folder, for output that the caller gave no home."""
-    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    log.info("no %s was named; using %s", purpose, folder.uri)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

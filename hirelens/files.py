@@ -46,12 +46,16 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create a UTF-8 file, as `create_bytes` does."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is an error."""
         system, path = self._resolve()
         _, draft = (Location(self.spark, path.getParent().toString()) / f".{uuid.uuid4().hex}")._resolve()
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):

@@ -93,7 +93,7 @@ def _candidate_keys(host: Column, path: Column, depths: list[int], lengths: list
     reachable = F.filter(long_array(lengths), lambda length: length <= F.length(path))
 
     def with_paths(depth: Column) -> Column:
-        suffix = F.call_function("substring_index", host, F.lit("."), depth.cast("int"))
+        suffix = F.call_function("substring_index", host, F.lit("."), -depth.cast("int"))
         return F.transform(reachable, lambda length: F.concat(suffix, F.left(path, length.cast("int"))))
 
     return F.flatten(F.transform(long_array(depths), with_paths))

@@ -6,6 +6,7 @@ extreme-value law of such maxima says how surprising each is in a text of that l
 outburst is not diluted by a long text, and a long text is not condemned for a few stray words.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.numbers import total
 from hirelens.llm.frames import text_or_empty, with_fields
 from hirelens.llm.segments import Segment, fit_chance_rate, maximal_segments, surprise
 from hirelens.llm.tasks import count_terms, map_texts
@@ -29,12 +31,13 @@ MAX_TERM_BYTES = 64
 # Each term starts with this many imagined uses, shared between the classes as all uses are.
 PRIOR_USES = 1.0
 
-# A term counts if its likelihood-ratio statistic and its log-odds both reach these values.
-MIN_EVIDENCE = 15.0
+# A term counts if its log-odds reach the first value, and its likelihood-ratio statistic the second times
+# the logarithm of the number of examples. More examples hold more terms that could look telling by chance.
 MIN_LOG_ODDS = 2.0
+EVIDENCE_FACTOR = 1.4
 
-# A word that is too rare to count on its own is judged by its first letters, which its inflections share.
-STEM_CHARS = 5
+# A word too rare to count on its own is judged by the longest of these beginnings that does, as are its inflections.
+STEM_LENGTHS = (3, 5, 7)
 
 # A passage is reported if at most one clean text of that length in twenty would have one as good.
 MIN_SURPRISE = 3.0
@@ -48,23 +51,30 @@ _VERDICT_SQL = "score double, passages array<struct<start:long, end:long, log_od
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """The telling terms, with the numbers of `toxic` and `clean` examples that use them.
+class Prior:
+    """What is assumed of any term: that `toxic_share` of its uses are toxic, until there is `min_evidence` against it."""
 
-    `toxic_share` is the toxic examples' share of the uses of all terms, and `gap_score` the log-odds
-    of a token that is none of the telling ones.
-    """
-
-    uses: pd.DataFrame
     toxic_share: float
-    gap_score: float
+    min_evidence: float
 
     def log_odds(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        """The posterior log-odds of terms with these counts, or 0 where they do not count."""
+        """The posterior log-odds of terms with these numbers of uses, or 0 where they do not count."""
         share, uses = self.toxic_share, np.maximum(toxic + clean, 1)
         odds = np.log((toxic / share + PRIOR_USES) / (clean / (1 - share) + PRIOR_USES))
         evidence = 2 * sum(n * np.log(np.maximum(n, 1) / (uses * p)) for n, p in ((toxic, share), (clean, 1 - share)))
-        return np.where((odds >= MIN_LOG_ODDS) & (evidence >= MIN_EVIDENCE), odds, 0.0)
+        return np.where((odds >= MIN_LOG_ODDS) & (evidence >= self.min_evidence), odds, 0.0)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The telling terms, with the numbers of `toxic` and `clean` examples that use them.
+
+    `gap_score` is the log-odds of a token that is none of them.
+    """
+
+    uses: pd.DataFrame
+    prior: Prior
+    gap_score: float
 
     def segments(self, texts: pa.Array, labels: np.ndarray | None = None) -> list[tuple[int, list[Segment]]]:
         """Each text's number of words and its maximal segments.
@@ -73,14 +83,14 @@ class Lexicon:
         """
         words = _words(texts)
         scores = np.zeros(len(words.codes))
-        for terms in (_stems(words), words):
+        for terms in _stems_then_words(words):
             entries = self.uses.index.get_indexer(terms.vocabulary.to_numpy(zero_copy_only=False))[terms.codes]
             hits = np.flatnonzero(entries >= 0)
             toxic, clean = self.uses.to_numpy()[entries[hits]].T
             if labels is not None:
                 own = labels[words.owners[hits]]
                 toxic, clean = np.maximum(toxic - own, 0), np.maximum(clean - (1 - own), 0)
-            odds = self.log_odds(toxic, clean)
+            odds = self.prior.log_odds(toxic, clean)
             scores[hits[odds > 0]] = odds[odds > 0]
 
         hits = np.flatnonzero(scores)
@@ -118,10 +128,13 @@ def _words(texts: pa.Array) -> Terms:
     return _respelled(raw, pc.utf8_trim(pc.utf8_lower(raw.vocabulary), "«»‘’‚“”„…–—¡¿\xa0"))
 
 
-def _stems(words: Terms) -> Terms:
-    """The first letters of each longer word with a star, and the empty string for each shorter one."""
-    starred = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_CHARS), "*", "")
-    return _respelled(words, pc.if_else(pc.greater(pc.utf8_length(words.vocabulary), STEM_CHARS), starred, ""))
+def _stems_then_words(words: Terms) -> Iterator[Terms]:
+    """The words cut to each of `STEM_LENGTHS` and starred, or emptied if they are no longer; and then uncut."""
+    lengths = pc.utf8_length(words.vocabulary)
+    for length in STEM_LENGTHS:
+        starred = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, length), "*", "")
+        yield _respelled(words, pc.if_else(pc.greater(lengths, length), starred, ""))
+    yield words
 
 
 def _respelled(terms: Terms, spellings: pa.Array) -> Terms:
@@ -157,7 +170,7 @@ def train_toxicity(
     chosen = F.broadcast(_choose_examples(labels, id_column, max_examples))
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
     examples = texts.join(chosen, "id")
-    lexicon = _learn_lexicon(examples.select("text", "toxic"))
+    lexicon = _learn_lexicon(examples.select("text", "toxic"), chosen.count())
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
     def left_out(texts: pa.Array, toxic: pa.Array) -> pa.StructArray:
@@ -179,38 +192,38 @@ def _choose_examples(labels: DataFrame, id_column: str, most: int) -> DataFrame:
 
 
 def _count_uses(texts: pa.Array, labels: pa.Array) -> pa.Table:
-    """Per term, the toxic and clean texts that use it, and its `tokens` in the toxic ones."""
+    """Per term, the `toxic` and `clean` texts that use it, and for a whole word its `tokens` in the toxic ones."""
     words, is_toxic, tables = _words(texts), labels.to_numpy() == 1, []
-    for terms in (words, _stems(words)):
+    for terms in _stems_then_words(words):
         owners, used = terms.distinct_uses()
         counted = {
             "toxic": used[is_toxic[owners]],
             "clean": used[~is_toxic[owners]],
-            "tokens": terms.codes[is_toxic[terms.owners]],
+            "tokens": words.codes[is_toxic[words.owners] & (terms is words)],
         }
         counts = {name: np.bincount(codes, minlength=len(terms.vocabulary)) for name, codes in counted.items()}
         tables.append(pa.table({"term": terms.vocabulary, **counts}))
     return pa.concat_tables(tables)
 
 
-def _learn_lexicon(examples: DataFrame) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, count: int) -> Lexicon:
     uses = materialize(count_terms(examples, _count_uses, "term string, toxic long, clean long, tokens long"))
-    toxic, clean, tokens = uses.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in uses.columns[1:])).first()
-    share = (toxic + 1) / (toxic + clean + 2)
-
-    def deviance(name: str, expected_share: float) -> Column:
-        return 2 * F.col(name) * F.log(F.greatest(name, F.lit(1)) / ((F.col("toxic") + F.col("clean")) * expected_share))
-
-    evidence = deviance("toxic", share) + deviance("clean", 1 - share)
-    odds = F.log((F.col("toxic") / share + PRIOR_USES) / (F.col("clean") / (1 - share) + PRIOR_USES))
-    telling = uses.where(
-        (evidence >= MIN_EVIDENCE) & (odds >= MIN_LOG_ODDS) & F.octet_length("term").between(1, MAX_TERM_BYTES)
-    )
-    table = telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS).toArrow()
-    # Every token was counted twice, as a word and as a stem.
-    telling_share = (table["tokens"].to_numpy().sum() + 1) / (tokens + 2)
+    toxic, clean, tokens = uses.agg(*map(total, uses.columns[1:])).first()
+    prior = Prior((toxic + 1) / (toxic + clean + 2), EVIDENCE_FACTOR * float(np.log1p(count)))
+
+    def weigh(toxic_uses: pa.Array, clean_uses: pa.Array) -> pa.Array:
+        return pa.array(prior.log_odds(toxic_uses.to_numpy(), clean_uses.to_numpy()))
+
+    # Terms that one clean example holds back are kept too, or leaving that example out would flatter the model.
+    odds = F.arrow_udf(weigh, "double")("toxic", F.greatest(F.col("clean") - 1, F.lit(0)))
+    usable = uses.where((F.col("toxic") > 0) & F.octet_length("term").between(1, MAX_TERM_BYTES))
+    telling = materialize(usable.withColumn("support", odds * F.col("toxic"))).where(F.col("support") > 0)
+    table = telling.orderBy(F.desc("support"), "term").limit(MAX_TERMS).toArrow()
+
     counts = {name: table[name].to_numpy() for name in ("toxic", "clean")}
-    return Lexicon(pd.DataFrame(counts, pd.Index(table["term"].to_numpy(), object)), share, float(np.log1p(-telling_share)))
+    telling_tokens = table["tokens"].to_numpy()[prior.log_odds(*counts.values()) > 0].sum()
+    gap_score = float(np.log1p(-(telling_tokens + 1) / (tokens + 2)))
+    return Lexicon(pd.DataFrame(counts, pd.Index(table["term"].to_numpy(), object)), prior, gap_score)
 
 
 def _calibrate(lexicon: Lexicon, trials: pa.Table) -> ToxicityModel:

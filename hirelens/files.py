@@ -1,5 +1,6 @@
 """Small files on any file system that Spark can reach."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -50,7 +51,11 @@ class Location:
         self.create_bytes(text.encode())
 
     def create_bytes(self, content: bytes) -> None:
-        """Create a file that readers see whole or not at all. An existing file is an error."""
+        """Create a file that readers see whole or not at all. An existing file is an error.
+
+        Of two writers at once, exactly one succeeds on a mounted file system and on HDFS. An object
+        store renames by copying, and so only refuses a file that was there beforehand.
+        """
         system, path = self._resolve()
         _, draft = (Location(self.spark, path.getParent().toString()) / f".{uuid.uuid4().hex}")._resolve()
         stream = system.create(draft, False)
@@ -58,12 +63,23 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        if system.exists(path) or not system.rename(draft, path):
-            raise FileExistsError(f"{self.uri} exists already")
+        try:
+            if system.getUri().getScheme() == "file":
+                # Here a rename would replace the other writer's file, whereas a link fails.
+                os.link(system.pathToFile(draft).getPath(), system.pathToFile(path).getPath())
+            elif system.exists(path) or not system.rename(draft, path):
+                raise FileExistsError(f"{self.uri} exists already")
+        finally:
+            system.delete(draft, False)
+
+    def qualified(self) -> str:
+        """The full URI, which means the same to a session with another working folder or default file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
 
-    def scratch_child(self) -> "Location":
-        """A new, uniquely named location inside this folder, removed when the application ends."""
-        child = self / f"scratch-{uuid.uuid4().hex}"
+    def scratch_child(self) -> "ScratchFolder":
+        """A new, uniquely named folder inside this one, removed when the application ends at the latest."""
+        child = ScratchFolder(self.spark, (self / f"scratch-{uuid.uuid4().hex}").uri)
         system, path = child._resolve()
         system.mkdirs(path)
         system.deleteOnExit(path)
@@ -76,10 +92,18 @@ class Location:
         try:
             yield child
         finally:
-            system, path = child._resolve()
-            system.delete(path, True)
-            system.cancelDeleteOnExit(path)
+            child.remove()
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class ScratchFolder(Location):
+    """A folder made by `Location.scratch_child`, the only kind that the library ever removes."""
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        system, path = self._resolve()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

@@ -4,52 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.frames import stack
-from hirelens.runtime import materialize
+from hirelens.runtime import Scratch
 
 
-def follow_to_roots(links: DataFrame) -> DataFrame:
+def follow_to_roots(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Follow each `node`'s `parent` links to their end.
 
     `links` has one row per node that has a parent, with the link's `length`, and holds no cycle.
     The result adds the node's `root` and `depth`, and sums `length` along the way. Each pass
-    lets a node skip to its ancestor's ancestor, doubling its reach, and rewrites only the nodes
-    that have not yet arrived.
+    lets a node skip to its ancestor's ancestor, doubling its reach. The result is the table
+    `paths` of `scratch`, for a caller who wants to release it.
     """
+    scratch = scratch or Scratch()
     start = links.select("node", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"), "length")
-    travelling = materialize(start.withColumn("arrived", F.lit(False)))
-    arrived = travelling.where("arrived")
-    while not travelling.isEmpty():
-        ahead = stack(travelling, arrived).select(
-            F.col("node").alias("root"), F.struct("root", "depth", "length", "arrived").alias("ahead")
+    paths = scratch.put("paths", start.withColumn("arrived", F.lit(False)))
+    while not (travelling := paths.where(~F.col("arrived"))).isEmpty():
+        ahead = paths.select(F.col("node").alias("root"), F.struct("root", "depth", "length", "arrived").alias("ahead"))
+        moved = travelling.join(ahead, "root", "left").select(
+            "node",
+            "parent",
+            F.coalesce("ahead.root", "root").alias("root"),
+            (F.col("depth") + F.coalesce("ahead.depth", F.lit(0))).alias("depth"),
+            (F.col("length") + F.coalesce("ahead.length", F.lit(0))).alias("length"),
+            F.coalesce("ahead.arrived", F.lit(True)).alias("arrived"),
         )
-        moved = materialize(
-            travelling.join(ahead, "root", "left").select(
-                "node",
-                "parent",
-                F.coalesce("ahead.root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("ahead.depth", F.lit(0))).alias("depth"),
-                (F.col("length") + F.coalesce("ahead.length", F.lit(0))).alias("length"),
-                F.coalesce("ahead.arrived", F.lit(True)).alias("arrived"),
-            )
-        )
-        arrived, travelling = stack(arrived, moved.where("arrived")), moved.where(~F.col("arrived"))
-    return arrived.drop("arrived")
+        paths = scratch.put("paths", stack(moved, paths.where("arrived")))
+    return paths.drop("arrived")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges (`a`, `b`): each `node` with the smallest node connected to it, its `root`.
+    """For undirected edges (`a`, `b`): a stored table of each `node` and the smallest one connected to it, its `root`.
 
     The roots themselves are left out. Each pass hangs every node under its smallest smaller
     neighbour and contracts the resulting trees, which at least halves the nodes in two passes.
     """
-    edges = materialize(_descending(edges))
-    merged = edges.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
+    scratch = Scratch()
+    edges = scratch.put("edges", _descending(edges))
+    nothing = (F.lit(None).cast(edges.schema["a"].dataType).alias(name) for name in ("node", "root"))
+    merged = edges.sparkSession.range(1).select(*nothing).limit(0)
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"), F.lit(0).alias("length"))
-        roots = follow_to_roots(hooks).select("node", "root")
-        merged = stack(_renamed(merged, "root", roots), roots)
-        edges = materialize(_descending(_renamed(_renamed(edges, "a", roots), "b", roots)))
-    return merged.select("node", "root")
+        roots = follow_to_roots(hooks, scratch).select("node", "root")
+        merged = scratch.put("merged", stack(roots, _renamed(merged, "root", roots)))
+        edges = scratch.put("edges", _descending(_renamed(_renamed(edges, "a", roots), "b", roots)))
+    scratch.release("edges", "paths")
+    return merged
 
 
 def _descending(edges: DataFrame) -> DataFrame:

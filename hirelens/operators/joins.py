@@ -1,7 +1,7 @@
 """Joins that hold up when one key carries a large part of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side only while its size is under the
-session's threshold, and shuffles it otherwise.
+Only `thin` forces a broadcast, of a set of bounded size. Otherwise Spark broadcasts a side while
+its size is under the session's threshold, and shuffles it beyond that.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.frames import sum_by
 
+# Keys are thinned by this many bits of their hash, so at most four million integers are broadcast.
+THINNING_BITS = 22
+
 
 def _detached(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the planner no longer knows to be partitioned.
@@ -34,6 +37,13 @@ def mark_known(rows: DataFrame, parents: DataFrame, key: str, name: str) -> Data
     return lookup(rows, known, key).withColumn(name, F.col(name).isNotNull())
 
 
+def thin(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, drop most of the rows whose `key` is not in `wanted`, and none of the others."""
+    bucket = F.shiftrightunsigned(F.xxhash64(key), 64 - THINNING_BITS)
+    buckets = F.broadcast(wanted.select(bucket.alias("_bucket")).distinct())
+    return rows.join(buckets, bucket == F.col("_bucket"), "left_semi")
+
+
 def sum_over_join(facts: DataFrame, tags: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """The sums of the inner join of `facts` and `tags`, grouped by `by` and all columns of `tags`.
 

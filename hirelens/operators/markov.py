@@ -1,83 +1,73 @@
-"""Where random walks over observed moves end up."""
+"""Where random walks over observed moves end up, by eliminating states in passes.
+
+A state is eliminated by redirecting every move into it to the targets of the moves out of it. That
+changes no walk's destination, so the result is the limit itself, however slowly the walks get there.
+A pass eliminates all states that have fewer moves than their neighbours. Chains, rings and stars thus
+take a logarithmic number of passes, and a hub waits until its spokes are gone. Only states that all
+lead to each other take a pass apiece.
+"""
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.numbers import total
+from hirelens.operators.frames import stack, sum_by
 from hirelens.operators.joins import lookup
-from hirelens.runtime import materialize
-
-# Up to these sizes the aggregated moves are solved as one linear system of at most 32 MB.
-DIRECT_STATES = 2_000
-DIRECT_MOVES = 200_000
-
-# Larger chains are iterated on the cluster until no probability changes by more than this.
-TOLERANCE = 1e-12
+from hirelens.runtime import Scratch, materialize
 
 
-def absorption_probabilities(
-    moves: DataFrame, absorbing: Sequence[str], direct_states: int = DIRECT_STATES
-) -> DataFrame:
+def absorption_probabilities(moves: DataFrame, absorbing: Sequence[str]) -> DataFrame:
     """Per `state` that moves leave: their `count`, and the `chances` of reaching each absorbing state.
 
     `moves` has one row per `state` and `target`, with a `count`, and none leaves an absorbing
     state. A walk also stops at any other state that no move leaves, and may circle for ever, so
     the chances add up to at most 1.
     """
-    moves = materialize(moves)
-    # Staying put only delays a walk, so leaving those moves out changes no limit.
-    onward = moves.where(F.col("state") != F.col("target"))
-    few = onward.limit(DIRECT_MOVES + 1).collect()
-    if len(few) <= DIRECT_MOVES and len({move.state for move in few}) <= direct_states:
-        solved = moves.sparkSession.createDataFrame(_solve(few, absorbing))
-    else:
-        solved = _iterate(onward, absorbing)
+    moves, scratch = materialize(moves), Scratch()
+    steps = _onward(moves.select("state", "target", F.col("count").cast("double").alias("weight")))
+    while not (passable := scratch.put("passable", _passable(steps))).isEmpty():
+        steps = scratch.put("steps", _bypass(steps, _independent(passable, steps)))
+    scratch.release("passable")
+
+    chances = F.array(*(total("weight", F.col("target") == end) / F.sum("weight") for end in absorbing))
+    solved = steps.groupBy("state").agg(chances.alias("chances"))
     totals = moves.groupBy("state").agg(F.sum("count").alias("count"))
     nowhere = F.lit([0.0] * len(absorbing))
     return totals.join(solved, "state", "left").withColumn("chances", F.coalesce("chances", nowhere))
 
 
-def _solve(moves: list[Row], absorbing: Sequence[str]) -> pa.Table:
-    """Solve (I - Q) x = R over the states from which an absorbing state can be reached."""
-    states = {state: place for place, state in enumerate(sorted({move.state for move in moves}))}
-    leaving = np.zeros((len(states), 1))
-    between, ending = np.zeros((len(states), len(states))), np.zeros((len(states), len(absorbing)))
-    for state, target, count in moves:
-        leaving[states[state]] += count
-        if target in absorbing:
-            ending[states[state], absorbing.index(target)] = count
-        elif target in states:
-            between[states[state], states[target]] = count
-
-    # Closed circles would make the system singular; their chances are simply 0.
-    can_end = found = ending.any(axis=1)
-    while found.any():
-        found = between[:, found].any(axis=1) & ~can_end
-        can_end = can_end | found
-    system = np.eye(can_end.sum()) - (between / leaving)[np.ix_(can_end, can_end)]
-    chances = np.zeros_like(ending)
-    chances[can_end] = np.linalg.solve(system, (ending / leaving)[can_end]).clip(0, 1)
-    schema = pa.schema({"state": pa.string(), "chances": pa.list_(pa.float64())})
-    return pa.table([list(states), chances.tolist()], schema=schema)
-
-
-def _iterate(moves: DataFrame, absorbing: Sequence[str]) -> DataFrame:
-    """Lengthen the walks by a step per pass; the chances rise towards their limits."""
-    leaving = moves.groupBy("state").agg(F.sum("count").alias("leaving"))
-    steps = materialize(lookup(moves, leaving, "state").withColumn("share", F.col("count") / F.col("leaving")))
-    chances = leaving.select("state", F.lit([0.0] * len(absorbing)).alias("chances"))
-    while True:
-        ahead = steps.join(chances.withColumnRenamed("state", "target"), "target", "left")
-        per_end = (
-            F.when(F.col("target") == end, 1.0).otherwise(F.coalesce(F.col("chances")[place], F.lit(0.0)))
-            for place, end in enumerate(absorbing)
-        )
-        longer = ahead.groupBy("state").agg(F.array(*(F.sum(F.col("share") * p) for p in per_end)).alias("longer"))
-        gain = F.array_max(F.zip_with("longer", "chances", lambda new, old: new - old))
-        updated = materialize(longer.join(chances, "state").select("state", "longer", gain.alias("gain")))
-        chances = updated.select("state", F.col("longer").alias("chances"))
-        if updated.where(F.col("gain") > TOLERANCE).isEmpty():
-            return chances
+def _onward(steps: DataFrame) -> DataFrame:
+    """Staying put only delays a walk. Leaving such steps out needs no subtraction, and so loses no precision."""
+    return steps.where((F.col("state") != F.col("target")) & (F.col("weight") > 0))
+
+
+def _passable(steps: DataFrame) -> DataFrame:
+    """Each `state` that steps both enter and leave, with the weight `leaving` it and the `cost` of bypassing it."""
+    ends = stack(
+        steps.select("state", F.lit(1).alias("exits"), F.col("weight").alias("leaving")),
+        steps.select(F.col("target").alias("state"), F.lit(1).alias("entries")),
+    )
+    cost = F.struct((F.col("entries") * F.col("exits")).alias("new_steps"), F.xxhash64("state").alias("lot"), "state")
+    return sum_by(ends, "state").dropna().select("state", "leaving", cost.alias("cost"))
+
+
+def _independent(passable: DataFrame, steps: DataFrame) -> DataFrame:
+    """The states that cost less than all their passable neighbours, so that no two of them are adjacent."""
+    costs = passable.select("state", "cost")
+    rivals = lookup(lookup(steps, costs, "state", "inner"), costs.toDF("target", "other_cost"), "target", "inner")
+    return passable.join(rivals.select(F.greatest("cost", "other_cost").state.alias("state")).distinct(), "state", "anti")
+
+
+def _bypass(steps: DataFrame, eliminated: DataFrame) -> DataFrame:
+    """Redirect the steps into the `eliminated` states. Those keep their own steps, which later passes carry on."""
+    exits = lookup(steps, eliminated, "state", "inner").select(
+        F.col("state").alias("target"), F.col("target").alias("beyond"), F.expr("weight / leaving").alias("share")
+    )
+    redirected = lookup(steps, exits, "target").select(
+        "state",
+        F.coalesce("beyond", "target").alias("target"),
+        (F.col("weight") * F.coalesce("share", F.lit(1.0))).alias("weight"),
+    )
+    return sum_by(_onward(redirected), "state", "target")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import total
 from hirelens.operators.joins import lookup
-from hirelens.runtime import materialize
+from hirelens.runtime import materialize, shuffle_partitions
 
 # Patterns of this many characters in all are cheaper to list than to prune.
 CHEAP_CHARACTERS = 10_000_000
@@ -64,7 +64,7 @@ def _narrow(placed: DataFrame, parts: int, width: int) -> DataFrame:
         return F.explode(F.sequence(block * parts, F.least((block + 1) * parts - 1, last_block)))
 
     # The rows are about to multiply, so they are spread wider than their present size would suggest.
-    spread = placed.repartition(placed.sparkSession.sparkContext.defaultParallelism, "text", "first", "second")
+    spread = placed.repartition(shuffle_partitions(placed.sparkSession), "text", "first", "second")
     split = spread.withColumn("first", blocks_within(first)).withColumn("second", blocks_within(second))
 
     after_first = (first + 1) * width - F.col("first_gap")

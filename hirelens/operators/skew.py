@@ -1,19 +1,57 @@
-"""Setting hot keys apart, for work that must otherwise see all rows of a key in one task."""
+"""Joins whose every pair is wanted, spread over tasks even where one key or one row is most of a table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 50_000
-MOST_HOT_KEYS = 10_000
+from hirelens.operators.frames import stack
+from hirelens.operators.joins import lookup
+from hirelens.runtime import shuffle_partitions
+
+ROWS_PER_PART = 10_000
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    condition: Column,
+    how: str = "inner",
+    rows_per_part: int = ROWS_PER_PART,
+) -> DataFrame:
+    """The inner or `left_anti` join on `keys` and `condition` of two sides that share no other column.
+
+    The distinct rows of a crowded key are dealt into parts of about `rows_per_part`, and each pair of
+    parts is joined on its own. Other keys have one part and are not copied. An anti join needs the
+    whole right side of a key, so only its left side is dealt.
+    """
+    sides = stack(left.select(*keys, F.lit(1).alias("_left")), right.select(*keys, F.lit(1).alias("_right")))
+    parts = sides.groupBy(*keys).agg(
+        F.ceil(F.count("_left") / rows_per_part).alias("_left"),
+        (F.ceil(F.count("_right") / rows_per_part) if how == "inner" else F.lit(1)).alias("_right"),
+    )
+    crowded = parts.where(F.greatest("_left", "_right") > 1)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.greatest(side, F.lit(1).cast("long")) for side in (own, other))
+        placed = lookup(rows, crowded, keys).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_parts))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
+
+    renames = {key: f"_other_{key}" for key in (*keys, "_left", "_right")}
+    same_part = [F.col(key) == F.col(renamed) for key, renamed in renames.items()]
+    others = dealt(right, "_right", "_left").withColumnsRenamed(renames)
+    return dealt(left, "_left", "_right").join(others, [*same_part, condition], how).drop("_left", "_right", *renames.values())
 
 
-def split_hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Divide `rows` into those of ordinary keys and those of keys with more than `hot_rows` rows.
+def repeat_rows(rows: DataFrame, copies: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Each row as many times as its column `copies` says, which is at least once, without that column.
 
-    Every row lands on exactly one side. Only the `MOST_HOT_KEYS` heaviest keys are set apart,
-    which bounds their list; any other key holds less than that fraction of the table.
+    The copies of one row are made by many tasks. Their number is stated, since adaptive execution
+    would judge by the few rows that go in and leave all the work to one.
     """
-    heavy = rows.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > hot_rows))
-    hot_keys = [row[key] for row in heavy.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
-    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot_keys) if hot_keys else F.lit(False)
-    return rows.where(~is_hot), rows.where(is_hot)
+    firsts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(rows_per_part))
+    parts = rows.withColumn("_first", F.explode(firsts))
+    spread = parts.repartition(shuffle_partitions(rows.sparkSession), *parts.columns)
+    size = F.least(F.col(copies) - F.col("_first"), F.lit(rows_per_part))
+    return spread.withColumn("_first", F.explode(F.sequence(F.lit(1), size))).drop("_first", copies)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.numbers import total
 from hirelens.functions.rules import is_final, is_move
 from hirelens.operators.frames import aggregate_to_rows, stack
-from hirelens.operators.skew import HOT_KEY_ROWS, split_hot_keys
 from hirelens.sources.entities import follow
 from hirelens.sources.tables import Tables
 
@@ -13,7 +13,8 @@ from hirelens.sources.tables import Tables
 def timeline_audit(tables: Tables) -> DataFrame:
     """Per rule of time order between two tables, the rows that could be checked and those that break it.
 
-    A row's date is compared with the earliest such date among the rows that it links to.
+    A row's date is compared with the earliest such date among the rows that it links to. Events,
+    offers and hires are first counted per application and day, so a much used id brings few rows to its join.
     """
     applications = tables["fact_application"]
     with_lead = follow(applications, "candidate_id", tables["fact_candidate"], "lead_create_date")
@@ -22,44 +23,44 @@ def timeline_audit(tables: Tables) -> DataFrame:
         tables["fact_stage_event"].select("application_id", F.to_date("event_ts").alias("event_date")),
         tables["fact_offer"].select("application_id", "offer_date"),
     )
+    step_days = steps.groupBy(*steps.columns).count()
+    start_days = tables["fact_hire_hris"].groupBy("application_id", "start_date").count()
     applied = F.col("apply_date")
     return stack(
         _tally(
-            with_opening,
+            with_opening.withColumn("count", F.lit(1)),
             apply_before_lead=applied < F.col("lead_create_date"),
             apply_before_open=applied < F.col("open_date"),
             apply_after_close=applied > F.col("close_date"),
         ),
         _tally(
-            follow(steps, "application_id", applications, "apply_date"),
+            follow(step_days, "application_id", applications, "apply_date"),
             event_before_apply=F.col("event_date") < applied,
             offer_before_apply=F.col("offer_date") < applied,
         ),
         _tally(
-            follow(tables["fact_hire_hris"], "application_id", tables["fact_offer"], "offer_date"),
+            follow(start_days, "application_id", tables["fact_offer"], "offer_date"),
             start_before_offer=F.col("start_date") < F.col("offer_date"),
         ),
     )
 
 
 def _tally(rows: DataFrame, **rules: Column) -> DataFrame:
+    """Apply the rules to rows that each stand for `count` source rows."""
     entries = (
-        {"rule": name, "checked_rows": F.count(broken), "bad_rows": F.count_if(broken)}
+        {"rule": name, "checked_rows": total("count", broken.isNotNull()), "bad_rows": total("count", broken)}
         for name, broken in rules.items()
     )
     return aggregate_to_rows(rows, entries)
 
 
-def sequence_breaks(events: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def sequence_breaks(events: DataFrame) -> DataFrame:
     """The applications whose moves do not chain from stage to stage, or go on after a final stage.
 
-    An ordinary application is audited in one task, after a single shuffle. One with more than
-    `hot_rows` events, typically a placeholder id, is audited by the hour across many tasks.
+    Every application is audited by the hour, so the events of a placeholder id are spread over many tasks.
     """
     moves = events.where(is_move()).select("application_id", "event_ts", "from_stage", "to_stage")
-    ordinary, hot = split_hot_keys(moves, "application_id", hot_rows)
-    hour = F.unix_date(F.to_date("event_ts")) * 24 + F.hour("event_ts")
-    audited = stack(_audit(ordinary.repartition("application_id"), F.lit(0)), _audit(hot, hour))
+    audited = _audit(moves, F.unix_date(F.to_date("event_ts")) * 24 + F.hour("event_ts"))
     return audited.where((F.col("chain_breaks") > 0) | (F.col("moves_after_end") > 0))
 
 

@@ -1,17 +1,20 @@
 """What jobs need from the cluster: a shared working folder and side-by-side Spark actions."""
 
+import atexit
 import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.files import Location
+from hirelens.files import Location, ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,16 +27,25 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    if not folder and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, folder or Path(_local_folder().name).as_uri())
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    folder = tempfile.TemporaryDirectory(prefix="hirelens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
@@ -59,6 +71,27 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
 
 
+class Scratch:
+    """The named tables of a loop. Each pass's table frees that of the pass before, so passes never pile up."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, ScratchFolder] = {}
+
+    def put(self, name: str, rows: DataFrame) -> DataFrame:
+        """`materialize` the rows, which may read the earlier table of this name, and then release that one."""
+        folder = shared_folder(rows.sparkSession).scratch_child()
+        stored = _write_and_read(rows, folder)
+        self.release(name)
+        self._folders[name] = folder
+        return stored
+
+    def release(self, *names: str) -> None:
+        """Remove these tables, if there are any. Nothing may read them afterwards."""
+        for name in names:
+            if name in self._folders:
+                self._folders.pop(name).remove()
+
+
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     path = (folder / "rows").uri
     rows.write.parquet(path)

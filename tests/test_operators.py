@@ -4,19 +4,23 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens import runtime
+from hirelens.files import Location
+from hirelens.operators import markov
 from hirelens.operators.graphs import connected_components, follow_to_roots
 from hirelens.operators.intervals import DAYS, Calendar, inventory
-from hirelens.operators.joins import sum_over_join
+from hirelens.operators.joins import sum_over_join, thin
 from hirelens.operators.markov import absorption_probabilities
 from hirelens.operators.quantiles import exact_quantiles, histogram
 from hirelens.operators.ranking import number_rows, pareto
 from hirelens.operators.similarity import close_text_links
-from hirelens.operators.skew import split_hot_keys
+from hirelens.operators.skew import repeat_rows, salted_join
 from tests.comparison import rows_of
 
 
@@ -101,11 +105,28 @@ def test_quantiles_interpolate_like_numpy(spark):
         assert found == pytest.approx(np.quantile(groups[size], list(wanted.values())))
 
 
-def test_hot_keys_are_set_apart_without_losing_a_row(spark):
-    frame = spark.createDataFrame([("hot",)] * 9 + [(None,)] * 9 + [("a",), ("a",), ("",)], "key string")
-    ordinary, hot = split_hot_keys(frame, "key", hot_rows=2)
-    assert rows_of(hot) == [("hot",)] * 9
-    assert Counter(rows_of(ordinary)) == {(None,): 9, ("a",): 2, ("",): 1}
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_salting_a_join_loses_and_doubles_no_row(scattered, how):
+    chance = random.Random(12)
+
+    def side(name):
+        rows = [(chance.choice(["hot"] * 5 + [None, name, str(n % 7)]), chance.randrange(60)) for n in range(90)]
+        return scattered.createDataFrame(rows, f"key string, {name} int")
+
+    left, right, close = side("a"), side("b"), F.expr("a - b BETWEEN 0 AND 1")
+    plain = left.join(right.toDF("other", "b"), F.expr("key = other") & close, how).drop("other")
+    assert rows_of(salted_join(left, right, ["key"], close, how, rows_per_part=7)) == rows_of(plain) != []
+
+
+def test_rows_are_repeated_exactly_at_the_edges_of_a_part(spark):
+    counts = {"a": 1, None: 4, "c": 5, "d": 6, "e": 10}
+    repeated = repeat_rows(spark.createDataFrame(counts.items(), "key string, copies long"), "copies", rows_per_part=5)
+    assert Counter(key for (key,) in repeated.collect()) == counts
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark):
+    kept = {row.id for row in thin(spark.range(100_000), spark.range(0, 100_000, 100), "id").collect()}
+    assert kept >= set(range(0, 100_000, 100)) and len(kept) < 1100
 
 
 def test_long_and_branching_chains_are_followed_to_their_end(spark):
@@ -150,8 +171,7 @@ def test_close_texts_form_the_clusters_of_all_close_pairs(spark, lengths, cheap_
     assert clusters_of(links) == clusters_of(close)
 
 
-@pytest.mark.parametrize("direct_states", [100, 0], ids=["solved", "iterated"])
-def test_absorption_with_loops_dead_ends_and_closed_circles(spark, direct_states):
+def test_absorption_with_loops_dead_ends_and_closed_circles(spark):
     moves = {
         "a": {"a": 50, "b": 1, "won": 5, "dead end": 4},
         "b": {"a": 1, "lost": 19, "circle 1": 20},
@@ -161,7 +181,7 @@ def test_absorption_with_loops_dead_ends_and_closed_circles(spark, direct_states
     }
     rows = [(state, target, count) for state, targets in moves.items() for target, count in targets.items()]
     frame = spark.createDataFrame(rows, "state string, target string, count long")
-    found = absorption_probabilities(frame, ("won", "lost"), direct_states).collect()
+    found = absorption_probabilities(frame, ("won", "lost")).collect()
 
     names = [*moves, "won", "lost", "dead end"]
     step = np.array([[moves.get(state, {state: 1}).get(target, 0) for target in names] for state in names])
@@ -169,3 +189,30 @@ def test_absorption_with_loops_dead_ends_and_closed_circles(spark, direct_states
     assert {state: count for state, count, _ in found} == {s: sum(t.values()) for s, t in moves.items()}
     for state, _, chances in found:
         assert chances == pytest.approx(limit[names.index(state), -3:-1], abs=1e-11)
+
+
+def chances_and_passes(spark, monkeypatch, moves):
+    monkeypatch.setattr(markov, "_bypass", Mock(wraps=markov._bypass))
+    found = absorption_probabilities(spark.createDataFrame(moves, "state string, target string, count long"), ["won"])
+    return {state: chances[0] for state, _, chances in found.collect()}, markov._bypass.call_count
+
+
+def test_a_cycle_that_is_seldom_left_takes_two_passes(spark, monkeypatch):
+    moves = [("a", "b", 999), ("b", "a", 1000), ("a", "won", 1)]
+    chances, passes = chances_and_passes(spark, monkeypatch, moves)
+    assert chances == {"a": 1.0, "b": 1.0} and passes <= 2
+
+
+def test_a_fair_game_over_thousands_of_states_takes_few_passes(spark, monkeypatch):
+    names = ["lost", *map(str, range(1, 2000)), "won"]
+    moves = [(names[purse], names[purse + change], 1) for purse in range(1, 2000) for change in (-1, 1)]
+    chances, passes = chances_and_passes(spark, monkeypatch, moves)
+    assert chances == pytest.approx({str(purse): purse / 2000 for purse in range(1, 2000)}, rel=1e-12)
+    assert passes < 30
+
+
+def test_loops_leave_only_their_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_folder", lambda session: Location(session, str(tmp_path)))
+    components = connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert rows_of(components) == [(node, 0) for node in range(1, 21)]

@@ -1,5 +1,7 @@
 """The audits, on rows whose defects are known."""
 
+import random
+
 import pytest
 
 from hirelens.definitions import definition
@@ -40,9 +42,14 @@ def test_missing_reasons_are_a_share_of_declined_offers(raw):
     assert missing_reasons(("Accepted", None), ("declined ", " "), ("Declined", "Pay")) == ["1 2 50.00"]
 
 
-def test_hot_applications_are_audited_like_any_other(spark, messy_dir):
-    breaks = timelines.sequence_breaks(SourceTables(spark, messy_dir).events, hot_rows=6)
-    assert_matches_sql(breaks, definition("stage_sequence_breaks"), messy_dir)
+def test_a_history_is_audited_across_the_hours_it_is_divided_into(spark, tmp_path):
+    chance, stages = random.Random(13), [None, "Screen", "Offer", "Hired"]
+    moments = [f"2024-01-0{day} {hour}:{minute}:00" for day in (1, 2) for hour in (22, 23) for minute in ("00", "59")]
+    moves = [(chance.choice("AAAABCDEF"), chance.choice(moments), *chance.choices(stages, k=2)) for _ in range(150)]
+    events = arrow_table("fact_stage_event", "application_id event_ts from_stage to_stage", *moves)
+    folder = write_sources(tmp_path, fact_stage_event=events)
+    breaks = timelines.sequence_breaks(SourceTables(spark, folder).events)
+    assert_matches_sql(breaks, definition("stage_sequence_breaks"), folder)
 
 
 def test_quarantine_stores_both_parts_with_all_their_columns(raw, no_rows, warehouse):

@@ -22,7 +22,6 @@ TAXONOMY_FIELD = "dim_campaign.target_specialty"
 PLACEHOLDERS = ("", "NA", "NONE", "TBD", "UNKNOWN")
 
 SHORTEST_ABBREVIATION = 3
-LONGEST_ABBREVIATION = 10
 
 # A typo may drop, add or change this many letters, besides swapping some.
 MOST_WRONG_LETTERS = 2
@@ -38,8 +37,9 @@ def specialty_synonyms(tables: Tables) -> DataFrame:
     spellings = value_counts(tables, SPECIALTY.fields).groupBy("source_field", F.upper("value").alias("label"))
     labels = materialize(spellings.agg(F.sum("row_count").alias("row_count")))
     is_typed = F.col("source_field") == TYPED_FIELD
-    fragments = _fragments(labels.where(is_typed))
-    matches = _best_matches(fragments.select("key").distinct(), materialize(_terms(labels.where(~is_typed))))
+    terms = materialize(_terms(labels.where(~is_typed)))
+    fragments = materialize(_fragments(labels.where(is_typed), terms))
+    matches = _best_matches(fragments.select("key", "words").distinct(), terms)
 
     method = (
         F.when(F.col("fragment") == F.col("term.specialty"), "exact")
@@ -47,21 +47,26 @@ def specialty_synonyms(tables: Tables) -> DataFrame:
         .when(F.col("key").isin(*PLACEHOLDERS), "placeholder")
         .otherwise("unmatched")
     )
-    return _settle_commas(lookup(fragments, matches, "key")).select(
+    return _longest_readings(lookup(fragments, matches, "words").withColumn("match_method", method)).select(
         F.col("label").alias("typed_label"),
         F.col("row_count").alias("candidate_rows"),
-        F.row_number().over(Window.partitionBy("label").orderBy("entry", "part")).alias("position"),
+        F.row_number().over(Window.partitionBy("label").orderBy("first")).alias("position"),
         "fragment",
         "term.specialty",
         F.coalesce("term.in_taxonomy", F.lit(False)).alias("in_campaign_taxonomy"),
-        method.alias("match_method"),
+        "match_method",
         F.coalesce("is_ambiguous", F.lit(False)).alias("is_ambiguous"),
     )
 
 
+def _words(text: Column | str) -> Column:
+    """The runs of letters and digits, without the word AND and without remarks in brackets."""
+    return F.regexp_extract_all(F.regexp_replace(text, r"\([^()]*\)|\bAND\b", " "), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _match_key(text: Column | str) -> Column:
-    """Only the letters and digits, without the word AND and without remarks in brackets."""
-    return F.regexp_replace(text, r"\([^()]*\)|\bAND\b|[^\p{L}\p{N}]", "")
+    """The words run together."""
+    return F.array_join(_words(text), "")
 
 
 def _terms(labels: DataFrame) -> DataFrame:
@@ -74,34 +79,48 @@ def _terms(labels: DataFrame) -> DataFrame:
     return preferred.where(~F.col("term_key").isin(*PLACEHOLDERS))
 
 
-def _fragments(labels: DataFrame) -> DataFrame:
-    """Each `entry` of a typed list as `part` 0, followed by its comma-separated parts if it has any."""
-    listed = F.filter(F.split("label", r"[/;|](?![^(]*\))"), lambda entry: _match_key(entry) != "")
-    is_no_list = _match_key("label").isin(*PLACEHOLDERS) | (F.size(listed) == 0)
-    texts = F.when(is_no_list, F.array("label")).otherwise(listed)
-    entries = labels.select("*", F.posexplode(texts).alias("entry", "text"))
+def _fragments(labels: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each run of a typed list's entries, from the `first` to the `last`, that could be one specialty.
 
-    parts = F.filter(F.split("text", ","), lambda part: (part != F.col("text")) & (_match_key(part) != ""))
-    pieces = entries.select("*", F.posexplode(F.concat(F.array("text"), parts)).alias("part", "piece"))
-    return pieces.select(
-        "label", "row_count", "entry", "part", F.trim("piece").alias("fragment"), _match_key("piece").alias("key")
+    A comma or a slash may stand inside a name, as in OB/GYN, so neighbouring entries are also tried
+    together. No term can match a run of more entries than it has words.
+    """
+    listed = F.filter(F.split("label", r"(?<=[/,;|])(?![^(]*\))"), lambda entry: _match_key(entry) != "")
+    most_words = terms.agg(F.coalesce(F.max(F.size(_words("term.specialty"))), F.lit(1))).scalar()
+    lists = labels.withColumns(
+        {"entries": F.when(F.size(listed) > 0, listed).otherwise(F.array("label")), "most_words": most_words}
+    )
+    first, last = F.col("first"), F.col("last")
+    runs = lists.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("entries")))).withColumn(
+        "last", F.explode(F.sequence(first, F.least(first + F.col("most_words") - 1, F.size("entries"))))
+    )
+    text = F.regexp_replace(F.array_join(F.slice("entries", first, last - first + 1), ""), "(?<=.)[/,;|]$", "")
+    return (
+        runs.select("label", "row_count", "first", "last", F.trim(text).alias("fragment"))
+        .where((first == last) | ~F.col("fragment").rlike("[;|]"))
+        .withColumns({"key": _match_key("fragment"), "words": _words("fragment")})
     )
 
 
-def _settle_commas(matched: DataFrame) -> DataFrame:
-    """Keep an entry whole, like EAR, NOSE AND THROAT, unless only its parts name specialties."""
-    entry = Window.partitionBy("label", "entry")
-    is_whole, is_matched = F.col("part") == 0, F.col("term").isNotNull()
-    use_parts = ~F.bool_or(is_whole & is_matched).over(entry) & F.bool_or(is_matched).over(entry)
-    return matched.withColumn("use_parts", use_parts).where(is_whole != F.col("use_parts"))
+def _longest_readings(matched: DataFrame) -> DataFrame:
+    """Keep each run that reads as one specialty, unless it lies within a longer one, and all other entries singly.
+
+    Two names on either side of a slash are not taken for one with a typo.
+    """
+    method = F.col("match_method")
+    is_one = (method != "unmatched") & ~((method == "typo") & F.col("fragment").contains("/"))
+    readings = matched.where(is_one | (F.col("first") == F.col("last")))
+    earlier = Window.partitionBy("label").orderBy("first", F.desc("last")).rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("last").over(earlier), F.lit(0))
+    return readings.withColumn("covered", covered).where(F.col("last") > F.col("covered"))
 
 
-def _best_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per match `key`, the term found by the most trusted method at the smallest distance."""
+def _best_matches(typed: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per typed sequence of `words`, the term found by the most trusted method at the smallest distance."""
     most_trusted_first = {
-        "same_words": terms.withColumn("key", F.col("term_key")),
-        "abbreviation": _abbreviations(terms),
-        "typo": _typos(keys, terms),
+        "same_words": typed.join(terms, F.col("key") == F.col("term_key")),
+        "abbreviation": _abbreviations(typed, terms),
+        "typo": _typos(typed, terms),
     }
     proposals = stack(
         *(
@@ -115,19 +134,27 @@ def _best_matches(keys: DataFrame, terms: DataFrame) -> DataFrame:
         F.abs(F.length("key") - F.length("term_key")).alias("dropped_or_doubled"),
         "term",
     )
-    tiers = proposals.where(~F.col("key").isin(*PLACEHOLDERS)).groupBy("key", "doubt", "distance", "method")
+    tiers = proposals.where(~F.col("key").isin(*PLACEHOLDERS)).groupBy("words", "doubt", "distance", "method")
     leaders = tiers.agg(F.max(likelihood).term.alias("term"), (F.count("*") > 1).alias("is_ambiguous"))
     best = F.min(F.struct("doubt", "distance", "method", "term", "is_ambiguous"))
-    return leaders.groupBy("key").agg(best.alias("best")).select("key", "best.*")
+    return leaders.groupBy("words").agg(best.alias("best")).select("words", "best.*")
+
 
+def _abbreviations(typed: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each term under the typed texts that shorten it: as a whole like PSYCH, by word like INT MED, or like ENT."""
 
-def _abbreviations(terms: DataFrame) -> DataFrame:
-    """Each term under its first few letters, like PSYCH, and under its initials, like ENT."""
-    lengths = F.sequence(F.lit(SHORTEST_ABBREVIATION), F.lit(LONGEST_ABBREVIATION))
-    beginnings = F.transform(lengths, lambda length: F.left("term_key", length))
-    initials = F.array_join(F.regexp_extract_all("term.specialty", F.lit(r"(?:^|\s)(?!AND\b)(\p{L})")), "")
-    short_forms = terms.withColumn("key", F.explode(F.array_distinct(F.array_append(beginnings, initials))))
-    return short_forms.where(F.length("key") >= SHORTEST_ABBREVIATION)
+    def initials(words: Column | str) -> Column:
+        return F.array_join(F.transform(words, lambda word: F.substring(word, 1, 1)), "")
+
+    key, term_key, term_words = F.col("key"), F.col("term_key"), _words("term.specialty")
+    begun = F.zip_with("words", term_words, lambda short, full: short.isNull() | full.startswith(short))
+    ways = (
+        (key.substr(1, SHORTEST_ABBREVIATION) == term_key.substr(1, SHORTEST_ABBREVIATION)) & term_key.startswith(key),
+        (initials("words").substr(1, 2) == initials(term_words).substr(1, 2)) & F.forall(begun, lambda fits: fits),
+        key == initials(term_words),
+    )
+    long_enough = typed.where(F.length(key) >= SHORTEST_ABBREVIATION)
+    return stack(*(long_enough.join(terms, way) for way in ways)).distinct()
 
 
 def _typos(keys: DataFrame, terms: DataFrame) -> DataFrame:

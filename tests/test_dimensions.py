@@ -79,6 +79,7 @@ def test_variant_clusters_are_transitive_and_spare_short_labels(raw):
 @pytest.fixture(scope="module")
 def synonyms(raw):
     taxonomy = ["Ear, Nose and Throat", "Neurology", "Nephrology", "Urology", "Obstetrics & Gynecology", None, " "]
+    taxonomy += ["Gastroenterology", "Anesthesiology", "Emergency Medicine", "Internal Medicine", "Hospital Medicine"]
     tables = {
         "dim_campaign": raw("dim_campaign", "target_specialty", *taxonomy),
         "dim_role": raw("dim_role", "specialty", "Virology"),
@@ -96,6 +97,20 @@ TYPED = {
     "NEURO.": [("NEUROLOGY", "abbreviation")],
     "EAR, .": [("EAR, NOSE AND THROAT", "abbreviation")],
     "ENT": [("EAR, NOSE AND THROAT", "abbreviation")],
+    "GASTROENTER": [("GASTROENTEROLOGY", "abbreviation")],
+    "GASTROENTEROL.": [("GASTROENTEROLOGY", "abbreviation")],
+    "ANESTHESIOL": [("ANESTHESIOLOGY", "abbreviation")],
+    "EMERGENCY MED": [("EMERGENCY MEDICINE", "abbreviation")],
+    "INTERNAL MED": [("INTERNAL MEDICINE", "abbreviation")],
+    "HOSPITAL MED": [("HOSPITAL MEDICINE", "abbreviation")],
+    "INT MED": [("INTERNAL MEDICINE", "abbreviation")],
+    "INT MED SCHOOL": [(None, "unmatched")],
+    "OB/GYN": [("OBSTETRICS & GYNECOLOGY", "abbreviation")],
+    "ENT/OB/GYN; N/A": [
+        ("EAR, NOSE AND THROAT", "abbreviation"),
+        ("OBSTETRICS & GYNECOLOGY", "abbreviation"),
+        (None, "placeholder"),
+    ],
     "UOLGY": [("UROLOGY", "typo")],
     "NEPHHROLOYG": [("NEPHROLOGY", "typo")],
     "EAR, NOSE AND THROAT / UROLGY": [("EAR, NOSE AND THROAT", "exact"), ("UROLOGY", "typo")],

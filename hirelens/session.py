@@ -13,12 +13,15 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These give way to whatever the cluster or spark-submit says.
-PREFERRED_SETTINGS = {
+# These and the next give way to whatever the cluster, spark-submit or the session itself says.
+JOIN_SETTINGS = {
     # Joins on a hot key are split at run time, even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of one key compress so well that the default of 256 MB would leave far too many to a task.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+STREAM_SETTINGS = {
     # Streaming state holds a row per application, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,8 +33,12 @@ PREFERRED_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one; `settings` override everything above."""
     spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in PREFERRED_SETTINGS.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
+    prefer(spark, JOIN_SETTINGS | STREAM_SETTINGS)
     return spark
+
+
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings for which the session has been given no value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

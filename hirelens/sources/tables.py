@@ -1,12 +1,16 @@
 """Access to a folder that holds each raw table as `<name>.parquet`, a file or a folder of files."""
 
+import re
 from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.errors import SourceError
 from hirelens.files import Location
 from hirelens.runtime import concurrently
+from hirelens.session import JOIN_SETTINGS, prefer
+from hirelens.sources.footers import one_file_per_layout
 from hirelens.sources.schemas import COLUMNS, CORE_TABLES, OPTIONAL_TABLES, schema_of
 
 # Raw tables by name. Jobs that span many tables accept any such mapping, wherever it was read from.
@@ -20,7 +24,8 @@ def _shortcut(table: str) -> property:
 class SourceTables(Tables):
     """The raw tables of one delivery, each read lazily under its declared schema.
 
-    The optional tables are among them only if the folder holds them.
+    The optional tables are among them only if the folder holds them. Their ids can be very unevenly
+    used, so the session is asked to split hot join keys, unless it has been told otherwise.
     """
 
     sources = _shortcut("dim_source")
@@ -37,6 +42,7 @@ class SourceTables(Tables):
     job_board = _shortcut("fact_job_board_daily")
 
     def __init__(self, spark: SparkSession, folder: str):
+        prefer(spark, JOIN_SETTINGS)
         self.spark = spark
         self.folder = Location(spark, str(folder))
         self._names = (*CORE_TABLES, *(name for name in OPTIONAL_TABLES if self._location(name).exists()))
@@ -59,10 +65,8 @@ class SourceTables(Tables):
         return len(self._names)
 
     def verified(self) -> "SourceTables":
-        """Compare the stored schemas with the declared ones, and raise naming every difference."""
-        found = concurrently(self.spark, lambda name: _differences(name, self._location(name)), self._names)
-        if problems := [problem for differences in found for problem in differences]:
-            raise SourceError("; ".join(problems))
+        """Compare the schema of every stored file with the declared one, and raise naming every difference."""
+        _verify(self.spark, {name: self._location(name) for name in self._names})
         return self
 
     def _location(self, name: str) -> Location:
@@ -71,19 +75,35 @@ class SourceTables(Tables):
 
 def read_verified(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Rows of `table` from any Parquet path, such as a single load, once they are seen to fit its schema."""
-    if problems := _differences(table, Location(spark, str(path))):
-        raise SourceError("; ".join(problems))
+    _verify(spark, {table: Location(spark, str(path))})
     return spark.read.schema(schema_of(table)).parquet(str(path))
 
 
-def _differences(table: str, location: Location) -> list[str]:
-    if not location.exists():
-        return [f"table {table} is missing: there is no {location.uri}"]
-    stored = dict(location.spark.read.parquet(location.uri, mergeSchema=True).dtypes)
+def _verify(spark: SparkSession, locations: Mapping[str, Location]) -> None:
+    """A merged schema would not do: one good file would hide a column that another lacks and reads as null."""
+
+    def list_files(table: str) -> list[str]:
+        location = locations[table]
+        return spark.read.schema(schema_of(table)).parquet(location.uri).inputFiles() if location.exists() else []
+
+    files = dict(zip(locations, concurrently(spark, list_files, locations), strict=True))
+    problems = [f"table {name} is missing: there is no file at {locations[name].uri}" for name in files if not files[name]]
+    examples = one_file_per_layout(spark, files)
+    for differences in concurrently(spark, lambda example: _differences(*example, locations[example[0]]), examples):
+        problems += differences
+    if problems:
+        raise SourceError("; ".join(problems))
+
+
+def _differences(table: str, file: str, location: Location) -> list[str]:
+    # Columns that the table's folders spell out, such as date=2024-01-01, count as the file's own.
+    options = {"basePath": location.uri} if location.is_folder() else {}
+    path = unquote(file)
+    stored = dict(location.spark.read.options(**options).parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)).dtypes)
     differences = []
     for column, declared in COLUMNS[table].items():
         if column not in stored:
-            differences.append(f"column {table}.{column} is missing")
+            differences.append(f"column {table}.{column} is missing from {path}")
         elif stored[column] != declared:
-            differences.append(f"column {table}.{column} is {stored[column]}, not {declared}")
+            differences.append(f"column {table}.{column} is {stored[column]}, not {declared}, in {path}")
     return differences

@@ -3,12 +3,15 @@
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from hirelens.errors import SourceError
-from hirelens.plans.queries import load_source_tables
+from hirelens.plans.queries import load_source_tables, refresh_warehouse
 from hirelens.sources.extracts import DIALECT, ingest_extract
-from hirelens.sources.tables import SourceTables
+from hirelens.sources.footers import one_file_per_layout
+from hirelens.sources.schemas import CORE_TABLES
+from hirelens.sources.tables import SourceTables, read_verified
 from tests.builders import arrow_table, write_sources
 from tests.comparison import rows_of
 
@@ -31,6 +34,33 @@ def test_every_wrong_column_is_named_and_nothing_is_stored(spark, tmp_path, ware
     assert not warehouse.location.exists()
 
 
+@pytest.mark.parametrize("job", [load_source_tables, refresh_warehouse])
+@pytest.mark.parametrize(
+    ("name", "values", "problem"), [("speciality", ["Urology"], "missing"), ("specialty", [7], "bigint, not string")]
+)
+def test_one_bad_file_among_good_ones_is_named_and_nothing_is_stored(spark, tmp_path, warehouse, job, name, values, problem):
+    for table in CORE_TABLES:
+        (tmp_path / f"{table}.parquet").mkdir()
+        pq.write_table(arrow_table(table), tmp_path / f"{table}.parquet" / "a.parquet")
+    good = arrow_table("dim_role", "role_id specialty", ("R", "Urology"))
+    pq.write_table(good.set_column(1, name, pa.array(values)), tmp_path / "dim_role.parquet" / "b [2].parquet")
+    pq.write_table(good, tmp_path / "dim_role.parquet" / "c.parquet")
+    with pytest.raises(SourceError, match=rf"^column dim_role.specialty is {problem}[^;]*/b \[2\].parquet$"):
+        job(spark, str(tmp_path), warehouse.location.uri)
+    assert not warehouse.location.exists()
+
+
+def test_a_column_may_be_spelled_out_by_the_folders_of_a_table(spark, raw, tmp_path):
+    days = raw("fact_job_board_daily", "date clicks", ("2024-01-01", 1), ("2024-01-02", 2))
+    days.write.partitionBy("date").parquet(str(tmp_path / "days"))
+    assert rows_of(read_verified(spark, tmp_path / "days", "fact_job_board_daily").select(days.columns)) == rows_of(days)
+
+
+def test_a_file_that_the_executors_cannot_open_is_vouched_for_by_no_other(spark):
+    files = ["unknown://elsewhere/a.parquet", "unknown://elsewhere/b.parquet"]
+    assert one_file_per_layout(spark, {"dim_role": files}) == [("dim_role", file) for file in sorted(files)]
+
+
 def test_loading_twice_stores_exactly_the_source_rows(spark, messy_dir, warehouse):
     for _ in range(2):
         load_source_tables(spark, messy_dir, warehouse.location.uri)

@@ -10,6 +10,7 @@ from hirelens.functions.rules import BUSINESS_EVENT, RISK_THRESHOLD_DAYS, is_fin
 from hirelens.operators.frames import stack
 from hirelens.runtime import materialized
 from hirelens.streaming.feeds import into_warehouse
+from hirelens.warehouse.merging import merge
 from hirelens.warehouse.store import StoredTable, Warehouse
 
 CLEAN_EVENTS_TABLE = "stage_event_clean"
@@ -61,30 +62,48 @@ def stalled_applications(
     """Keep the list of applications that have sat in an active stage for more than `threshold_days`.
 
     Streaming state holds each application's current event, so a late, older one cannot revive it.
-    Those still active are kept in a table, from which the list is drawn after every batch: an
-    application stalls by the passing of time, which the latest event of anyone's marks.
+    Those still active are kept in a table by the month of that event, and a batch rewrites only the
+    months that its applications leave or enter. The list is drawn from that table: an application
+    stalls by the passing of time, which the latest event of anyone's marks.
     """
-    active, stalled = warehouse.table(ACTIVE_TABLE), warehouse.table(STALLED_TABLE)
+    active = warehouse.table(ACTIVE_TABLE, month_of="stage_since")
+    stalled = warehouse.table(STALLED_TABLE, month_of="stage_since")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         # Reading the whole batch is what commits its state, so that is done even on a replay.
         with materialized(batch) as changed:
-            if not active.has_load(number):
-                _update_active(active, changed, number)
+            today = changed.agg(F.to_date(F.max("stage_since"))).first()[0] or date.min
+            if (before := active.current()) is not None:
+                today = max(today, date.fromisoformat(before.notes["today"]))
+            merge(active, changed, _still_active, number, moving_key="application_id", today=today.isoformat())
         if not stalled.has_load(number):
-            idle = F.datediff(F.lit(active.current().notes["today"]), F.to_date("stage_since"))
-            stalled.replace(active.read().withColumn("idle_days", idle).where(idle > threshold_days), number)
+            _draw_list(stalled, active, threshold_days, number)
 
     moves = events.where(is_move()).withColumnsRenamed({"event_ts": "stage_since", "to_stage": "current_stage"})
+    return into_warehouse(_current_events(moves), warehouse, STALLED_TABLE, apply_batch, mode="update")
+
+
+def _current_events(moves: DataFrame) -> DataFrame:
     winners = moves.groupBy("application_id").agg(F.max(recency("stage_since", "current_stage")).alias("event"))
-    current = winners.select("application_id", "event.current_stage", "event.stage_since")
-    return into_warehouse(current, warehouse, STALLED_TABLE, apply_batch, mode="update")
+    return winners.select("application_id", "event.current_stage", "event.stage_since")
+
+
+def _still_active(moves: DataFrame) -> DataFrame:
+    return _current_events(moves).where(~is_final("current_stage"))
+
+
+def _draw_list(stalled: StoredTable, active: StoredTable, threshold_days: int, number: int) -> None:
+    """Redraw the months whose active applications have changed; all of them on a new day, which ages every row."""
+    source, before = active.current(), stalled.current()
+    terms = {"today": source.notes["today"], "threshold_days": threshold_days}
+    idle = F.datediff(F.lit(terms["today"]), F.to_date("stage_since"))
 
+    def listed(months: set[str] | None) -> DataFrame:
+        return active.rows_of(source, months).withColumn("idle_days", idle).where(idle > threshold_days)
 
-def _update_active(active: StoredTable, changed: DataFrame, number: int) -> None:
-    today = changed.agg(F.to_date(F.max("stage_since"))).first()[0] or date.min
-    rows = changed.where(~is_final("current_stage"))
-    if (before := active.current()) is not None:
-        rows = active.read().join(changed, "application_id", "left_anti").unionByName(rows)
-        today = max(today, date.fromisoformat(before.notes["today"]))
-    active.replace(rows, number, today=today.isoformat())
+    if before is None or before.notes.get("terms") != terms:
+        stalled.replace(listed(None), number, terms=terms, drawn_from=source.folders)
+    else:
+        drawn_from = before.notes["drawn_from"]
+        months = {month for month in drawn_from | source.folders if drawn_from.get(month) != source.folders.get(month)}
+        stalled.replace_months(listed(months), months, number, terms=terms, drawn_from=source.folders)

@@ -10,6 +10,7 @@ from hirelens.functions.conditions import all_present
 from hirelens.functions.dates import month_number
 from hirelens.functions.rules import is_accepted
 from hirelens.operators.frames import stack
+from hirelens.operators.skew import repeat_rows, salted_join
 from hirelens.streaming.feeds import into_warehouse
 from hirelens.warehouse.store import Warehouse, month_name
 
@@ -25,24 +26,28 @@ def match_starts(offers: DataFrame, hires: DataFrame, window_days: int = START_W
     """Each offer with every hire of its application who started 0 to `window_days` later, or alone.
 
     The join is also keyed on a block of days as long as the window, so rows of a much repeated
-    application meet only if they are near each other in time. Matches and unmatched offers are
-    found separately, because an outer join could not split a hot application's hires over tasks.
+    application meet only if they are near each other in time. Identical rows are joined once, with
+    their counts, and copied out afterwards, and an application with many different rows is salted.
     """
 
     def block_of(day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / (window_days + 1))
 
-    offered = offers.select("offer_id", "application_id", "offer_date", "proposed_start_date")
-    starts = hires.select(F.col("application_id").alias("hired_id"), "hire_id", "start_date")
-    offer_block = F.explode(F.sequence(block_of(F.date_sub("start_date", window_days)), block_of("start_date")))
-    is_match = [
-        F.col("application_id") == F.col("hired_id"),
-        block_of("offer_date") == F.col("block"),
-        F.datediff("start_date", "offer_date").between(0, window_days),
-    ]
-    matched = offered.join(starts.withColumn("block", offer_block), is_match)
-    unmatched = offered.join(starts.drop("hire_id").distinct().withColumn("block", offer_block), is_match, "left_anti")
-    return stack(matched, unmatched).select(
+    def counted(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        return rows.groupBy("application_id", *columns).agg(F.count("*").alias(name))
+
+    offered = counted(offers, "copies", "offer_id", "offer_date", "proposed_start_date")
+    linkable = offered.where(F.col("application_id").isNotNull()).withColumn("block", block_of("offer_date"))
+    offer_blocks = F.sequence(block_of(F.date_sub("start_date", window_days)), block_of("start_date"))
+    starts = counted(hires, "hire_copies", "hire_id", "start_date").withColumn("block", F.explode(offer_blocks))
+
+    keys, in_time = ["application_id", "block"], F.datediff("start_date", "offer_date").between(0, window_days)
+    outcomes = stack(
+        salted_join(linkable, starts, keys, in_time).withColumn("copies", F.col("copies") * F.col("hire_copies")),
+        salted_join(linkable, starts.select(*keys, "start_date").distinct(), keys, in_time, "left_anti"),
+        offered.where(F.col("application_id").isNull()),
+    )
+    return repeat_rows(outcomes, "copies").select(
         "offer_id",
         "application_id",
         "offer_date",

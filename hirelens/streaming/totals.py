@@ -15,7 +15,7 @@ from hirelens.functions.text import UNKNOWN_LABEL, id_or_unknown, is_missing, tr
 from hirelens.marts.health import sla_compliance_rate, sla_counts
 from hirelens.marts.spend import cost_per
 from hirelens.operators.frames import stack, sum_by
-from hirelens.operators.joins import lookup, mark_known
+from hirelens.operators.joins import lookup, mark_known, thin
 from hirelens.streaming.feeds import into_warehouse
 from hirelens.warehouse.merging import merge
 from hirelens.warehouse.store import Warehouse
@@ -46,9 +46,11 @@ def recruiter_sla(events: DataFrame, recruiters: DataFrame, warehouse: Warehouse
 
 
 def load_quality(events: DataFrame, applications: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep a row per nightly load with its missing keys, orphans, contradictory SLA flags and late rows."""
+    """Keep a row per nightly load with its missing keys, orphans, contradictory SLA flags and late rows.
+
+    The application ids are scanned for each batch, but only those that the batch may name are shuffled.
+    """
     table = warehouse.table(LOAD_QUALITY_TABLE)
-    known = applications.select("application_id").distinct()
     counts = ("total_rows", "missing_key_rows", "orphan_rows", "inconsistent_sla_rows", "late_rows")
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -67,6 +69,7 @@ def load_quality(events: DataFrame, applications: DataFrame, warehouse: Warehous
             F.max(delay).alias("max_delay_days"),
         )
         links = loaded.where(F.col("application_id").isNotNull()).groupBy("load_date", "application_id")
+        known = thin(applications.select("application_id"), batch, "application_id").distinct()
         orphans = links.agg(F.count("*").alias("orphan_rows")).join(known, "application_id", "left_anti")
         merge(table, add_up(stack(own_defects, orphans)), add_up, number)
 

@@ -14,6 +14,7 @@ def merge(
     combine: Callable[[DataFrame], DataFrame],
     load: int,
     moving_key: str | None = None,
+    **notes,
 ) -> None:
     """Rewrite the months that `changes` touch; do nothing if the table already has this load.
 
@@ -25,7 +26,7 @@ def merge(
     if table.has_load(load):
         return
     if table.current() is None:
-        table.replace(combine(changes), load)
+        table.replace(combine(changes), load, **notes)
         return
     with materialized(changes) as changes:
         touched = changes
@@ -34,4 +35,4 @@ def merge(
             touched = changes.unionByName(leaving.select(*changes.columns))
         months = table.months_in(touched)
         stored = table.read(months).select(*changes.columns)
-        table.replace_months(combine(stored.unionByName(changes)), months, load)
+        table.replace_months(combine(stored.unionByName(changes)), months, load, **notes)

@@ -7,12 +7,13 @@ deleted, so a failed job leaves the table as it was and a running query keeps it
     <warehouse>/<table>/data/<id>/[stored_month=2026-03/]part-*.parquet
     <warehouse>/<table>/log/00000001.json
 
-A table is meant to have one writer at a time. Of two that write at once, the slower one fails.
+A table is meant to have one writer at a time. Of two that write at once the slower one fails, as far
+as the file system can tell; see `Location.create_bytes`.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -28,6 +29,9 @@ _MONTH_FOLDER = "stored_month"
 _UNDATED = "undated"
 _UNDIVIDED = "all"
 
+# Per session and name: the URI of the table that the name follows, and what to call with its new versions.
+_FOLLOWERS: dict[tuple[SparkSession, str], tuple[str, Callable[["Version"], None]]] = {}
+
 
 def month_name(number: int) -> str:
     """The name, like 2026-03, under which the month with this `month_number` is stored."""
@@ -43,12 +47,12 @@ def month_names(first: date, last: date) -> list[str]:
 
 @dataclass(frozen=True)
 class Version:
-    """One entry of a table's log: its folders by month, the numbered loads they hold, and free notes."""
+    """One entry of a table's log: its folders by month, the ranges of numbered loads they hold, and free notes."""
 
     number: int
     schema: dict
     folders: dict[str, list[str]]
-    loads: list[int] = field(default_factory=list)
+    loads: list[list[int]] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
     visible: bool = True
 
@@ -56,6 +60,23 @@ class Version:
         """The folders, relative to the table's, that hold the named months, or all of them."""
         return [path for month, paths in self.folders.items() if months is None or month in months for path in paths]
 
+    @classmethod
+    def parse(cls, text: str) -> "Version":
+        """Read a log entry. One that lists its loads singly, as older tables do, is understood too."""
+        entry = json.loads(text)
+        return cls(**entry | {"loads": _joined([[n, n] if isinstance(n, int) else n for n in entry["loads"]])})
+
+
+def _joined(ranges: list[list[int]]) -> list[list[int]]:
+    """The same numbers in as few ranges of a first and a last one as there can be."""
+    joined: list[list[int]] = []
+    for first, last in sorted(ranges):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined
+
 
 class StoredTable:
     """A table of the warehouse, optionally divided by the month of one of its date columns."""
@@ -63,6 +84,7 @@ class StoredTable:
     def __init__(self, location: Location, month_of: str | None = None):
         self.location = location
         self.month_of = month_of
+        self._known_entries = 0
 
     def current(self, include_refused: bool = False) -> Version | None:
         """The version that readers see, or the very last entry of the log; None before the first."""
@@ -71,7 +93,7 @@ class StoredTable:
     def has_load(self, load: int) -> bool:
         """Whether the numbered load is already part of the table."""
         version = self.current()
-        return version is not None and load in version.loads
+        return version is not None and any(first <= load <= last for first, last in version.loads)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows: all of them, or only those of the named months."""
@@ -86,12 +108,12 @@ class StoredTable:
         """The names of the months into which `rows` fall; the calendar bounds their number."""
         if self.month_of is None:
             return {_UNDIVIDED}
-        return {month for (month,) in rows.select(self._month_name()).distinct().collect()}
+        # A table that was stored undivided may hold any month, and is divided when it is first rewritten.
+        return {_UNDIVIDED, *(month for (month,) in rows.select(self._month_name()).distinct().collect())}
 
     def stage(self, rows: DataFrame) -> Version:
         """Write `rows` to a new folder that no reader sees until its version is committed."""
-        last = self.current(include_refused=True)
-        number = 1 if last is None else last.number + 1
+        number = self._count_entries() + 1
         folder = f"data/{uuid.uuid4().hex}"
         target = self.location / folder
         if self.month_of is None:
@@ -105,16 +127,29 @@ class StoredTable:
 
     def commit(self, version: Version) -> None:
         """Add `version` to the log, in one step. This fails if the log has grown since it was staged."""
-        entry = self.location / "log" / f"{version.number:08d}.json"
-        entry.create_text(json.dumps(asdict(version)))
+        self._entry(version.number).create_text(json.dumps(asdict(version)))
+        if version.visible:
+            for uri, notify in list(_FOLLOWERS.values()):
+                if uri == self.location.qualified():
+                    notify(version)
+
+    def follow(self, name: str, notify: Callable[[Version], None]) -> bool:
+        """Call `notify` with each version that this application publishes here from now on.
+
+        A session's `name` follows one table at a time. The result says whether it followed one before.
+        """
+        key = (self.location.spark, name)
+        followed = key in _FOLLOWERS
+        _FOLLOWERS[key] = (self.location.qualified(), notify)
+        return followed
 
     def replace(self, rows: DataFrame, load: int | None = None, **notes) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._revise(rows, None, load, notes)
 
-    def replace_months(self, rows: DataFrame, months: Collection[str], load: int | None = None) -> DataFrame:
+    def replace_months(self, rows: DataFrame, months: Collection[str], load: int | None = None, **notes) -> DataFrame:
         """Exchange the given months for `rows`; the files of all other months stay as they are."""
-        return self._revise(rows, months, load, {})
+        return self._revise(rows, months, load, notes)
 
     def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Add `rows` to those already stored."""
@@ -132,8 +167,24 @@ class StoredTable:
 
     def _log(self) -> Iterator[Version]:
         """The entries of the log, latest first."""
-        log = self.location / "log"
-        return (Version(**json.loads((log / name).read_text())) for name in reversed(log.names()))
+        return (Version.parse(self._entry(number).read_text()) for number in range(self._count_entries(), 0, -1))
+
+    def _entry(self, number: int) -> Location:
+        return self.location / "log" / f"{number:08d}.json"
+
+    def _count_entries(self) -> int:
+        """Entries are numbered without gaps, so the last is found by doubling and halving, not by listing.
+
+        The search starts from the last entry seen, which for a running job leaves one look at the next number.
+        """
+        count, stride = self._known_entries, 1
+        while self._entry(count + stride).exists():
+            count, stride = count + stride, stride * 2
+        while stride := stride // 2:
+            if self._entry(count + stride).exists():
+                count += stride
+        self._known_entries = count
+        return count
 
     def _revise(self, rows: DataFrame, dropped: Collection[str] | None, load: int | None, notes: dict) -> DataFrame:
         """Commit new rows together with their load's number, so neither is recorded without the other."""
@@ -141,7 +192,7 @@ class StoredTable:
         staged = self.stage(rows)
         kept = {} if dropped is None else {m: f for m, f in before.folders.items() if m not in dropped}
         folders = kept | {month: kept.get(month, []) + added for month, added in staged.folders.items()}
-        loads = before.loads if load is None else [*before.loads, load]
+        loads = before.loads if load is None else _joined([*before.loads, [load, load]])
         version = replace(staged, folders=folders, loads=loads, notes=notes)
         self.commit(version)
         return self.rows_of(version)

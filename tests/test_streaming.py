@@ -6,14 +6,17 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hirelens.definitions import definition
 from hirelens.files import Location
 from hirelens.functions.rules import BUSINESS_EVENT
 from hirelens.sources.tables import SourceTables
 from hirelens.streaming import jobs
+from hirelens.streaming.applications import ACTIVE_TABLE, STALLED_TABLE
 from hirelens.streaming.backlog import CLOSING, OPENING
 from hirelens.streaming.feeds import READ_OPTIONS
+from hirelens.streaming.starts import match_starts
 from hirelens.warehouse.store import StoredTable
 from tests.builders import arrow_table
 from tests.comparison import assert_same_table, connect, text_of
@@ -103,7 +106,7 @@ def test_a_backlog_of_files_is_worked_off_in_several_batches(tmp_path, warehouse
     for application in "ABA":
         deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id", application))
     assert text_of(deployed.run().select("application_id")) == ["A", "B"]
-    assert warehouse.table(jobs.CLEAN_EVENTS.table).current().loads == [0, 1, 2]
+    assert warehouse.table(jobs.CLEAN_EVENTS.table).current().loads == [[0, 2]]
 
 
 def test_a_file_counts_however_old_it_is_when_it_lands(tmp_path, warehouse):
@@ -128,6 +131,34 @@ def test_an_application_stalls_by_the_events_of_others_and_recovers_by_its_own(t
     assert stalled_after(("A", "2024-01-05", "Offer"), ("B", "2023-01-01", "Applied")) == []
 
 
+def test_a_batch_leaves_the_files_of_untouched_months_alone(tmp_path, warehouse):
+    deployed = Deployment(jobs.STALLED_APPLICATIONS, tmp_path, warehouse)
+
+    def folders_after(*events):
+        deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id event_ts to_stage", *events))
+        deployed.run()
+        return [warehouse.table(name).current().folders for name in (ACTIVE_TABLE, STALLED_TABLE)]
+
+    first = folders_after(("A", "2024-01-01", "Screen"), ("B", "2024-02-01", "Screen"), ("C", "2024-06-01", "Screen"))
+    same_day = folders_after(("B", "2024-06-01 10:00:00", "Hired"))
+    for before, after in zip(first, same_day, strict=True):
+        assert after["2024-01"] == before["2024-01"] and "2024-02" in before and "2024-02" not in after
+    active, _ = folders_after(("C", "2024-06-02", "Offer"))
+    assert active["2024-01"] == first[0]["2024-01"]
+    assert text_of(warehouse.table(STALLED_TABLE).read().drop("stage_since")) == ["A Screen 153"]
+
+
+@pytest.mark.parametrize("hire_id", ["'H'", "string(id)"], ids=["copies of one hire", "hires of one application"])
+def test_very_many_hires_are_all_matched_and_spread_over_tasks(spark, hire_id):
+    hires = spark.range(400_000).selectExpr("'A' AS application_id", f"{hire_id} AS hire_id", "DATE '2024-03-01' AS start_date")
+    offers = spark.range(3).selectExpr(
+        "'O' AS offer_id", "'A' AS application_id", "DATE '2024-02-01' AS offer_date", "date(NULL) AS proposed_start_date"
+    )
+    per_task = match_starts(offers, hires).groupBy(F.spark_partition_id()).agg(F.count("hire_id")).collect()
+    pairs = [count for _, count in per_task]
+    assert sum(pairs) == 1_200_000 and max(pairs) < 300_000
+
+
 def test_an_unmatched_offer_is_revised_when_its_hire_arrives(tmp_path, warehouse):
     deployed = Deployment(jobs.OFFER_STARTS, tmp_path, warehouse)
 

@@ -1,11 +1,15 @@
 """Stored tables, their constraints, and the shared working folder."""
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.files import Location
 from hirelens.runtime import materialized, shared_folder
 from hirelens.warehouse.constraints import Field, TableSpec
 from hirelens.warehouse.publishing import prepare, publish
@@ -94,6 +98,47 @@ def test_a_small_file_is_never_overwritten(warehouse):
     assert (file.read_text(), warehouse.location.names()) == ("río", ["note.txt"])
 
 
+def test_exactly_one_of_several_simultaneous_writers_creates_a_file(warehouse):
+    together = Barrier(6)
+
+    def creates(file, text):
+        together.wait()
+        try:
+            file.create_text(text)
+        except FileExistsError:
+            return ""
+        return text
+
+    with ThreadPoolExecutor(6) as pool:
+        for number in range(20):
+            file = warehouse.location / str(number)
+            assert "".join(pool.map(creates, [file] * 6, "abcdef")) == file.read_text()
+
+
+def test_the_current_version_is_found_without_walking_a_long_log(spark, warehouse, monkeypatch):
+    warehouse.table("numbers").replace(spark.range(3))
+    log = Path(warehouse.location.uri, "numbers", "log")
+    first = json.loads((log / "00000001.json").read_text())
+    for number in range(2, 3001):
+        (log / f"{number:08d}.json").write_text(json.dumps(first | {"number": number, "loads": [1, 2, 3, 7]}))
+
+    looks = Mock(side_effect=Location._resolve)
+    monkeypatch.setattr(Location, "_resolve", lambda location: looks(location))
+    monkeypatch.delattr(Location, "names")
+    table = warehouse.table("numbers")
+    assert table.current().number == 3000 and looks.call_count < 30
+    looks.reset_mock()
+    assert table.current().loads == [[1, 3], [7, 7]] and looks.call_count == 2
+
+
+def test_loads_are_remembered_as_ranges_in_whatever_order_they_come(spark, warehouse):
+    table = warehouse.table("numbers")
+    for load in (5, 1, 3, 2):
+        table.append(spark.range(1), load)
+    assert table.current().loads == [[1, 3], [5, 5]]
+    assert [load for load in range(7) if table.has_load(load)] == [1, 2, 3, 5]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     (shared / "someone else's").touch()
@@ -108,3 +153,10 @@ def test_a_cluster_must_name_its_shared_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_local_session_gets_a_folder_without_a_change_to_its_settings():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "local[2]"
+    assert shared_folder(session) == shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()

@@ -3,23 +3,25 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.catalog import QUERIES
 from hirelens.errors import InputError
 from hirelens.files import Location
-from hirelens.functions.rules import RISK_THRESHOLD_DAYS
+from hirelens.functions.rules import RISK_THRESHOLD_DAYS, SNAPSHOT_DATE
 from hirelens.plans import incremental
 from hirelens.plans.refresh import STATUS_REPORT, Refresh, new_run_id
+from hirelens.reports.serving import REPORTS, serve
 from hirelens.session import build_session
 from hirelens.sources.extracts import ingest_extract
 from hirelens.sources.schemas import COLUMNS
 from hirelens.sources.tables import SourceTables, read_verified
 from hirelens.streaming.jobs import JOBS_BY_TABLE
 from hirelens.warehouse.store import Warehouse
+from hirelens.warehouse.views import attach
 
 SHOWN_ROWS = 50
 
@@ -46,21 +48,39 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     raw, warehouse = SourceTables(spark, options.source_dir), Warehouse(spark, options.warehouse_dir)
     log.info("run %s; if it stops, resume it with --run-id", options.run_id)
+    if options.database:
+        attach(warehouse, options.database)
     loads = Refresh(raw, warehouse, options.threshold_days, options.run_id, options.with_reports).attempt()
     warehouse.report(STATUS_REPORT).read().show(truncate=False)
     return 0 if all(load.accepted for load in loads.values()) else EXIT_REFUSED
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.output and Location(spark, options.output).exists():
+    def result() -> DataFrame:
+        SourceTables(spark, options.source_dir).verified()
+        settings = {parameter.name: getattr(options, parameter.name) for parameter in _options_of(options.query)}
+        return QUERIES[options.query](spark, options.source_dir, **settings)
+
+    _deliver(spark, options, result)
+
+
+def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(spark, options, lambda: serve(Warehouse(spark, options.warehouse_dir), options.report, options.month))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    attach(Warehouse(spark, options.warehouse_dir))
+    _deliver(spark, options, lambda: spark.sql(options.statement))
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace, result: Callable[[], DataFrame]) -> None:
+    """Print or write a result, but do not begin on it if its folder is taken."""
+    if not options.output:
+        result().show(options.rows, truncate=False)
+    elif Location(spark, options.output).exists():
         raise FileExistsError(f"{options.output} exists already; name a new folder")
-    SourceTables(spark, options.source_dir).verified()
-    settings = {parameter.name: getattr(options, parameter.name) for parameter in _options_of(options.query)}
-    result = QUERIES[options.query](spark, options.source_dir, **settings)
-    if options.output:
-        result.write.parquet(options.output)
     else:
-        result.show(options.rows, truncate=False)
+        result().write.parquet(options.output)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,6 +123,11 @@ def _options_of(query: str) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.default is not parameter.empty]
 
 
+def _add_delivery(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    command.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to print otherwise")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hirelens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -113,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--threshold-days", type=int, default=RISK_THRESHOLD_DAYS)
     refresh.add_argument("--run-id", default=new_run_id(), help="that of a stopped run, to resume it")
     refresh.add_argument("--with-reports", action="store_true", help="also save the checks of each table")
+    refresh.add_argument("--database", help="keep a view of each table in this database of the session's catalog")
     refresh.set_defaults(command=_refresh)
 
     run = commands.add_parser("run", help="run one query; `run --help` lists them")
@@ -121,12 +147,24 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in QUERIES.items():
         query = queries.add_parser(name, help=function.__doc__, description=function.__doc__)
         query.add_argument("source_dir")
-        query.add_argument("--output", help="a new folder for the whole result, as Parquet")
-        query.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to print otherwise")
+        _add_delivery(query)
         for option in _options_of(name):
             flag = "--" + option.name.replace("_", "-")
             query.add_argument(flag, type=_OPTION_TYPES.get(option.annotation, str), default=option.default)
 
+    served = commands.add_parser("serve", help="give the dashboard's figures, or a report, from the published marts")
+    served.add_argument("warehouse_dir")
+    served.add_argument("--report", choices=sorted(REPORTS), metavar="QUERY", help="one of: %(choices)s")
+    served.add_argument("--month", type=_month, default=SNAPSHOT_DATE, help="the snapshot, like 2026-03")
+    _add_delivery(served)
+    served.set_defaults(command=_serve)
+
+    sql = commands.add_parser("sql", help="run a SQL statement that names published dimensions and marts")
+    sql.add_argument("warehouse_dir")
+    sql.add_argument("statement")
+    _add_delivery(sql)
+    sql.set_defaults(command=_sql)
+
     ingest = commands.add_parser("ingest", help="store a CSV extract, setting unreadable records aside")
     ingest.add_argument("table", choices=COLUMNS)
     ingest.add_argument("path")

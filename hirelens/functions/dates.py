@@ -1,5 +1,6 @@
 """Calendar arithmetic that does not depend on the session time zone."""
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ def date_literal(day: date | None) -> Column:
     return F.lit(None if day is None else day.isoformat()).cast("date")
 
 
+def last_day_of(month: date) -> date:
+    """The last day of the month that holds the day `month`."""
+    return month.replace(day=monthrange(month.year, month.month)[1])
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month of a date or timestamp, under the name that monthly tables use."""
     return F.trunc(F.to_date(moment), "month").alias(MONTH)

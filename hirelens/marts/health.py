@@ -16,8 +16,9 @@ from hirelens.marts.backlog import backlog, requisition_calendar
 from hirelens.operators.frames import records, stack, sum_by
 from hirelens.operators.intervals import MONTHS, PERIOD, Calendar, fill_gaps
 
+KPIS = ("open_reqs_month_end", "avg_time_to_fill_days", "offer_accept_rate", "sla_compliance_rate")
 SLA_COUNTS = ("sla_events_in_month", "sla_met_in_month")
-_OFFER_COUNTS = ("offers_decided_in_month", "offers_accepted_in_month")
+OFFER_COUNTS = ("offers_decided_in_month", "offers_accepted_in_month")
 _CLOSING_COUNTS = ("reqs_closed_in_month", "total_days_to_fill")
 
 
@@ -106,8 +107,13 @@ def enterprise_health(requisitions: DataFrame, offers: DataFrame, events: DataFr
     Each table is scanned once and reduced to a row per month; the calendar and the backlog are
     then worked out on those few rows. Missing counts are 0, and rates over nothing are null.
     """
-    flows = [*_CLOSING_COUNTS, *_OFFER_COUNTS, *SLA_COUNTS]
-    activity = stack(_requisition_activity(requisitions), _offer_activity(offers), _event_activity(events))
+    return health_with_sla_counts(requisitions, offers, _event_activity(events))
+
+
+def health_with_sla_counts(requisitions: DataFrame, offers: DataFrame, event_counts: DataFrame) -> DataFrame:
+    """The health mart, given in place of the events any rows of a month and its share of the `SLA_COUNTS`."""
+    flows = [*_CLOSING_COUNTS, *OFFER_COUNTS, *SLA_COUNTS]
+    activity = stack(_requisition_activity(requisitions), _offer_activity(offers), event_counts)
     monthly = sum_by(activity.where(F.col(MONTH).isNotNull()), MONTH).select(
         month_number(MONTH).alias(PERIOD),
         F.sum(or_zero("backlog_change")).over(Window.orderBy(MONTH)).alias("open_reqs_month_end"),
@@ -118,7 +124,7 @@ def enterprise_health(requisitions: DataFrame, offers: DataFrame, events: DataFr
         "open_reqs_month_end",
         "reqs_closed_in_month",
         _avg_time_to_fill(),
-        *_OFFER_COUNTS,
+        *OFFER_COUNTS,
         _offer_accept_rate(),
         *SLA_COUNTS,
         sla_compliance_rate(),

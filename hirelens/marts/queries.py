@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import MONTH
-from hirelens.marts import health, quality, reconciliation, spend
+from hirelens.marts import defects, health, quality, reconciliation, spend
 from hirelens.sources.tables import SourceTables
 
 
@@ -103,3 +103,9 @@ def hire_attribution_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account for the hires that are lost or doubled on their way into the quality and spend marts."""
     raw = SourceTables(spark, source_dir)
     return reconciliation.attribution_loss(raw.hires, raw.applications, raw.job_board)
+
+
+def kpi_defect_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how far repeats, orphans and broken rules move each monthly health KPI."""
+    raw = SourceTables(spark, source_dir)
+    return defects.defect_impact(raw.requisitions, raw.offers, raw.events, raw.applications)

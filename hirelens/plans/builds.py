@@ -1,4 +1,4 @@
-"""The nine published tables: what each is built from, and the reports by which a person checks it."""
+"""The published tables: what each is built from, and the reports by which a person checks it."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from hirelens.dimensions import labels, recruiters
 from hirelens.dimensions.labels import REGION, SPECIALTY
 from hirelens.functions.rules import RISK_THRESHOLD_DAYS
-from hirelens.marts import capacity, health, quality, risk, spend
+from hirelens.marts import capacity, health, lifecycle, quality, risk, spend
 from hirelens.profiling.volumes import row_counts
 from hirelens.runtime import concurrently
 from hirelens.sources.tables import SourceTables
 from hirelens.warehouse import specs
 from hirelens.warehouse.constraints import TableSpec
-from hirelens.warehouse.publishing import publish, save_reports
+from hirelens.warehouse.publishing import Load, prepare, save_reports
 from hirelens.warehouse.store import Warehouse
 
 
@@ -126,6 +126,13 @@ RECRUITER_CAPACITY = Build(
     },
 )
 
+# As large as the application table, and so built on request rather than by every refresh.
+APPLICATION_LIFECYCLE = Build(
+    specs.APPLICATION_LIFECYCLE,
+    rows=lambda raw, _: lifecycle.application_lifecycle(raw),
+    reports=lambda _, rows: {"row_count": row_counts({specs.APPLICATION_LIFECYCLE.name: rows})},
+)
+
 LABEL_DIMENSIONS = (DIM_SPECIALTY, DIM_REGION)
 MARTS = (
     ENTERPRISE_HEALTH,
@@ -139,8 +146,11 @@ MARTS = (
 
 def compute(build: Build, raw: SourceTables, threshold_days: int = RISK_THRESHOLD_DAYS) -> DataFrame:
     """A table's rows straight from the raw tables, with the dimensions it uses worked out on the way."""
-    used = concurrently(raw.spark, lambda dimension: (dimension.name, compute(dimension, raw)), build.uses)
-    return build.rows(raw, Context(dict(used), threshold_days))
+    return build.rows(raw, Context(_dimensions(build, raw), threshold_days))
+
+
+def _dimensions(build: Build, raw: SourceTables) -> dict[str, DataFrame]:
+    return dict(concurrently(raw.spark, lambda dimension: (dimension.name, compute(dimension, raw)), build.uses))
 
 
 def rebuild(
@@ -148,8 +158,39 @@ def rebuild(
 ) -> DataFrame:
     """Build and publish one table, save its reports, and return its rows.
 
-    The rows and reports are there even if the load was refused, which is when they are needed most.
+    Surrogate keys in a warehouse always fit each other. A dimension that the table uses is published
+    with it if the warehouse has none. A load is refused if its keys would not fit the stored tables,
+    which only a refresh replaces together. The rows and reports are there even if the load was refused,
+    which is when they are needed most.
+    """
+    dimensions = _dimensions(build, raw)
+    absent = [used for used in build.uses if warehouse.table(used.name).current() is None]
+
+    def write(table: Build) -> Load:
+        rows = build.rows(raw, Context(dimensions, threshold_days)) if table is build else dimensions[table.name]
+        return prepare(warehouse, table.spec, rows)
+
+    load, *added = concurrently(raw.spark, write, [build, *absent])
+    objections = [f"{used.name} was refused" for used, new in zip(absent, added) if not new.commit().accepted]
+    for used in build.uses:
+        if used not in absent and _renumbers(warehouse, used, dimensions[used.name]):
+            objections.append(f"the stored {used.name} has other keys; run a refresh")
+    holders = [other.name for other in (DIM_RECRUITER, *MARTS) if build in other.uses]
+    stored_holders = [name for name in holders if warehouse.table(name).current() is not None]
+    if stored_holders and _renumbers(warehouse, build, load.rows):
+        objections += (f"the stored {name} holds the present keys; run a refresh" for name in stored_holders)
+
+    load.refused(*objections).commit()
+    build.save_reports(raw, load.rows, warehouse)
+    return load.rows
+
+
+def _renumbers(warehouse: Warehouse, dimension: Build, rows: DataFrame) -> bool:
+    """Whether `rows` give any member of a stored label dimension another key.
+
+    The Unknown member comes last, so it moves whenever the number of members changes.
     """
-    rows = publish(warehouse, build.spec, compute(build, raw, threshold_days)).rows
-    build.save_reports(raw, rows, warehouse)
-    return rows
+    table = warehouse.table(dimension.name)
+    labelled = REGION if dimension is DIM_REGION else SPECIALTY
+    identity = (labelled.key, labelled.upper_name, "is_unknown")
+    return table.current() is not None and not table.read().select(*identity).subtract(rows.select(*identity)).isEmpty()

@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.rules import RISK_THRESHOLD_DAYS
+from hirelens.functions.rules import RISK_THRESHOLD_DAYS, SNAPSHOT_DATE
 from hirelens.marts import reconciliation
 from hirelens.operators.frames import split_at, stack
 from hirelens.plans import builds, incremental, intake
 from hirelens.plans.refresh import Refresh, new_run_id
 from hirelens.profiling.volumes import row_counts
+from hirelens.reports.serving import serve
 from hirelens.sources.tables import SourceTables
 from hirelens.warehouse.store import Warehouse
 
@@ -100,6 +101,11 @@ def build_recruiter_capacity(spark: SparkSession, source_dir: str, warehouse_dir
     return _rebuild(builds.RECRUITER_CAPACITY, spark, source_dir, warehouse_dir)
 
 
+def build_application_lifecycle(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish fact_application_lifecycle: each application with its milestones from applying to leaving."""
+    return _rebuild(builds.APPLICATION_LIFECYCLE, spark, source_dir, warehouse_dir)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
@@ -134,6 +140,15 @@ def resume_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def serve_dashboard_from_marts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Refresh the warehouse, then give every figure of the dashboard from its marts alone."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    Refresh(SourceTables(spark, source_dir), warehouse).attempt()
+    return serve(warehouse, as_of=as_of)
+
+
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows that each of the six marts would have, without publishing any."""
     return row_counts(_all_marts(SourceTables(spark, source_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.conditions import all_present
 from hirelens.functions.numbers import MONEY, SKETCH_BITS, total
 from hirelens.functions.rules import BUSINESS_EVENT
-from hirelens.functions.text import is_blank
+from hirelens.functions.text import is_blank, is_missing
 from hirelens.operators.frames import aggregate_to_rows, constant_rows, records, repeated_keys, stack
 from hirelens.sources.schemas import JOB_BOARD_KEY, KEYS, RELATIONSHIPS, Relationship
 from hirelens.sources.tables import Tables
@@ -54,6 +54,38 @@ def composite_key_quality(rows: DataFrame, table_name: str, key: Sequence[str])
     )
 
 
+def key_conflicts(tables: Tables) -> DataFrame:
+    """Per table and column: the repeated keys whose rows disagree there, and those where some only lack the value.
+
+    Rows without a key are left out. A key has several values exactly if its smallest and greatest differ,
+    so each table is aggregated once, and a much repeated key is one row per task before it is shuffled.
+    """
+
+    def audit(name: str, key: str) -> DataFrame:
+        columns = [column for column in tables[name].columns if column != key]
+        states = (
+            F.when(F.min(column) != F.max(column), "conflicting")
+            .when(F.count(column).between(1, F.count("*") - 1), "fillable")
+            .alias(column)
+            for column in columns
+        )
+        per_key = tables[name].where(~is_missing(key)).groupBy(key).agg(F.count("*").alias("_rows"), *states)
+        entries = (
+            {
+                "table_name": name,
+                "column_name": column,
+                "repeated_keys": F.count("*"),
+                "conflicting_keys": F.count_if(F.col(column) == "conflicting"),
+                "conflicting_rows": total("_rows", F.col(column) == "conflicting"),
+                "fillable_keys": F.count_if(F.col(column) == "fillable"),
+            }
+            for column in columns
+        )
+        return aggregate_to_rows(per_key.where(F.col("_rows") > 1), entries)
+
+    return stack(*(audit(name, key) for name, key in KEYS.items() if name in tables))
+
+
 def orphans_per_relationship(tables: Tables, relationships: Sequence[Relationship]) -> DataFrame:
     """Per relationship, the `orphan_count` of child rows whose non-null key no parent row has exactly.
 

@@ -29,6 +29,11 @@ def primary_key_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return audited.orderBy(["duplicate_pk", "null_pk", "blank_pk", "total_rows"], ascending=False)
 
 
+def conflicting_record_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show in which columns the rows that share a key contradict each other, which dropping repeats cannot settle."""
+    return keys.key_conflicts(SourceTables(spark, source_dir))
+
+
 def job_board_key_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the job-board rows whose day, source and campaign are incomplete or repeated."""
     job_board = SourceTables(spark, source_dir).job_board

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.conditions import is_forward
 from hirelens.functions.dates import MONTH
-from hirelens.functions.numbers import ratio
+from hirelens.functions.numbers import ratio, total
 from hirelens.functions.rules import RISK_THRESHOLD_DAYS, SNAPSHOT_DATE, is_open_on
 from hirelens.functions.text import UNKNOWN_LABEL
 from hirelens.marts.backlog import backlog, requisition_calendar
+from hirelens.operators.frames import sum_by
 from hirelens.operators.intervals import DAYS, net_changes
 from hirelens.operators.trends import months_earlier
 from hirelens.sources.entities import with_facility, with_role
@@ -38,12 +39,17 @@ def heatmap(
 ) -> DataFrame:
     """The requisitions open on one day, with a row per specialty and a column per region."""
     located = with_role(with_facility(requisitions.where(is_open_on(F.lit(as_of))), facilities), roles)
+    return heatmap_of(located.withColumn("open_reqs", F.lit(1)), regions)
+
+
+def heatmap_of(cells: DataFrame, regions: Mapping[str, str] = OPERATING_REGIONS) -> DataFrame:
+    """The heatmap of any rows with a region, a specialty and their `open_reqs`, such as a month of the risk mart."""
     region = F.col("region")
-    return located.groupBy("specialty").agg(
-        *(F.count_if(region == name).alias(column) for column, name in regions.items()),
-        F.count_if(~region.isin(*regions.values(), UNKNOWN_LABEL)).alias("other_regions"),
-        F.count_if(region == UNKNOWN_LABEL).alias("unknown_region"),
-        F.count("*").alias("total_open_reqs"),
+    return cells.groupBy("specialty").agg(
+        *(total("open_reqs", region == name).alias(column) for column, name in regions.items()),
+        total("open_reqs", ~region.isin(*regions.values(), UNKNOWN_LABEL)).alias("other_regions"),
+        total("open_reqs", region == UNKNOWN_LABEL).alias("unknown_region"),
+        total("open_reqs").alias("total_open_reqs"),
     )
 
 
@@ -67,11 +73,16 @@ def rural_comparison(
 
 def hard_to_fill_concentration(requisitions: DataFrame, roles: DataFrame) -> DataFrame:
     """Per month and specialty, the hard-to-fill backlog as a share of the specialty's and of the month's."""
-    hard = "hard_to_fill_open_reqs"
+    hard = {"hard_to_fill_open_reqs": F.col("is_hard_to_fill")}
     calendar = requisition_calendar(requisitions)
-    cells = backlog(with_role(requisitions, roles), calendar, ["specialty"], subsets={hard: F.col("is_hard_to_fill")})
+    return hard_to_fill_shares(backlog(with_role(requisitions, roles), calendar, ["specialty"], subsets=hard))
+
+
+def hard_to_fill_shares(cells: DataFrame) -> DataFrame:
+    """`hard_to_fill_concentration` from backlogs by month and specialty, or by finer cells as in the risk mart."""
+    hard = "hard_to_fill_open_reqs"
     # A month has one row per specialty of the role catalogue, which does not grow with the facts.
-    return cells.select(
+    return sum_by(cells.select(MONTH, "specialty", "open_reqs", hard), MONTH, "specialty").select(
         MONTH,
         "specialty",
         "open_reqs",
@@ -84,7 +95,11 @@ def hard_to_fill_concentration(requisitions: DataFrame, roles: DataFrame) -> Dat
 def year_over_year(requisitions: DataFrame, facilities: DataFrame, roles: DataFrame) -> DataFrame:
     """The backlog of each region and specialty against the same month a year earlier, if it had one."""
     located = with_role(with_facility(requisitions, facilities), roles)
-    cells = backlog(located, requisition_calendar(requisitions), _CELL)
+    return year_over_year_of(backlog(located, requisition_calendar(requisitions), _CELL))
+
+
+def year_over_year_of(cells: DataFrame) -> DataFrame:
+    """`year_over_year` from the backlog per month, region and specialty, as the risk mart has it."""
     prior = months_earlier("open_reqs", 12, _CELL)
     change = F.col("open_reqs") - prior
     return cells.select(

@@ -1,21 +1,21 @@
 """The leadership views: one row for the reporting month, and the quarterly review by region."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.conditions import all_present
-from hirelens.functions.dates import MONTH, in_month, quarter_of
-from hirelens.functions.numbers import or_zero, ratio
+from hirelens.functions.dates import MONTH, in_month, last_day_of, quarter_of
+from hirelens.functions.numbers import or_zero, ratio, total
 from hirelens.functions.rules import SNAPSHOT_DATE, days_to_fill, is_accepted, is_decided, is_open_on, is_sla_measured
 from hirelens.functions.text import label_or_unknown
 from hirelens.marts.health import offer_acceptance, sla_compliance
+from hirelens.marts.spend import GRAIN, attributed_hires, cost_per, is_tagged, spend_monthly
 from hirelens.operators.frames import stack, sum_by
 from hirelens.operators.joins import lookup
-from hirelens.reports.sourcing import agency_reliance, latest_cost_per_hire
 from hirelens.reports.time_to_fill import monthly_median
-from hirelens.sources.entities import follow, one_row_per, with_facility
+from hirelens.sources.entities import follow, one_row_per, with_facility, with_source_class
 from hirelens.sources.tables import Tables
 
 _KPIS = (
@@ -34,22 +34,35 @@ def scorecard(tables: Tables, month: date = SNAPSHOT_DATE) -> DataFrame:
     Each input is cut to that month before its KPI is taken, so scans skip the rest. Only cost per
     hire looks further back, to the latest month that has one.
     """
-    first_day = month.replace(day=1)
-    last_day = (first_day + timedelta(days=31)).replace(day=1) - timedelta(days=1)
-    requisitions, applications = tables["fact_requisition"], tables["fact_application"]
-    hires = tables["fact_hire_hris"]
-    costs = latest_cost_per_hire(tables["fact_job_board_daily"], applications, hires, last_day)
+    first_day, last_day = month.replace(day=1), last_day_of(month)
+    requisitions = tables["fact_requisition"]
     figures = stack(
         requisitions.where(is_open_on(F.lit(last_day))).agg(F.count("*").alias("open_reqs")),
         monthly_median(requisitions.where(in_month("close_date", month))),
         offer_acceptance(tables["fact_offer"].where(in_month("offer_date", month))),
         sla_compliance(tables["fact_stage_event"].where(in_month("event_ts", month, "timestamp_ntz"))),
-        costs.where(F.col("slice_type") == "all"),
-        agency_reliance(hires.where(in_month("start_date", month)), applications, tables["dim_source"]),
+        _sourcing_kpis(tables, last_day),
     )
     return figures.agg(F.lit(first_day).alias(MONTH), *(F.max(name).alias(name) for name in _KPIS))
 
 
+def _sourcing_kpis(tables: Tables, last_day: date) -> DataFrame:
+    """The latest cost per hire and the month's agency reliance, from one crediting of the hires."""
+    hires = attributed_hires(tables["fact_hire_hris"].where(F.col("start_date") <= last_day), tables["fact_application"])
+    spend = spend_monthly(tables["fact_job_board_daily"].where(F.col("date") <= last_day))
+    cells = with_source_class(hires.join(spend, list(GRAIN), "full"), tables["dim_source"])
+    months = cells.groupBy(MONTH).agg(
+        F.sum("total_spend_usd").alias("total_spend_usd"),
+        total("hire_count", is_tagged() & F.col("daily_rows").isNotNull()).alias("advertised_hires"),
+        ratio(total("hire_count", F.col("is_agency")) * 100, total("hire_count")).alias("agency_percent"),
+    )
+    cost = cost_per("advertised_hires")
+    return months.agg(
+        F.max_by(cost, F.when(cost.isNotNull(), F.col(MONTH))).alias("cost_per_hire"),
+        F.max(F.when(in_month(MONTH, last_day), F.col("agency_percent"))).alias("agency_reliance_percent"),
+    )
+
+
 def quarterly_review(tables: Tables) -> DataFrame:
     """Time to fill, offer acceptance and SLA compliance per calendar quarter and facility region.
 

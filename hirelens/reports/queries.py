@@ -163,6 +163,12 @@ def stability_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.stability_by_segment(outcomes, raw.sources)
 
 
+def volume_stability_tradeoff(spark: SparkSession, source_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Show whether months of many hires bring more early attrition, within each source and across them."""
+    raw = SourceTables(spark, source_dir)
+    return retention.volume_tradeoff(raw.hires, raw.applications, as_of)
+
+
 def decline_reason_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order the reasons for which each source's candidates turn offers down."""
     raw = SourceTables(spark, source_dir)

@@ -1,19 +1,21 @@
 """Which hires stay, and which offers are turned down and why."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.conditions import is_forward
 from hirelens.functions.dates import quarter_of
-from hirelens.functions.numbers import ratio
+from hirelens.functions.numbers import ratio, total
 from hirelens.functions.rules import SNAPSHOT_DATE
 from hirelens.functions.text import label, label_or_unknown
-from hirelens.marts.attribution import attribute
+from hirelens.marts.attribution import attribute, hire_tallies
 from hirelens.operators.frames import records, sum_by
+from hirelens.operators.joins import lookup
 from hirelens.operators.ranking import rank_by_count
+from hirelens.runtime import materialize
 from hirelens.sources.entities import follow, one_row_per, with_facility, with_role, with_source_class
 from hirelens.sources.tables import Tables
 
@@ -22,6 +24,11 @@ RETENTION_HORIZONS = (90, 180, 365)
 # Shown in the cube for a slicer that is not applied.
 ALL = "All"
 
+# Leaving within this many days is early attrition, so a more recent hire cannot be judged yet.
+EARLY_ATTRITION_DAYS = 90
+
+_OUTCOME_COUNTS = ("hires", "early_attrition_hires_90d", "offers", "declined_offers")
+
 
 def stability_by_segment(outcomes: DataFrame, sources: DataFrame) -> DataFrame:
     """Early attrition and declines per source, agency status and paid status.
@@ -29,15 +36,19 @@ def stability_by_segment(outcomes: DataFrame, sources: DataFrame) -> DataFrame:
     `outcomes` holds the quality mart's counts per source, by month or not. Rates are taken from
     the summed counts and are never means of monthly rates.
     """
-    counts = ("hires", "early_attrition_hires_90d", "offers", "declined_offers")
-    classified = with_source_class(sum_by(outcomes.select("source_id", *counts), "source_id"), sources)
+    totals = sum_by(outcomes.select("source_id", *_OUTCOME_COUNTS), "source_id")
+    return segment_rates(with_source_class(totals, sources))
+
+
+def segment_rates(classified: DataFrame) -> DataFrame:
+    """`stability_by_segment` from counts that already carry their source's `is_agency` and `paid_status`."""
     segments = {
         "source": F.col("source_id"),
         "agency": F.when(F.col("is_agency"), "agency").otherwise("non_agency"),
         "paid": F.col("paid_status"),
     }
     entries = records({"segment_type": kind, "segment": value} for kind, value in segments.items())
-    return sum_by(classified.select(F.inline(entries), *counts), "segment_type", "segment").select(
+    return sum_by(classified.select(F.inline(entries), *_OUTCOME_COUNTS), "segment_type", "segment").select(
         "segment_type",
         "segment",
         "hires",
@@ -49,6 +60,38 @@ def stability_by_segment(outcomes: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def volume_tradeoff(hires: DataFrame, applications: DataFrame, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Per source and over all of them: early attrition in months of many hires against months of few.
+
+    A point is a source's starting month. It is of high volume if it has more hires than the mean point
+    of its slice. `correlation` is Pearson's, of the points' volumes and rates; null if either is constant.
+    """
+    judged = hires.where(F.col("start_date") <= as_of - timedelta(days=EARLY_ATTRITION_DAYS))
+    slices = records([{"slice_type": "source", "slice_id": F.col("source_id")}, {"slice_type": "all", "slice_id": "ALL"}])
+    credited = attribute(hire_tallies(judged), applications, ["source_id"])
+    points = materialize(credited.select(F.inline(slices), "hires", F.col("early_attrition_hires_90d").alias("leavers")))
+    keys = ["slice_type", "slice_id"]
+    means = points.groupBy(*keys).agg(F.avg("hires").alias("mean_volume"))
+
+    def attrition(where: Column) -> Column:
+        return ratio(total("leavers", where), total("hires", where))
+
+    is_high, rate = F.col("hires") > F.col("mean_volume"), ratio("leavers", "hires")
+    both_vary = (F.min("hires") < F.max("hires")) & (F.min(rate) < F.max(rate))
+    correlation = ratio(F.covar_pop("hires", rate), F.stddev_pop("hires") * F.stddev_pop(rate))
+    return (
+        lookup(points, means, keys)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("source_months"),
+            F.sum("hires").alias("hires"),
+            attrition(is_high).alias("high_volume_attrition_rate"),
+            attrition(~is_high).alias("low_volume_attrition_rate"),
+            F.when(both_vary, F.round(correlation, 6)).alias("correlation"),
+        )
+    )
+
+
 def decline_reason_ranking(reasons: DataFrame) -> DataFrame:
     """From the decline reason mart: each source's reasons over all time, with their share and rank."""
     unified = reasons.select("source_id", F.upper("decline_reason").alias("decline_reason"), "declined_offers")

@@ -45,15 +45,24 @@ def latest_cost_per_hire(
     """
     spend = spend_monthly(job_board.where(F.col("date") <= as_of))
     cells = spend.join(attributed_hires(hires, applications.where(is_tagged())), list(GRAIN), "left")
-    months = sum_by(_sliced(cells, MONTH, "total_spend_usd", "hire_count", overall=True), *SLICE, MONTH)
-    figures = F.struct(MONTH, money("total_spend_usd"), F.col("hire_count").alias("total_hires"))
-    latest = months.dropna().groupBy(*SLICE).agg(F.max(figures).alias("latest"))
+    return latest_costs(cells.withColumnRenamed("hire_count", "total_hires"))
+
+
+def latest_costs(cells: DataFrame) -> DataFrame:
+    """`latest_cost_per_hire` from the spend and hires per month, source and campaign, as the spend mart has them."""
+    months = sum_by(_sliced(cells, MONTH, "total_spend_usd", "total_hires", overall=True), *SLICE, MONTH)
+    figures = F.struct(MONTH, money("total_spend_usd"), "total_hires")
+    latest = months.dropna().where(F.col("total_hires") > 0).groupBy(*SLICE).agg(F.max(figures).alias("latest"))
     return latest.select(*SLICE, "latest.*").withColumn("cost_per_hire", cost_per("total_hires"))
 
 
 def agency_reliance(hires: DataFrame, applications: DataFrame, sources: DataFrame) -> DataFrame:
     """Per starting month, the percentage of hires that came through an agency."""
-    credited = with_source_class(attribute(hire_tallies(hires), applications, ["source_id"]), sources)
+    return agency_shares(with_source_class(attribute(hire_tallies(hires), applications, ["source_id"]), sources))
+
+
+def agency_shares(credited: DataFrame) -> DataFrame:
+    """`agency_reliance` from any rows of a month, its `hires` and whether their source `is_agency`."""
     everyone, through_agency = total("hires"), total("hires", F.col("is_agency"))
     return credited.groupBy(MONTH).agg(
         everyone.alias("hires"),

@@ -5,7 +5,7 @@ non-null value: text by code point, false before true. Attributes that a job doe
 pruned from the scan.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import label, label_or_unknown, trimmed
@@ -58,11 +58,16 @@ def with_role(rows: DataFrame, roles: DataFrame) -> DataFrame:
     return found.withColumn("specialty", label_or_unknown("specialty"))
 
 
-def with_source_class(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add `is_agency` and `paid_status` (paid, non_paid or unknown) to rows that have a source_id."""
+def source_class() -> dict[str, Column]:
+    """From a source's type and paid flag: `is_agency`, and `paid_status` as paid, non_paid or unknown."""
     paid = F.col("is_paid")
-    return lookup(rows, source_profiles(sources), "source_id").select(
-        *rows.columns,
-        label("source_type").eqNullSafe("AGENCY").alias("is_agency"),
-        F.when(paid, "paid").when(~paid, "non_paid").otherwise("unknown").alias("paid_status"),
-    )
+    return {
+        "is_agency": label("source_type").eqNullSafe("AGENCY"),
+        "paid_status": F.when(paid, "paid").when(~paid, "non_paid").otherwise("unknown"),
+    }
+
+
+def with_source_class(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of `source_class` to rows that have a source_id."""
+    classes = (column.alias(name) for name, column in source_class().items())
+    return lookup(rows, source_profiles(sources), "source_id").select(*rows.columns, *classes)

@@ -155,6 +155,32 @@ RECRUITER_CAPACITY = TableSpec(
     ),
 )
 
+APPLICATION_LIFECYCLE = TableSpec(
+    "fact_application_lifecycle",
+    key=("application_id",),
+    fields=(
+        Field("application_id", "string", required=True),
+        *(Field(name, "string") for name in ("candidate_id", "req_id")),
+        *(Field(name, "string", required=True) for name in ("source_id", "campaign_id", "region", "specialty")),
+        *(
+            Field(f"{milestone}_date", "date")
+            for milestone in ("apply", "screen", "interview", "offer", "accepted_offer", "start", "termination")
+        ),
+        Field("days_to_offer", "int"),
+        Field("days_to_start", "int"),
+    ),
+)
+
+MARTS = (
+    ENTERPRISE_HEALTH,
+    STAFFING_RISK,
+    SPEND_EFFECTIVENESS,
+    QUALITY_STABILITY,
+    OFFER_DECLINE_REASONS,
+    RECRUITER_CAPACITY,
+)
+PUBLISHED = (DIM_SPECIALTY, DIM_REGION, DIM_RECRUITER, *MARTS, APPLICATION_LIFECYCLE)
+
 # What the raw offer and job-board loads would have to meet to be stored under constraints.
 OFFER_LOAD = TableSpec(
     "fact_offer",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.catalog import QUERIES
 from hirelens.marts.health import enterprise_health
+from hirelens.session import JOIN_SETTINGS
 from hirelens.sources.entities import follow
 from hirelens.sources.tables import SourceTables
 from tests.ahead import run_ahead
@@ -62,6 +63,20 @@ def test_the_scorecard_pushes_its_month_into_the_event_scan(unbroadcast, sample_
     assert "GreaterThanOrEqual(event_ts,2026-03-01" in scan and "LessThan(event_ts,2026-04-01" in scan
 
 
+@pytest.mark.parametrize(
+    ("query", "table"), [("executive_scorecard", "fact_application"), ("stage_sequence_breaks", "fact_stage_event")]
+)
+def test_the_largest_input_is_scanned_once(unbroadcast, sample_dir, capsys, query, table):
+    assert len(scans_of(table, plan_of(QUERIES[query](unbroadcast, sample_dir), capsys))) == 1
+
+
+def test_any_session_is_asked_to_split_hot_keys_unless_it_says_otherwise(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1g")
+    SourceTables(session, sample_dir)
+    assert [session.conf.get(key) for key in JOIN_SETTINGS] == ["true", "1g"]
+
+
 def test_following_a_hot_key_is_split_over_tasks(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -96,3 +96,35 @@ def test_a_single_build_returns_rows_and_reports_even_if_refused(spark, tmp_path
     listing = warehouse.report("dim_region_listing").read().collect()
     assert [row.region_name for row in listing] == ["Z", "x" * 101, "Unknown"]
     assert warehouse.report("dim_region_gaps").read().count() == 0
+
+
+def test_a_single_build_never_leaves_keys_that_do_not_fit(spark, tmp_path, warehouse):
+    in_the_west = {
+        "dim_facility": arrow_table("dim_facility", "facility_id region", ("F", "West")),
+        "dim_recruiter": arrow_table("dim_recruiter", "recruiter_id region", ("R", "West")),
+        "fact_requisition": arrow_table("fact_requisition", "facility_id open_date", ("F", "2024-01-01")),
+    }
+    west = write_sources(tmp_path / "west", **in_the_west)
+    east = write_sources(tmp_path / "east", **in_the_west, fact_candidate=arrow_table("fact_candidate", "region", "East"))
+
+    def region_of_the_backlog():
+        keyed = warehouse.table("fact_staffing_risk").read().join(warehouse.table("dim_region").read(), "region_key")
+        return rows_of(keyed.select("region_key", "region_name"))
+
+    def refusals(table):
+        return warehouse.table(table).current(include_refused=True).notes["refusals"]
+
+    for build in (queries.build_staffing_risk, queries.build_dim_region, queries.build_dim_recruiter):
+        build(spark, west, warehouse.location.uri)
+    assert region_of_the_backlog() == [(1, "West")]
+    assert refusals("dim_region") == refusals("dim_recruiter_conformed") == []
+
+    assert queries.build_staffing_risk(spark, east, warehouse.location.uri).first().region_key == 2
+    queries.build_dim_recruiter(spark, east, warehouse.location.uri)
+    queries.build_dim_region(spark, east, warehouse.location.uri)
+    assert region_of_the_backlog() == [(1, "West")]
+    assert refusals("fact_staffing_risk") == ["the stored dim_region has other keys; run a refresh"]
+    assert refusals("dim_recruiter_conformed") and refusals("dim_region")
+
+    queries.refresh_warehouse(spark, east, warehouse.location.uri)
+    assert region_of_the_backlog() == [(2, "West")]

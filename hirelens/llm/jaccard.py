@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, from an exact Jaccard join on word shingles.
 
-Candidates share a prefix signature (see `prefixes`) and are verified on their whole sets, a tile of
+Candidates share prefix signatures (see `prefixes`) and are verified on their whole sets, a tile of
 documents at a time. Only groups are asked for, so a candidate pair that is already connected needs
 no verifying. A first round sets every document beside one pivot, which connects a large group of
 near copies in linear time. A second round verifies every candidate pair that is still apart.
@@ -12,13 +12,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.errors import InputError
 from hirelens.llm.components import spread_minimum, unite, with_roots
 from hirelens.llm.frames import broadcast_if_few, digest, text_or_empty, unused_name
-from hirelens.llm.prefixes import signatures
+from hirelens.llm.prefixes import least_shared, signatures
 from hirelens.llm.shingles import COUNTERS, frequency_classes, shingle_sets
 from hirelens.llm.tasks import map_texts, slices
 from hirelens.llm.terms import cut_list, record
@@ -63,9 +63,8 @@ def near_duplicate_groups(
 
     # Exact copies become one node, named after one of their rows.
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest", "row")
-    nodes = materialize(
-        rows.where(F.col("size") > 0).groupBy("digest", "bytes").agg(F.min("row").alias("node"), F.min(rank).alias("first"))
-    )
+    copies = rows.where(F.col("size") > 0).groupBy("digest", "bytes", "least_shared")
+    nodes = materialize(copies.agg(F.min("row").alias("node"), F.min(rank).alias("first")))
     postings = _shared_postings(rows, nodes)
     verify = partial(_verify, texts, nodes, partial(_links_in_tile, width=width, threshold=exact))
 
@@ -107,16 +106,21 @@ def drop_near_duplicates(
 
 
 def _sign(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each row's `doc_id`, the `digest` and `bytes` of its text, the `size` of its set, and its `prefix`."""
+    """Each row's `doc_id`, the `digest` and `bytes` of its text, and its set's `size`, `least_shared` and `prefix`."""
     classes = texts.sparkSession.sparkContext.broadcast(frequency_classes(texts.select("text"), width))
 
     def sign(part: pa.Array) -> pa.StructArray:
         sets = shingle_sets(part, width)
         keys, reaches = zip(*(signatures(tokens, classes.value[tokens & (COUNTERS - 1)], threshold) for tokens in sets))
-        entries = record(signature=np.concatenate(keys), reach=np.concatenate(reaches).clip(max=2**31 - 1).astype(np.int32))
-        return record(size=np.array([*map(len, sets)], np.int32), prefix=cut_list(entries, np.array([*map(len, keys)])))
-
-    signed = map_texts(sign, "size int, prefix array<struct<signature:long, reach:int>>", F.col("text"))
+        reach = np.concatenate(reaches).clip(max=np.iinfo(np.int32).max).astype(np.int32)
+        return record(
+            size=np.array([len(tokens) for tokens in sets], np.int32),
+            least_shared=np.array([least_shared(len(tokens), threshold) for tokens in sets], np.int32),
+            prefix=cut_list(record(signature=np.concatenate(keys), reach=reach), np.array([*map(len, keys)])),
+        )
+
+    schema = "size int, least_shared int, prefix array<struct<signature:long, reach:int>>"
+    signed = map_texts(sign, schema, F.col("text"))
     return texts.select(
         "doc_id", digest("text").alias("digest"), F.octet_length("text").alias("bytes"), signed.alias("signed")
     ).select("doc_id", "digest", "bytes", "signed.*")
@@ -127,8 +131,16 @@ def _shared_postings(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     copies = materialize(lookup(rows, nodes, "digest").where(F.col("row") != F.col("node")).select("row"))
     distinct = rows.join(broadcast_if_few(copies), "row", "left_anti")
     postings = distinct.select(F.col("row").alias("node"), "size", F.inline("prefix"))
-    shared = postings.groupBy("signature").count().where(F.col("count") > 1).select("signature")
-    return materialize(lookup(postings, shared, "signature", "left_semi"))
+    # The counters vouch that few nodes hold a rare token, so one shuffle does. Only a combination can be a hot key.
+    rare, combined = postings.where(F.col("signature") >= 0), postings.where(F.col("signature") < 0)
+    holders = F.count("*").over(Window.partitionBy("signature"))
+    shared = combined.groupBy("signature").count().where(F.col("count") > 1).select("signature")
+    return materialize(
+        stack(
+            rare.withColumn("holders", holders).where(F.col("holders") > 1).drop("holders"),
+            lookup(combined, shared, "signature", "left_semi"),
+        )
+    )
 
 
 def _pivot_tiles(postings: DataFrame, nodes: DataFrame, cell_bytes: int) -> DataFrame:
@@ -144,7 +156,7 @@ def _pivot_tiles(postings: DataFrame, nodes: DataFrame, cell_bytes: int) -> Data
         candidates.groupBy("node", F.col("pivot.node").alias("family"))
         .count()
         .groupBy("node")
-        .agg(F.max(F.struct("count", "family"))["family"].alias("family"))
+        .agg(F.max(F.struct("count", "family"))["family"].alias("family"), F.sum("count").alias("count"))
     )
     members = _in_cells(followers, nodes, cell_bytes)
     # Cells also overlap along a tree, so that a family holds together even if its pivot links with nobody.
@@ -176,19 +188,22 @@ def _remaining_tiles(postings: DataFrame, nodes: DataFrame, cell_bytes: int) ->
     contested = lookup(postings, lists.where(F.col("all.low") != F.col("all.high")), "signature", "inner")
     contested = materialize(contested.where(may_link("all")).drop("all"))
 
-    busiest = contested.groupBy("node", "root").agg(F.max(F.struct("holders", "signature")).alias("busiest"))
-    crowds = (F.col("busiest.holders") > CROWD) & (F.col("count") < CROWD * CROWD)
-    families = lookup(busiest, busiest.groupBy("root").count(), "root").select(
-        "node", F.when(crowds, F.col("busiest.signature")).otherwise(F.col("root")).alias("family")
+    busiest = contested.groupBy("node", "root").agg(
+        F.max(F.struct("holders", "signature")).alias("busiest"), F.count("*").alias("count")
+    )
+    crowds = (F.col("busiest.holders") > CROWD) & (F.col("members") < CROWD * CROWD)
+    families = lookup(busiest, busiest.groupBy("root").agg(F.count("*").alias("members")), "root").select(
+        "node", "count", F.when(crowds, F.col("busiest.signature")).otherwise(F.col("root")).alias("family")
     )
-    placed = materialize(lookup(contested, _in_cells(families, nodes, cell_bytes), "node"))
+    placed = materialize(lookup(contested, _in_cells(families, nodes, cell_bytes), "node", "inner"))
 
     others = placed.groupBy("signature", F.struct("family", "cells").alias("partner")).agg(summary("other"))
     meetings = lookup(placed, others, "signature", "inner").where(may_link("other"))
     own, other = F.struct("family", "cell"), F.struct("partner.family", F.col("other_cell").alias("cell"))
     return (
-        meetings.select("node", "family", "cell", "partner")
-        .distinct()
+        meetings.groupBy("node", "least_shared", "family", "cell", "partner")
+        .count()
+        .where(F.col("count") >= F.col("least_shared"))
         .withColumn("other_cell", F.explode(F.sequence(F.lit(0), F.col("partner.cells") - 1)))
         .select(F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"), "node")
     )
@@ -200,19 +215,25 @@ def _may_match(other: str) -> Column:
 
 
 def _in_cells(members: DataFrame, nodes: DataFrame, cell_bytes: int) -> DataFrame:
-    """Deal each `family` of nodes into as many `cells` as its texts need, and add each node's `cell`."""
-    members = materialize(members.join(nodes.select("node", "bytes"), "node"))
+    """Deal each `family` of nodes into as many `cells` as its texts need, and add each node's `cell`.
+
+    A node whose `count` of shared signatures is too low for any link is left out.
+    """
+    described = members.join(nodes.select("node", "bytes", "least_shared"), "node")
+    members = materialize(described.where(F.col("count") >= F.col("least_shared")).drop("count"))
     weight = F.least(F.greatest(F.col("bytes") / cell_bytes, F.lit(1 / 256)), F.lit(1))
     sizes = members.groupBy("family").agg(F.ceil(F.sum(weight)).alias("cells"))
-    return lookup(members, sizes, "family").select("node", "family", "cells", F.pmod(F.xxhash64("node"), "cells").alias("cell"))
+    return lookup(members, sizes, "family").withColumn("cell", F.pmod(F.xxhash64("node"), "cells")).drop("bytes")
 
 
-def _verify(texts: DataFrame, nodes: DataFrame, find_links: Callable[[pa.Table], pa.Table], seats: DataFrame) -> DataFrame:
+def _verify(
+    texts: DataFrame, nodes: DataFrame, find_links: Callable[[pa.Table], pa.Table], seats: DataFrame
+) -> DataFrame:
     """Fetch the text of each `node` to its `tile`, and return the links, `a` and `b`, found there."""
     seats = materialize(seats)
-    wanted = materialize(nodes.join(seats, "node", "left_semi").select("digest", "node"))
+    wanted = materialize(nodes.join(seats.select("node").distinct(), "node").select("digest", "node"))
     fetched = texts.select(digest("text").alias("digest"), "text").join(broadcast_if_few(wanted), "digest")
-    tiles = lookup(seats, fetched.select("node", "text").dropDuplicates(["node"]), "node", "inner")
+    tiles = lookup(broadcast_if_few(seats), fetched.select("node", "text").dropDuplicates(["node"]), "node", "inner")
     return tiles.groupBy("tile").applyInArrow(lambda tile: find_links(tile), "a long, b long")
 
 

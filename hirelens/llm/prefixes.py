@@ -5,6 +5,9 @@ ordered by class, rare ones first, and then by hash. A token of class k - 1 is i
 combinations of k tokens from its band, a range of hashes. Two sets that share no combination have
 at most k - 1 tokens of any band in common, so each further token of a band proves a miss. A prefix
 is extended until it proves more misses than the threshold allows.
+
+Long texts share a few signatures by chance. So a prefix is extended by some spare tokens more, each
+of which obliges a similar set to share one more signature.
 """
 
 import math
@@ -15,36 +18,53 @@ import numpy as np
 from hirelens.llm.shingles import SHINGLE_BITS
 from hirelens.llm.terms import places_within
 
-CLASSES = 3
+# The least threshold at which a class is indexed by pairs, and by triples. Lower thresholds leave room
+# for so few bands that each would hold too many combinations.
+COMBINED_FROM = (Fraction(1, 2), Fraction(3, 4))
+CLASSES = 1 + len(COMBINED_FROM)
+
+# A prefix gets one spare token for this many that a similar set must share.
+TOKENS_PER_SPARE = 32
 
 # Up to this many tokens of a set prove nothing, per band over all classes.
 _IDLE_PER_BAND = sum(range(CLASSES))
 _MIXER = np.int64(0x2545F4914F6CDD1D)
+_SIGN_BIT = np.iinfo(np.int64).min
 
 
 def signatures(tokens: np.ndarray, classes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of a set of ascending `tokens`, and each one's reach.
 
-    A signature's reach is the size of the largest set that can still be similar if this is the first
-    signature that the two share. The last signature stands for the whole set, and so gathers its copies.
+    A signature's reach is the size of the largest set that can still be similar, given the misses proved
+    before it. Two similar sets share `least_shared` signatures for which each is within the other's reach.
+    A rare token is its own signature, and all other signatures are negative.
     """
     size = len(tokens)
     if not size:
         return tokens, tokens
-    overlap = math.ceil(threshold * size)
-    allowed = size - overlap
+    overlap, spares = math.ceil(threshold * size), _spares(size, threshold)
+    allowed = size - overlap + spares
     rare = tokens[classes == 0]
-    # A pair uses the bands that suit its smaller set, which has from `overlap` to `size` tokens.
-    levels = range(_level(overlap, threshold), _level(size, threshold) + 1)
 
     found = [(rare[: allowed + 1], np.arange(min(len(rare), allowed + 1)))]
     if len(rare) <= allowed:
         by_class = [tokens[classes == number] for number in range(1, CLASSES)]
-        for level in levels:
-            found += _extend(by_class, level, len(rare), allowed)
-    keys, misses = map(np.concatenate, zip(*found))
-    reach = (size - misses) * (threshold.numerator + threshold.denominator) // threshold.numerator - size
-    return np.append(keys, ~np.bitwise_xor.reduce(tokens)), np.append(reach, size)
+        # A pair uses the bands that suit its smaller set, which has from `overlap` to `size` tokens.
+        for level in range(_level(overlap, threshold), _level(size, threshold) + 1):
+            most_others = sum(threshold >= least for least in COMBINED_FROM) if level >= 0 else 0
+            found += _extend(by_class, level, most_others, len(rare), allowed)
+    keys, proved = map(np.concatenate, zip(*found))
+    most_shared = size - np.maximum(proved - spares, 0)
+    return keys, most_shared * (threshold.numerator + threshold.denominator) // threshold.numerator - size
+
+
+def least_shared(size: int, threshold: Fraction) -> int:
+    """How many signatures a set of this size shares with even the smallest set that is similar to it."""
+    return 1 + _spares(math.ceil(threshold * size), threshold)
+
+
+def _spares(size: int, threshold: Fraction) -> int:
+    return (math.ceil(threshold * size) - 1) // TOKENS_PER_SPARE
 
 
 def _level(size: int, threshold: Fraction) -> int:
@@ -52,22 +72,27 @@ def _level(size: int, threshold: Fraction) -> int:
 
     It is -1 for a set so small that only single tokens will do.
     """
-    return ((math.ceil(threshold * size) - 1) // _IDLE_PER_BAND).bit_length() - 1
+    return ((math.ceil(threshold * size) - 1 - _spares(size, threshold)) // _IDLE_PER_BAND).bit_length() - 1
 
 
-def _extend(by_class: list[np.ndarray], level: int, misses: int, allowed: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Carry a prefix on through the frequent classes: their signatures, with the misses proved before each."""
+def _extend(
+    by_class: list[np.ndarray], level: int, most_others: int, misses: int, allowed: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Carry a prefix on through the frequent classes: their signatures, with the misses proved before each.
+
+    A token is combined with every choice of as many earlier tokens of its band as its class says.
+    """
     found = []
-    for others, tokens in enumerate(by_class, 1):
-        others = others if level >= 0 else 0
+    for token_class, tokens in enumerate(by_class, 1):
+        others = min(token_class, most_others)
         bands = tokens >> SHINGLE_BITS - level
         earlier = np.arange(len(tokens)) - np.searchsorted(bands, bands)
         last = np.flatnonzero(earlier >= others)[: allowed + 1 - misses]
-        keys, proved = tokens[last], misses + np.arange(len(last))
+        keys, proved = tokens[last] + level, misses + np.arange(len(last))
         misses += len(last)
         for _ in range(others):
             choices = earlier[last]
             last = np.repeat(last, choices) - 1 - places_within(choices)
-            keys, proved = (np.repeat(keys, choices) + level) * _MIXER + tokens[last], np.repeat(proved, choices)
-        found.append((keys, proved))
+            keys, proved = np.repeat(keys, choices) * _MIXER + tokens[last], np.repeat(proved, choices)
+        found.append((keys | _SIGN_BIT, proved))
     return found

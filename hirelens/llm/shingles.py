@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from hirelens.llm.tasks import ship_library, slices
-from hirelens.llm.terms import cut_bytes, sorted_distinct, split_words
+from hirelens.llm.terms import sorted_distinct, split_words
 
 # A shingle is known by a hash of this many bits, which leaves room in a long for its class.
 SHINGLE_BITS = 61
@@ -63,14 +63,15 @@ def frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
             for (part,) in slices(batch[0]):
                 np.add.at(counts, np.concatenate(shingle_sets(part, width)) & (COUNTERS - 1), 1)
         if counts.any():
-            stripes = cut_bytes(counts, np.linspace(0, counts.nbytes, STRIPES + 1, dtype=np.int64))
+            # Counts within a task are small, so each stripe travels in the narrowest type that holds it.
+            stripes = [row.astype(np.min_scalar_type(row.max())).tobytes() for row in counts.reshape(STRIPES, -1)]
             yield pa.record_batch({"stripe": np.arange(STRIPES), "counts": stripes})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(COUNTERS // STRIPES, np.int64))
         for batch in batches:
-            for stripe, counts in zip(batch["stripe"].to_pylist(), batch["counts"]):
-                sums[stripe] += np.frombuffer(counts.as_buffer(), np.int64)
+            for stripe, counts in zip(batch["stripe"].to_pylist(), batch["counts"].to_pylist()):
+                sums[stripe] += np.frombuffer(counts, f"u{len(counts) * STRIPES // COUNTERS}").astype(np.int64)
         if sums:
             yield pa.record_batch({"stripe": list(sums), "counts": [counts.tobytes() for counts in sums.values()]})
 

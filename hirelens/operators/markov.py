@@ -57,7 +57,8 @@ def _independent(passable: DataFrame, steps: DataFrame) -> DataFrame:
     """The states that cost less than all their passable neighbours, so that no two of them are adjacent."""
     costs = passable.select("state", "cost")
     rivals = lookup(lookup(steps, costs, "state", "inner"), costs.toDF("target", "other_cost"), "target", "inner")
-    return passable.join(rivals.select(F.greatest("cost", "other_cost").state.alias("state")).distinct(), "state", "anti")
+    costlier = rivals.select(F.greatest("cost", "other_cost").state.alias("state")).distinct()
+    return passable.join(costlier, "state", "left_anti")
 
 
 def _bypass(steps: DataFrame, eliminated: DataFrame) -> DataFrame:

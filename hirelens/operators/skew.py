@@ -41,7 +41,8 @@ def salted_join(
     renames = {key: f"_other_{key}" for key in (*keys, "_left", "_right")}
     same_part = [F.col(key) == F.col(renamed) for key, renamed in renames.items()]
     others = dealt(right, "_right", "_left").withColumnsRenamed(renames)
-    return dealt(left, "_left", "_right").join(others, [*same_part, condition], how).drop("_left", "_right", *renames.values())
+    joined = dealt(left, "_left", "_right").join(others, [*same_part, condition], how)
+    return joined.drop("_left", "_right", *renames.values())
 
 
 def repeat_rows(rows: DataFrame, copies: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:

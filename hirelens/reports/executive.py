@@ -48,7 +48,8 @@ def scorecard(tables: Tables, month: date = SNAPSHOT_DATE) -> DataFrame:
 
 def _sourcing_kpis(tables: Tables, last_day: date) -> DataFrame:
     """The latest cost per hire and the month's agency reliance, from one crediting of the hires."""
-    hires = attributed_hires(tables["fact_hire_hris"].where(F.col("start_date") <= last_day), tables["fact_application"])
+    started = tables["fact_hire_hris"].where(F.col("start_date") <= last_day)
+    hires = attributed_hires(started, tables["fact_application"])
     spend = spend_monthly(tables["fact_job_board_daily"].where(F.col("date") <= last_day))
     cells = with_source_class(hires.join(spend, list(GRAIN), "full"), tables["dim_source"])
     months = cells.groupBy(MONTH).agg(

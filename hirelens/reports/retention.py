@@ -67,9 +67,10 @@ def volume_tradeoff(hires: DataFrame, applications: DataFrame, as_of: date = SNA
     of its slice. `correlation` is Pearson's, of the points' volumes and rates; null if either is constant.
     """
     judged = hires.where(F.col("start_date") <= as_of - timedelta(days=EARLY_ATTRITION_DAYS))
-    slices = records([{"slice_type": "source", "slice_id": F.col("source_id")}, {"slice_type": "all", "slice_id": "ALL"}])
+    ids = {"source": F.col("source_id"), "all": "ALL"}
+    slices = F.inline(records({"slice_type": kind, "slice_id": value} for kind, value in ids.items()))
     credited = attribute(hire_tallies(judged), applications, ["source_id"])
-    points = materialize(credited.select(F.inline(slices), "hires", F.col("early_attrition_hires_90d").alias("leavers")))
+    points = materialize(credited.select(slices, "hires", F.col("early_attrition_hires_90d").alias("leavers")))
     keys = ["slice_type", "slice_id"]
     means = points.groupBy(*keys).agg(F.avg("hires").alias("mean_volume"))
 

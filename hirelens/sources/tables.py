@@ -87,7 +87,8 @@ def _verify(spark: SparkSession, locations: Mapping[str, Location]) -> None:
         return spark.read.schema(schema_of(table)).parquet(location.uri).inputFiles() if location.exists() else []
 
     files = dict(zip(locations, concurrently(spark, list_files, locations), strict=True))
-    problems = [f"table {name} is missing: there is no file at {locations[name].uri}" for name in files if not files[name]]
+    missing = [name for name in files if not files[name]]
+    problems = [f"table {name} is missing: there is no file at {locations[name].uri}" for name in missing]
     examples = one_file_per_layout(spark, files)
     for differences in concurrently(spark, lambda example: _differences(*example, locations[example[0]]), examples):
         problems += differences

@@ -105,7 +105,8 @@ def test_a_single_build_never_leaves_keys_that_do_not_fit(spark, tmp_path, wareh
         "fact_requisition": arrow_table("fact_requisition", "facility_id open_date", ("F", "2024-01-01")),
     }
     west = write_sources(tmp_path / "west", **in_the_west)
-    east = write_sources(tmp_path / "east", **in_the_west, fact_candidate=arrow_table("fact_candidate", "region", "East"))
+    candidate = arrow_table("fact_candidate", "region", "East")
+    east = write_sources(tmp_path / "east", **in_the_west, fact_candidate=candidate)
 
     def region_of_the_backlog():
         keyed = warehouse.table("fact_staffing_risk").read().join(warehouse.table("dim_region").read(), "region_key")

@@ -38,7 +38,9 @@ def test_every_wrong_column_is_named_and_nothing_is_stored(spark, tmp_path, ware
 @pytest.mark.parametrize(
     ("name", "values", "problem"), [("speciality", ["Urology"], "missing"), ("specialty", [7], "bigint, not string")]
 )
-def test_one_bad_file_among_good_ones_is_named_and_nothing_is_stored(spark, tmp_path, warehouse, job, name, values, problem):
+def test_one_bad_file_among_good_ones_is_named_and_stops_the_job(
+    spark, tmp_path, warehouse, job, name, values, problem
+):
     for table in CORE_TABLES:
         (tmp_path / f"{table}.parquet").mkdir()
         pq.write_table(arrow_table(table), tmp_path / f"{table}.parquet" / "a.parquet")
@@ -53,7 +55,8 @@ def test_one_bad_file_among_good_ones_is_named_and_nothing_is_stored(spark, tmp_
 def test_a_column_may_be_spelled_out_by_the_folders_of_a_table(spark, raw, tmp_path):
     days = raw("fact_job_board_daily", "date clicks", ("2024-01-01", 1), ("2024-01-02", 2))
     days.write.partitionBy("date").parquet(str(tmp_path / "days"))
-    assert rows_of(read_verified(spark, tmp_path / "days", "fact_job_board_daily").select(days.columns)) == rows_of(days)
+    verified = read_verified(spark, tmp_path / "days", "fact_job_board_daily")
+    assert rows_of(verified.select(days.columns)) == rows_of(days)
 
 
 def test_a_file_that_the_executors_cannot_open_is_vouched_for_by_no_other(spark):

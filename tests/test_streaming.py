@@ -150,9 +150,10 @@ def test_a_batch_leaves_the_files_of_untouched_months_alone(tmp_path, warehouse)
 
 @pytest.mark.parametrize("hire_id", ["'H'", "string(id)"], ids=["copies of one hire", "hires of one application"])
 def test_very_many_hires_are_all_matched_and_spread_over_tasks(spark, hire_id):
-    hires = spark.range(400_000).selectExpr("'A' AS application_id", f"{hire_id} AS hire_id", "DATE '2024-03-01' AS start_date")
+    application = "'A' AS application_id"
+    hires = spark.range(400_000).selectExpr(application, f"{hire_id} AS hire_id", "DATE '2024-03-01' AS start_date")
     offers = spark.range(3).selectExpr(
-        "'O' AS offer_id", "'A' AS application_id", "DATE '2024-02-01' AS offer_date", "date(NULL) AS proposed_start_date"
+        application, "'O' AS offer_id", "DATE '2024-02-01' AS offer_date", "date(NULL) AS proposed_start_date"
     )
     per_task = match_starts(offers, hires).groupBy(F.spark_partition_id()).agg(F.count("hire_id")).collect()
     pairs = [count for _, count in per_task]

@@ -99,7 +99,12 @@ YEAR_APART = {
 
 # Application A is listed twice, so its offers and hires count twice wherever they are credited.
 SOURCED = {
-    "dim_source": ("source_id source_type is_paid", ("S", " agency", True), ("T", "Direct", True), ("T", "agency", False)),
+    "dim_source": (
+        "source_id source_type is_paid",
+        ("S", " agency", True),
+        ("T", "Direct", True),
+        ("T", "agency", False),
+    ),
     "dim_campaign": ("campaign_id start_date end_date", ("C", "2025-01-02", "2025-02-01"), ("C", _, "2025-03-01")),
     "dim_facility": ("facility_id region", ("F", "west")),
     "dim_role": ("role_id specialty", ("H", "Urology")),
@@ -432,15 +437,15 @@ EXPECTED = {
 
 
 def line_of(row):
-    return " ".join("-" if value is None else f"{value:.4g}" if isinstance(value, float) else str(value) for value in row)
+    return " ".join("-" if value is None else format(value, ".4g" * isinstance(value, float)) for value in row)
 
 
 @pytest.fixture(scope="module")
 def worked(request, spark, tmp_path_factory):
-    folders = {
-        delivery: write_sources(tmp_path_factory.mktemp("worked"), **{n: arrow_table(n, *rows) for n, rows in tables.items()})
-        for delivery, tables in DELIVERIES.items()
-    }
+    folders = {}
+    for delivery, tables in DELIVERIES.items():
+        built = {name: arrow_table(name, *rows) for name, rows in tables.items()}
+        folders[delivery] = write_sources(tmp_path_factory.mktemp("worked"), **built)
 
     def run(name, delivery):
         return QUERIES[name](spark, folders[delivery]).where(SHOWN.get(name, "true")).collect()

@@ -84,7 +84,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH, text: str = "text", id_column: str = "doc_id"
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    width: int = WIDTH,
+    text: str = "text",
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with their columns unchanged."""
     key = unused_name(documents, "key")

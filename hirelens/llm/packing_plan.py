@@ -38,7 +38,7 @@ def full_combinations(histogram: np.ndarray) -> np.ndarray:
     """Every ascending triple of lengths in use that adds up to the window, where 0 stands for no piece."""
     window = len(histogram) - 1
     lengths = np.union1d([0], np.flatnonzero(histogram))
-    short, middle = (grid.ravel() for grid in np.meshgrid(lengths[3 * lengths <= window], lengths[2 * lengths <= window]))
+    short, middle = map(np.ravel, np.meshgrid(lengths[3 * lengths <= window], lengths[2 * lengths <= window]))
     long = window - short - middle
     return np.column_stack([short, middle, long])[(short <= middle) & (middle <= long) & (histogram[long] > 0)]
 

@@ -33,7 +33,9 @@ def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column
 
     def widen(totals: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
-        return F.transform(totals, lambda own, at: F.when(at >= stride, combine(own, totals[at - stride])).otherwise(own))
+        return F.transform(
+            totals, lambda own, at: F.when(at >= stride, combine(own, totals[at - stride])).otherwise(own)
+        )
 
     return _let(values, lambda held: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(held) + 1))), held, widen))
 

@@ -59,7 +59,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return pii.with_spans(_texts(spark, folder)).select(
         "doc_id",
@@ -107,7 +108,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Lay the tokens of all documents out in sequences of 1024, and say where each piece lies."""
     pieces = packing.cut_pieces(_texts(spark, folder))
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.place_pieces(digested)
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,4 +135,8 @@ def _range_of(key: Column, first_keys: np.ndarray) -> Column:
     """The last range whose first key is at most `key`, by binary search."""
     firsts = long_array(first_keys)
     steps = F.lit([1 << power for power in reversed(range(len(first_keys).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(firsts, at + step) <= key, at + step).otherwise(at))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(firsts, at + step) <= key, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -52,7 +52,7 @@ _VERDICT_SQL = "score double, passages array<struct<start:long, end:long, log_od
 
 @dataclass(frozen=True)
 class Prior:
-    """What is assumed of any term: that `toxic_share` of its uses are toxic, until there is `min_evidence` against it."""
+    """That `toxic_share` of any term's uses are toxic, until there is `min_evidence` to the contrary."""
 
     toxic_share: float
     min_evidence: float
@@ -180,7 +180,8 @@ def train_toxicity(
 
     trial = map_texts(left_out, "tokens long, scores array<double>", F.col("text"), F.col("toxic"))
     # One short row per example comes back, even where an id repeats.
-    trials = examples.select("id", "toxic", trial.alias("trial")).groupBy("id", "toxic").agg(F.max("trial").alias("trial"))
+    tried = examples.select("id", "toxic", trial.alias("trial"))
+    trials = tried.groupBy("id", "toxic").agg(F.max("trial").alias("trial"))
     return _calibrate(lexicon, trials.select("id", "toxic", "trial.*").toArrow().sort_by("id"))
 
 

@@ -43,13 +43,13 @@ def text_size(text: Column | str) -> Column:
 
 
 def assign_shards(
-    documents: DataFrame, shards: int, tolerance: float = 0.001, text: str = "text", id_column: str = "doc_id"
+    documents: DataFrame, shards: int, tolerance: float = 0.005, text: str = "text", id_column: str = "doc_id"
 ) -> DataFrame:
     """Add each document's `shard`, from 0, and its `slot` there, from 0 and without gaps.
 
     Every border between shards is within `tolerance` of a shard's bytes from its ideal place, or
-    within half the document that lies across it. Equal texts stay together unless that would break
-    the tolerance, so even a third of the corpus in copies, or in repeats of one row, is divided.
+    within half the largest document. Equal texts stay together unless that would break both bounds,
+    so even a third of the corpus in copies, or in repeats of one row, is divided.
     Null ids and texts are values like any other, and an empty table has no shards.
 
     A shard is sorted as several ranges, each no larger than what a task reads from a file.
@@ -88,25 +88,31 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def find_splitters(sizes: DataFrame, shards: int, tolerance: float) -> Splitters:
     """Divide rows of `key` and `size` into ranges of equal bytes, equally many for each shard."""
-    total, rows = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    total, largest, rows = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size"), F.count("*")).first())
     task_bytes = sizes.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     ranges_per_shard = max(1, math.ceil(total / shards / task_bytes))
     ranges = shards * ranges_per_shard
     targets = np.arange(ranges) * (total / ranges)
     slack = np.full(ranges, RANGE_TOLERANCE * total / ranges)
-    slack[::ranges_per_shard] = min(slack[0], tolerance * total / shards)
+    slack[::ranges_per_shard] = max(tolerance * total / shards, largest / 2)
 
     # The probes on either side of each target, 2 ** width apart, with the bytes and rows below them.
     width = TEXT_BITS + TIE_BITS
-    low, high = np.zeros((ranges, 3), np.int64), np.tile([1 << width, total, rows], (ranges, 1))
+    top = [1 << width, total, rows]
+    low, high = np.zeros((ranges, 3), np.int64), np.tile(top, (ranges, 1))
     while True:
         under, over = targets - low[:, _BYTES], high[:, _BYTES] - targets
         missed = (np.minimum(under, over) > slack) & (high[:, _ROWS] - low[:, _ROWS] > 1)
         if not missed.any() or width == 0:
-            nearest = np.sort(np.where((under <= over)[:, None], low, high), axis=0)
-            return Splitters(nearest[:, _KEY], nearest[:, _ROWS], bool(missed.any()))
+            break
         low[missed], high[missed], width = _probe(sizes, targets[missed], low[missed], width)
 
+    # Splitters that were settled at different widths can overtake each other. The borders of shards prevail.
+    nearest = np.where((under <= over)[:, None], low, high).reshape(shards, ranges_per_shard, 3)
+    borders = np.vstack([nearest[:, 0], top])[:, None]
+    ordered = np.sort(nearest.clip(borders[:-1], borders[1:]), axis=1).reshape(ranges, 3)
+    return Splitters(ordered[:, _KEY], ordered[:, _ROWS], bool(missed.any()))
+
 
 def _probe(sizes: DataFrame, targets: np.ndarray, low: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, int]:
     """One pass: subdivide the intervals that start at `low`, and keep the piece that holds each target."""

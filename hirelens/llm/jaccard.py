@@ -1,14 +1,14 @@
-"""Groups of near-duplicate documents, from an exact Jaccard join on word shingles.
+"""Pairs and groups of near-duplicate documents, from an exact Jaccard join on word shingles.
 
 Candidates share prefix signatures (see `prefixes`) and are verified on their whole sets, a tile of
-documents at a time. Only groups are asked for, so a candidate pair that is already connected needs
-no verifying. A first round sets every document beside one pivot, which connects a large group of
-near copies in linear time. A second round verifies every candidate pair that is still apart.
+documents at a time. Where only groups are asked for, a candidate pair that is already connected needs
+no verifying. A first pass then sets every document beside one pivot, which connects a large group of
+near copies in linear time, and a second verifies every candidate pair that is still apart.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,63 @@ CROWD = 8
 _COLUMNS_AT_ONCE = 4096
 
 
+@dataclass(frozen=True)
+class _Index:
+    """A corpus made ready for joining: its signed `rows`, its distinct texts as `nodes`, and their `postings`."""
+
+    texts: DataFrame
+    rows: DataFrame
+    nodes: DataFrame
+    postings: DataFrame
+    width: int
+    threshold: Fraction
+
+    @classmethod
+    def of(cls, documents: DataFrame, threshold: float, width: int, text: str, id_column: str) -> "_Index":
+        if not (0 < threshold <= 1 and width >= 1):
+            raise InputError("the threshold must lie between 0 and 1, and a shingle needs a word")
+        exact = Fraction(threshold).limit_denominator(1_000_000)
+        texts = documents.select(F.col(id_column).alias("doc_id"), text_or_empty(text).alias("text"))
+        rows = materialize(_sign(texts, width, exact).withColumn("row", F.monotonically_increasing_id()))
+        copies = rows.where(F.col("size") > 0).groupBy("digest", "bytes", "least_shared")
+        nodes = materialize(copies.agg(F.min("row").alias("node"), F.min(_precedence()).alias("first")))
+        return cls(texts, rows, nodes, _shared_postings(rows, nodes), width, exact)
+
+    def verify(self, seats: DataFrame, examine: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Fetch the text of each `node` to its `tile`, and return what `examine` finds in the tiles."""
+        seats, width, threshold = materialize(seats), self.width, self.threshold
+        wanted = materialize(self.nodes.join(seats.select("node").distinct(), "node").select("digest", "node"))
+        fetched = self.texts.select(digest("text").alias("digest"), "text").join(broadcast_if_few(wanted), "digest")
+        distinct = fetched.select("node", "text").dropDuplicates(["node"])
+        tiles = lookup(broadcast_if_few(seats), distinct, "node", "inner").groupBy("tile")
+        return tiles.applyInArrow(lambda tile: examine(tile, width, threshold), schema)
+
+
+def similar_pairs(
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    width: int = WIDTH,
+    cell_bytes: int = CELL_BYTES,
+    text: str = "text",
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """Every linked pair of different texts, once: `doc_id`, `other_id` and their `similarity`.
+
+    Exact copies go by their smallest id; otherwise rows are treated as in `near_duplicate_groups`.
+    A group of n near copies has n squared pairs, so ask that function where groups are enough.
+    """
+    index = _Index.of(documents, threshold, width, text, id_column)
+    seats = _remaining_tiles(index.postings.withColumn("root", F.col("node")), index.nodes, cell_bytes)
+    pairs = index.verify(seats, _all_links, "a long, b long, similarity double").distinct()
+    for end in "ab":
+        pairs = lookup(pairs, index.nodes.select("node", "first").toDF(end, f"first_{end}"), end)
+    return pairs.select(
+        F.least("first_a", "first_b")["doc_id"].alias("doc_id"),
+        F.greatest("first_a", "first_b")["doc_id"].alias("other_id"),
+        "similarity",
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     threshold: float = THRESHOLD,
@@ -55,25 +112,18 @@ def near_duplicate_groups(
     A null or blank text links with nothing. A null id is never the smallest while there is another.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if not (0 < threshold <= 1 and width >= 1):
-        raise InputError("the threshold must lie between 0 and 1, and a shingle needs a word")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    texts = documents.select(F.col(id_column).alias("doc_id"), text_or_empty(text).alias("text"))
-    rows = materialize(_sign(texts, width, exact).withColumn("row", F.monotonically_increasing_id()))
-
-    # Exact copies become one node, named after one of their rows.
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest", "row")
-    copies = rows.where(F.col("size") > 0).groupBy("digest", "bytes", "least_shared")
-    nodes = materialize(copies.agg(F.min("row").alias("node"), F.min(rank).alias("first")))
-    postings = _shared_postings(rows, nodes)
-    verify = partial(_verify, texts, nodes, partial(_links_in_tile, width=width, threshold=exact))
-
-    roots = materialize(connected_components(verify(_pivot_tiles(postings, nodes, cell_bytes))))
-    further = verify(_remaining_tiles(with_roots(postings, roots), nodes, cell_bytes))
+    index = _Index.of(documents, threshold, width, text, id_column)
+    rows, nodes = index.rows, index.nodes
+
+    def links_in(seats: DataFrame) -> DataFrame:
+        return index.verify(seats, _spanning_links, "a long, b long")
+
+    roots = connected_components(links_in(_pivot_tiles(index.postings, nodes, cell_bytes)))
+    further = links_in(_remaining_tiles(materialize(with_roots(index.postings, roots)), nodes, cell_bytes))
     roots = connected_components(stack(further, roots.toDF("a", "b")))
 
     groups = spread_minimum(nodes, roots, "first").select("digest", "first")
-    first = F.coalesce("first", rank)
+    first = F.coalesce("first", _precedence())
     return lookup(rows, groups, "digest").select(
         "doc_id",
         F.col("digest").alias("text_digest"),
@@ -109,6 +159,11 @@ def drop_near_duplicates(
     return kept.drop(key)
 
 
+def _precedence() -> Column:
+    """Orders signed rows so that the one to keep comes first."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest", "row")
+
+
 def _sign(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's `doc_id`, the `digest` and `bytes` of its text, and its set's `size`, `least_shared` and `prefix`."""
     classes = texts.sparkSession.sparkContext.broadcast(frequency_classes(texts.select("text"), width))
@@ -187,7 +242,6 @@ def _remaining_tiles(postings: DataFrame, nodes: DataFrame, cell_bytes: int) ->
     def may_link(name: str) -> Column:
         return _may_match(name) & ((F.col(name)["low"] != F.col("root")) | (F.col(name)["high"] != F.col("root")))
 
-    postings = materialize(postings)
     lists = postings.groupBy("signature").agg(summary("all"), F.count("*").alias("holders"))
     contested = lookup(postings, lists.where(F.col("all.low") != F.col("all.high")), "signature", "inner")
     contested = materialize(contested.where(may_link("all")).drop("all"))
@@ -230,19 +284,21 @@ def _in_cells(members: DataFrame, nodes: DataFrame, cell_bytes: int) -> DataFram
     return lookup(members, sizes, "family").withColumn("cell", F.pmod(F.xxhash64("node"), "cells")).drop("bytes")
 
 
-def _verify(
-    texts: DataFrame, nodes: DataFrame, find_links: Callable[[pa.Table], pa.Table], seats: DataFrame
-) -> DataFrame:
-    """Fetch the text of each `node` to its `tile`, and return the links, `a` and `b`, found there."""
-    seats = materialize(seats)
-    wanted = materialize(nodes.join(seats.select("node").distinct(), "node").select("digest", "node"))
-    fetched = texts.select(digest("text").alias("digest"), "text").join(broadcast_if_few(wanted), "digest")
-    tiles = lookup(broadcast_if_few(seats), fetched.select("node", "text").dropDuplicates(["node"]), "node", "inner")
-    return tiles.groupBy("tile").applyInArrow(lambda tile: find_links(tile), "a long, b long")
+def _all_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+    """Each link within a tile, from its smaller node `a` to `b`, with its similarity."""
+    (left, right, similarity), node = _compare(tile, width, threshold), tile["node"].to_numpy()
+    return pa.table({"a": node[left], "b": node[right], "similarity": similarity}).filter(node[left] < node[right])
+
+
+def _spanning_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+    """Just enough pairs `a` and `b` to connect what the links within a tile connect."""
+    (left, right, _), node = _compare(tile, width, threshold), tile["node"].to_numpy()
+    root = node[unite(np.arange(len(node)), left, right)]
+    return pa.table({"a": node, "b": root}).filter(node != root)
 
 
-def _links_in_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    """A spanning forest of all links within a tile. One matrix product counts every overlap."""
+def _compare(tile: pa.Table, width: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a tile's rows that are linked, and their similarities. One matrix product counts every overlap."""
     sets = [tokens for (part,) in slices(tile["text"].combine_chunks()) for tokens in shingle_sets(part, width)]
     sizes = np.array([*map(len, sets)])
     _, columns, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -257,7 +313,5 @@ def _links_in_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
         overlaps += (holds @ holds.T).astype(np.int64)
 
     unions = sizes[:, None] + sizes - overlaps
-    places = np.arange(len(sets))
-    roots = unite(places, *np.nonzero(overlaps * threshold.denominator >= unions * threshold.numerator))
-    node = tile["node"].to_numpy()
-    return pa.table({"a": node[roots != places], "b": node[roots[roots != places]]})
+    linked = np.nonzero(overlaps * threshold.denominator >= unions * threshold.numerator)
+    return *linked, overlaps[linked] / unions[linked]

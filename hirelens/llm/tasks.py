@@ -1,31 +1,33 @@
 """Running Arrow and NumPy code over texts inside Spark's tasks, a few megabytes at a time."""
 
-import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.runtime import shared_folder
-
 # Working arrays are some tens of times larger than the texts they are made from.
 SLICE_BYTES = 2 << 20
 
 # A task passes its partial counts on before they outgrow this many rows.
 HELD_COUNTS = 1_000_000
 
+_SHIPPING = Lock()
+
 
 def ship_library() -> None:
     """Make this library importable in the executors' Python workers, once per application."""
-    _ship_to(SparkSession.active().sparkContext)
+    with _SHIPPING:
+        _ship_to(SparkSession.active().sparkContext)
 
 
 @cache
@@ -33,13 +35,13 @@ def _ship_to(context: SparkContext) -> None:
     package = Path(__file__).resolve().parents[1]
     # A library that is itself loaded from an archive came through --py-files, and is there already.
     if package.is_dir():
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        # Spark serves the archive to each executor as it starts, and clears it away with the application.
+        target = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-{uuid.uuid4().hex}.zip")
+        target.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(target, "x", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = shared_folder(SparkSession.active()).scratch_child() / f"{package.name}-workers.zip"
-        target.create_bytes(packed.getvalue())
-        context.addPyFile(target.uri)
+        context.addPyFile(target.as_uri())
 
 
 def slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:

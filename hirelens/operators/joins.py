@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.frames import sum_by
+from hirelens.session import JOIN_SETTINGS, prefer
 
 # Keys are thinned by this many bits of their hash, so at most four million integers are broadcast.
 THINNING_BITS = 22
@@ -49,11 +50,14 @@ def sum_over_join(facts: DataFrame, tags: DataFrame, key: str, by: Sequence[str]
 
     Every column of `facts` other than `key` and `by` is summed. `key` may repeat on both sides.
     Each side is aggregated first and sums are multiplied by counts, so a key with m facts and
-    n tag rows never produces its m times n pairs.
+    n tag rows never produces its m times n pairs. `tags` is shuffled only once: it is cut down to
+    the keys that have facts, and its copies are counted and joined where that leaves them.
     """
+    prefer(facts.sparkSession, JOIN_SETTINGS)
     tag_names = [name for name in tags.columns if name != key]
     measures = [name for name in facts.columns if name != key and name not in by]
-    tag_counts = tags.groupBy(key, *tag_names).agg(F.count("*").alias("_copies"))
+    used = lookup(tags, facts.select(key).distinct(), key, "left_semi")
+    tag_counts = used.groupBy(key, *tag_names).agg(F.count("*").alias("_copies"))
     joined = tag_counts.join(_detached(sum_by(facts, key, *by), [key]), key)
     weighted = [F.sum(F.col(name) * F.col("_copies")).alias(name) for name in measures]
     return joined.groupBy(*by, *tag_names).agg(*weighted)

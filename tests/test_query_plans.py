@@ -70,6 +70,12 @@ def test_the_largest_input_is_scanned_once(unbroadcast, sample_dir, capsys, quer
     assert len(scans_of(table, plan_of(QUERIES[query](unbroadcast, sample_dir), capsys))) == 1
 
 
+def test_attribution_shuffles_the_applications_once(unbroadcast, sample_dir, capsys):
+    plan = plan_of(QUERIES["attributed_hires"](unbroadcast, sample_dir), capsys)
+    on_their_way = plan[: plan.index("fact_application.parquet")]
+    assert on_their_way.count("Exchange hashpartitioning(application_id") == 1
+
+
 def test_any_session_is_asked_to_split_hot_keys_unless_it_says_otherwise(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1g")

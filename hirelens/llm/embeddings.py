@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hirelens.errors import InputError
 from hirelens.llm.components import spread_minimum, unite
 from hirelens.llm.frames import digest
-from hirelens.llm.tasks import ship_library
+from hirelens.llm.tasks import prepare_workers
 from hirelens.llm.terms import cut_list
 from hirelens.operators.frames import stack
 from hirelens.operators.graphs import connected_components
@@ -71,7 +71,7 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and 1 <= window <= segment):
         raise InputError("the threshold and miss rate must lie between 0 and 1, and a segment must hold a window")
-    ship_library()
+    prepare_workers()
     values = F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = F.col(label).isNotNull() & finite & F.exists(values, lambda value: value != 0)

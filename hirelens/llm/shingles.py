@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from hirelens.llm.tasks import ship_library, slices
+from hirelens.llm.tasks import prepare_workers, slices
 from hirelens.llm.terms import sorted_distinct, split_words
 
 # A shingle is known by a hash of this many bits, which leaves room in a long for its class.
@@ -55,7 +55,7 @@ def frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
     Every text of the one column of `texts` is counted. Tasks add up stripes of the counters, so
     the tables are never gathered in one place. A shingle `s` has the counter `s % COUNTERS`.
     """
-    ship_library()
+    prepare_workers()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)

@@ -15,19 +15,27 @@ from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.terms import offsets_of
+from hirelens.session import prefer
+
 # Working arrays are some tens of times larger than the texts they are made from.
 SLICE_BYTES = 2 << 20
 
+# By default a batch is cut by its rows, and that many whole texts are held several times over outside the heap.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+
 # A task passes its partial counts on before they outgrow this many rows.
 HELD_COUNTS = 1_000_000
 
 _SHIPPING = Lock()
 
 
-def ship_library() -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
+def prepare_workers() -> None:
+    """Make this library importable in the executors' Python workers, and keep their batches small."""
+    spark = SparkSession.active()
+    prefer(spark, BATCH_SETTINGS)
     with _SHIPPING:
-        _ship_to(SparkSession.active().sparkContext)
+        _ship_to(spark.sparkContext)
 
 
 @cache
@@ -46,15 +54,16 @@ def _ship_to(context: SparkContext) -> None:
 
 def slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
     """Cut columns into runs of rows with about `SLICE_BYTES` of text. No text is ever cut."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+    before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    starts = np.flatnonzero(np.diff(before // SLICE_BYTES, prepend=-1))
     for start, end in pairwise([*starts, len(texts)]):
         yield tuple(column[start:end] for column in (texts, *others))
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column, *others: Column) -> Column:
     """The column that `function` computes from slices of `text`, which is never null, and of `others`."""
-    ship_library()
+    prepare_workers()
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -69,7 +78,7 @@ def count_terms(rows: DataFrame, count: Callable[..., pa.Table], schema: str) ->
 
     Each task combines its counts before the shuffle, so a common term leaves it once, not once per use.
     """
-    ship_library()
+    prepare_workers()
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []

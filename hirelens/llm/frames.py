@@ -30,6 +30,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable_text(text: Column | str) -> Column:
+    """`text_or_empty` with U+FFFD for bytes that are not UTF-8, for work that must decode the words."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def digest(value: Column | str) -> Column:
     """Sixteen bytes that stand in for a long value in joins and groupings."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.frames import text_or_empty
+from hirelens.llm.frames import readable_text
 from hirelens.llm.tasks import count_terms, map_texts
 from hirelens.llm.terms import Terms, cut_list, record, segment_sums
 from hirelens.operators.joins import lookup
@@ -46,7 +46,7 @@ def count_all_terms(documents: DataFrame, split: Callable[[pa.Array], Terms], te
         terms = split(texts)
         return pa.table({"term": terms.vocabulary, "count": np.bincount(terms.codes)})
 
-    return materialize(count_terms(documents.select(text_or_empty(text)), count, f"term {term_type}, count long"))
+    return materialize(count_terms(documents.select(readable_text(text)), count, f"term {term_type}, count long"))
 
 
 def score_texts(
@@ -71,7 +71,7 @@ def score_texts(
     partial = materialize(
         documents.select(
             *(documents[f"`{name}`"].alias(f"carried{at}") for at, name in enumerate(carried)),
-            map_texts(score_frequent, schema, text_or_empty(text)).alias("frequent"),
+            map_texts(score_frequent, schema, readable_text(text)).alias("frequent"),
         ).withColumn("row", F.monotonically_increasing_id())
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import total
-from hirelens.llm.frames import text_or_empty, with_fields
+from hirelens.llm.frames import readable_text, with_fields
 from hirelens.llm.segments import Segment, fit_chance_rate, maximal_segments, surprise
 from hirelens.llm.tasks import count_terms, map_texts
 from hirelens.llm.terms import Terms, cut_bytes, flat_bytes, split_words
@@ -168,7 +168,7 @@ def train_toxicity(
     toxic. Without toxic examples every text scores below one half.
     """
     chosen = F.broadcast(_choose_examples(labels, id_column, max_examples))
-    texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), readable_text(text).alias("text"))
     examples = texts.join(chosen, "id")
     lexicon = _learn_lexicon(examples.select("text", "toxic"), chosen.count())
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
@@ -248,7 +248,7 @@ def _calibrate(lexicon: Lexicon, trials: pa.Table) -> ToxicityModel:
 
 def _verdict(documents: DataFrame, model: ToxicityModel, text: str) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return map_texts(lambda texts: shared.value.judge(texts), _VERDICT_SQL, text_or_empty(text))
+    return map_texts(lambda texts: shared.value.judge(texts), _VERDICT_SQL, readable_text(text))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -91,3 +91,9 @@ def test_no_more_examples_are_used_than_allowed(spark, corpus):
 def test_without_examples_nothing_is_toxic(spark, corpus):
     blank = train_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert drop_toxic_documents(documents(spark, corpus[:20]), blank).count() == 20
+
+
+def test_bytes_that_are_no_text_hide_no_insult(spark, model):
+    # The stray byte is made up for the test.
+    damaged = spark.sql("SELECT 'zorp ' || string(X'ff') || ' quux zorp' AS text")
+    assert score_toxicity(damaged, model).select("score").first().score > 0.5

@@ -7,20 +7,24 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
 from pathlib import Path
-from typing import TypeVar
+from typing import ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.files import Location, ScratchFolder
 
+Arguments = ParamSpec("Arguments")
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+_MADE_BY_JOB: ContextVar[list[ScratchFolder]] = ContextVar("scratch folders of the running job")
+
 log = logging.getLogger(__name__)
 
 
@@ -61,7 +65,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Later joins are planned on
     the table's measured size, not on an estimate that drifts with every pass of a loop.
     """
-    return _write_and_read(rows, shared_folder(rows.sparkSession).scratch_child())
+    return _write_and_read(rows, _scratch_folder(rows.sparkSession))
+
+
+def leaves_only_its_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job `materialize` its result and then remove the other scratch tables that it made."""
+
+    @wraps(job)
+    def tidy_job(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        made: list[ScratchFolder] = []
+        inside = copy_context()
+        inside.run(_MADE_BY_JOB.set, made)
+        try:
+            return materialize(inside.run(job, *args, **kwargs))
+        finally:
+            for folder in made:
+                folder.remove()
+
+    return tidy_job
+
+
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
+    folder = shared_folder(spark).scratch_child()
+    _MADE_BY_JOB.get([]).append(folder)
+    return folder
 
 
 @contextmanager
@@ -79,7 +106,7 @@ class Scratch:
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
         """`materialize` the rows, which may read the earlier table of this name, and then release that one."""
-        folder = shared_folder(rows.sparkSession).scratch_child()
+        folder = _scratch_folder(rows.sparkSession)
         stored = _write_and_read(rows, folder)
         self.release(name)
         self._folders[name] = folder

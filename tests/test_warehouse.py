@@ -9,8 +9,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens import runtime
 from hirelens.files import Location
-from hirelens.runtime import materialized, shared_folder
+from hirelens.runtime import leaves_only_its_result, materialize, materialized, shared_folder
 from hirelens.warehouse.constraints import Field, TableSpec
 from hirelens.warehouse.publishing import prepare, publish
 from tests.comparison import rows_of
@@ -148,6 +149,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert not file.exists() and (shared / "someone else's").exists()
 
 
+def test_a_tidy_job_removes_its_own_scratch_tables_and_not_its_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_folder", lambda session: Location(session, str(tmp_path)))
+
+    @leaves_only_its_result
+    def doubled(rows):
+        return materialize(rows).union(materialize(rows))
+
+    given = materialize(spark.range(3))
+    assert (doubled(given).count(), given.count(), len(list(tmp_path.iterdir()))) == (6, 3, 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"

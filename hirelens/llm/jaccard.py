@@ -25,7 +25,7 @@ from hirelens.llm.terms import cut_list, record
 from hirelens.operators.frames import stack
 from hirelens.operators.graphs import connected_components
 from hirelens.operators.joins import lookup
-from hirelens.runtime import materialize
+from hirelens.runtime import leaves_only_its_result, materialize
 
 WIDTH = 5
 THRESHOLD = 0.8
@@ -71,6 +71,7 @@ class _Index:
         return tiles.applyInArrow(lambda tile: examine(tile, width, threshold), schema)
 
 
+@leaves_only_its_result
 def similar_pairs(
     documents: DataFrame,
     threshold: float = THRESHOLD,
@@ -96,6 +97,7 @@ def similar_pairs(
     )
 
 
+@leaves_only_its_result
 def near_duplicate_groups(
     documents: DataFrame,
     threshold: float = THRESHOLD,

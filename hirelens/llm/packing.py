@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from hirelens.errors import InputError
 from hirelens.llm.bpe import byte_characters, checked_tokenizer
 from hirelens.llm.chunks import ID_TYPE, ChunkEncoder
-from hirelens.llm.frames import text_or_empty
+from hirelens.llm.frames import broadcast_if_few, text_or_empty
 from hirelens.llm.packing_plan import Pattern, plan_sequences
 from hirelens.llm.tasks import map_texts
 from hirelens.llm.terms import cut_bytes, cut_list, flat_bytes, places_within, record
@@ -89,19 +89,23 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     Pieces that tie in all three take neighbouring seats, and an empty table has no sequences.
     """
     _require_window(window)
-    stored = materialize(pieces.select(F.struct("*").alias("piece"), "length", F.spark_partition_id().alias("origin")))
-    stocks = materialize(stored.groupBy("length", "origin").count())
+    # Equal lengths are ranked task by task, so even the many full windows never meet in one partition.
+    ordered = pieces.sortWithinPartitions("length", "doc_id", "start").select(F.struct("*").alias("piece"), "length")
+    numbering = {"origin": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    stored = materialize(ordered.withColumns(numbering))
+    stocks = materialize(
+        stored.groupBy("length", "origin").agg(F.count("*").alias("count"), F.min("serial").alias("first_serial"))
+    )
     if not stocks.where(F.col("length").isNull() | ~F.col("length").between(1, window)).isEmpty():
         raise InputError(f"every piece must have from 1 to {window} tokens")
     histogram = np.zeros(window + 1, np.int64)
     for length, count in stocks.groupBy("length").sum("count").collect():
         histogram[length] = count
 
-    # Equal lengths are ranked task by task, so even the many full windows never meet in one partition.
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("origin")) - F.col("count")
-    own = F.row_number().over(Window.partitionBy("length", "origin").orderBy("piece.doc_id", "piece.start")) - 1
-    ranked = stored.join(stocks.withColumn("earlier", earlier), ["length", "origin"]).select(
-        "piece", "length", (F.col("earlier") + own).alias("rank")
+    shifts = materialize(stocks.select("length", "origin", (earlier - F.col("first_serial")).alias("shift")))
+    ranked = stored.join(broadcast_if_few(shifts), ["length", "origin"]).select(
+        "piece", "length", (F.col("serial") + F.col("shift")).alias("rank")
     )
 
     # The plan has a few rows per length, whatever the size of the corpus.

@@ -22,8 +22,8 @@ from hirelens.llm.terms import cut_bytes, flat_bytes
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers this many chunks of up to this length, in about 100 MB.
-REMEMBERED_CHUNKS = 690_000
+# A worker remembers this many chunks of up to this length, in about 50 MB.
+REMEMBERED_CHUNKS = 345_000
 REMEMBERED_BYTES = 48
 
 # The white space of Unicode beyond ASCII.

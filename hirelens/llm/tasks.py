@@ -1,4 +1,4 @@
-"""Running Arrow and NumPy code over texts inside Spark's tasks, a few megabytes at a time."""
+"""Running Arrow and NumPy code over texts inside Spark's tasks, about a megabyte at a time."""
 
 import uuid
 import zipfile
@@ -19,7 +19,7 @@ from hirelens.llm.terms import offsets_of
 from hirelens.session import prefer
 
 # Working arrays are some tens of times larger than the texts they are made from.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # By default a batch is cut by its rows, and that many whole texts are held several times over outside the heap.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}

@@ -13,18 +13,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from hirelens.errors import InputError
-from hirelens.llm.terms import cut_bytes, flat_bytes
+from hirelens.llm.terms import cut_bytes, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers this many chunks of up to this length, in about 50 MB.
-REMEMBERED_CHUNKS = 345_000
-REMEMBERED_BYTES = 48
+# A worker remembers this many chunks in 28 MB: those that, like their packed ids, are shorter than these widths.
+REMEMBERED_CHUNKS = 1 << 19
+CHUNK_WIDTH = 24
+IDS_WIDTH = 7 * ID_TYPE.itemsize + 1
 
 # The white space of Unicode beyond ASCII.
 WIDE_SPACES = "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -39,12 +41,62 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
+class _ChunkMemory:
+    """The ids of short chunks that were met lately, in arrays of a fixed size.
+
+    A chunk's hash names its one slot, which it takes over from any other. The slot holds the chunk
+    itself, so a collision costs another encoding but never gives wrong ids.
+    """
+
+    def __init__(self, encode_chunk: Callable[[str], bytes]) -> None:
+        self._encode_chunk = encode_chunk
+        self._chunks = np.zeros((REMEMBERED_CHUNKS, CHUNK_WIDTH), np.uint8).view(np.uint64)
+        self._ids = np.zeros((REMEMBERED_CHUNKS, IDS_WIDTH), np.uint8)
+
+    def ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk, recalled or else encoded and remembered."""
+        keys = _padded(chunks, CHUNK_WIDTH).view(np.uint64)
+        slots, short = self._slots_of(keys), keys.any(axis=1)
+        new = ~(short & (self._chunks[slots] == keys).all(axis=1))
+        recalled = _unpadded(self._ids[slots])
+        unknown = chunks.filter(new).to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._encode_chunk(chunk.decode(errors="replace")) for chunk in unknown], pa.binary())
+
+        ids = _padded(encoded, IDS_WIDTH)
+        fitting = np.flatnonzero(short[new] & ids.any(axis=1))
+        taken, first = np.unique(slots[new][fitting], return_index=True)
+        self._chunks[taken], self._ids[taken] = keys[new][fitting[first]], ids[fitting[first]]
+        return pc.replace_with_mask(recalled, new, encoded)
+
+    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(keys), np.uint64)
+        for part in keys.T:
+            hashes += part
+            hashes ^= hashes >> 29
+            hashes *= 0x9E3779B97F4A7C15
+        return (hashes >> 32) % len(self._ids)
+
+
+def _padded(values: pa.Array, width: int) -> np.ndarray:
+    """Each value as a row of `width` bytes that ends in its length; all zeros if it does not fit."""
+    data, offsets = flat_bytes(values)
+    lengths = np.diff(offsets)
+    fits = lengths < width
+    rows = np.zeros((len(values), width), np.uint8)
+    rows[:, -1] = lengths * fits
+    rows[np.arange(width) < rows[:, -1:]] = data[np.repeat(fits, lengths)]
+    return rows
+
+
+def _unpadded(rows: np.ndarray) -> pa.Array:
+    return cut_bytes(rows[np.arange(rows.shape[1]) < rows[:, -1:]], offsets_of(rows[:, -1]))
+
+
 class ChunkEncoder:
     """Encodes whole texts through `encode_chunk`, which gives the packed ids of a short piece of text."""
 
     def __init__(self, encode_chunk: Callable[[str], bytes], special_tokens: Iterable[str]) -> None:
-        self._encode_chunk = encode_chunk
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _ChunkMemory(encode_chunk)
         self._ends_wide_space = np.zeros((256, 256), bool)
         for space in WIDE_SPACES:
             self._ends_wide_space[tuple(space.encode()[-2:])] = True
@@ -68,15 +120,5 @@ class ChunkEncoder:
         cuts = np.flatnonzero(is_cut)
 
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        recall = self._remembered.get
-        distinct = [recall(chunk) or self._learn(chunk) for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
-        ids, id_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        ids, id_offsets = flat_bytes(self._memory.ids_of(chunks.dictionary).take(chunks.indices))
         return cut_bytes(ids, id_offsets[np.searchsorted(cuts, offsets)])
-
-    def _learn(self, chunk: bytes) -> bytes:
-        ids = self._encode_chunk(chunk.decode(errors="replace"))
-        if len(chunk) <= REMEMBERED_BYTES:
-            if len(self._remembered) == REMEMBERED_CHUNKS:
-                self._remembered.clear()
-            self._remembered[chunk] = ids
-        return ids

@@ -32,8 +32,7 @@ def codec(tokenizer):
     return bpe.BytePairCodec(json.loads(tokenizer.to_str()))
 
 
-def test_awkward_texts_get_the_ids_of_the_library_and_come_back(codec, tokenizer, monkeypatch):
-    monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", 100)
+def test_awkward_texts_get_the_ids_of_the_library_and_come_back(codec, tokenizer):
     texts = garbled(20_000)
     packed = codec.encode(pa.array(texts))
     expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -41,6 +40,25 @@ def test_awkward_texts_get_the_ids_of_the_library_and_come_back(codec, tokenizer
     assert codec.decode(packed).to_pylist() == texts
 
 
+@pytest.mark.parametrize("slots", [1, 100, chunks.REMEMBERED_CHUNKS])
+def test_recalled_ids_are_right_however_many_chunks_share_a_slot(tokenizer, monkeypatch, slots):
+    monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", slots)
+    codec = bpe.BytePairCodec(json.loads(tokenizer.to_str()))
+    texts = garbled(3000) + [letter * length for letter in "a\0" for length in range(2 * chunks.CHUNK_WIDTH)]
+    for part in (texts[::2], texts, texts[::-1], [""]):
+        expected = [encoding.ids for encoding in tokenizer.encode_batch(part, add_special_tokens=False)]
+        assert list(map(unpack, codec.encode(pa.array(part)).to_pylist())) == expected
+
+
+def test_a_short_chunk_is_encoded_once_and_a_long_one_each_time():
+    asked = []
+    encoder = chunks.ChunkEncoder(lambda chunk: asked.append(chunk) or bytes(4), [])
+    long = " " + "y" * chunks.CHUNK_WIDTH
+    for _ in range(2):
+        assert encoder.encode(pa.array([f" x x{long}"])).to_pylist() == [bytes(12)]
+    assert asked == [" x", long, long]
+
+
 @pytest.mark.parametrize("word", ["a" * 7, "=" * 1001, "ab" * 50_000, " " * 300], ids=len)
 def test_equal_ranks_merge_from_the_left_however_long_the_word(codec, tokenizer, word):
     assert codec.merge(word.encode()) == tokenizer.encode(word).ids

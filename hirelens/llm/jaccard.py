@@ -70,6 +70,11 @@ class _Index:
         tiles = lookup(broadcast_if_few(seats), distinct, "node", "inner").groupBy("tile")
         return tiles.applyInArrow(lambda tile: examine(tile, width, threshold), schema)
 
+    def links(self, cell_bytes: int) -> DataFrame:
+        """Every link between two nodes, once, as `a`, `b` and `similarity`."""
+        seats = _remaining_tiles(self.postings.withColumn("root", F.col("node")), self.nodes, cell_bytes)
+        return self.verify(seats, _all_links, "a long, b long, similarity double").distinct()
+
 
 @leaves_only_its_result
 def similar_pairs(
@@ -86,8 +91,7 @@ def similar_pairs(
     A group of n near copies has n squared pairs, so ask that function where groups are enough.
     """
     index = _Index.of(documents, threshold, width, text, id_column)
-    seats = _remaining_tiles(index.postings.withColumn("root", F.col("node")), index.nodes, cell_bytes)
-    pairs = index.verify(seats, _all_links, "a long, b long, similarity double").distinct()
+    pairs = index.links(cell_bytes)
     for end in "ab":
         pairs = lookup(pairs, index.nodes.select("node", "first").toDF(end, f"first_{end}"), end)
     return pairs.select(
@@ -97,6 +101,33 @@ def similar_pairs(
     )
 
 
+@leaves_only_its_result
+def link_counts(
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    width: int = WIDTH,
+    cell_bytes: int = CELL_BYTES,
+    text: str = "text",
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """One row per input row: `doc_id`, `text_digest` and `n_links`, the other rows that it links with directly.
+
+    Exact copies and repeated rows link with each other; they are counted without being paired. A null or
+    blank text has no links, other columns are ignored, and an empty table gives no rows. As with
+    `similar_pairs`, a group of n different near copies takes time with n squared.
+    """
+    index = _Index.of(documents, threshold, width, text, id_column)
+    copies = materialize(index.rows.groupBy("digest").count().join(index.nodes.select("digest", "node"), "digest"))
+    both_ways = F.array(*(F.struct(F.col(own).alias("node"), F.col(far).alias("other")) for own, far in ("ab", "ba")))
+    ends = index.links(cell_bytes).select(F.inline(both_ways))
+    weighted = lookup(ends, copies.select(F.col("node").alias("other"), "count"), "other")
+    partners = weighted.groupBy("node").agg(F.sum("count").alias("partners"))
+    n_links = F.coalesce("count", F.lit(1)) - 1 + F.coalesce("partners", F.lit(0))
+    return lookup(index.rows, lookup(copies, partners, "node"), "digest").select(
+        "doc_id", F.col("digest").alias("text_digest"), n_links.alias("n_links")
+    )
+
+
 @leaves_only_its_result
 def near_duplicate_groups(
     documents: DataFrame,

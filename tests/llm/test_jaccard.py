@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from hirelens.llm import jaccard
-from hirelens.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from hirelens.llm.jaccard import drop_near_duplicates, link_counts, near_duplicate_groups, similar_pairs
 from hirelens.llm.prefixes import least_shared, signatures
 from hirelens.llm.shingles import SHINGLE_BITS
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, smallest_connected, with_clashes, words_of
@@ -96,6 +96,15 @@ def test_pairs_are_those_of_all_different_texts(spark, texts):
     assert sorted(found.collect()) == [pair for pair in similarities if pair[2] >= 0.8]
 
 
+def test_link_counts_equal_those_of_all_pairs_of_rows(spark, texts):
+    rows = [*enumerate(texts + texts[:40]), *ODD_ROWS]
+    sets = [plain_shingles(text or "", 5) for _, text in rows]
+    counts = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    found = link_counts(with_clashes(documents(spark, rows)), cell_bytes=20_000).drop("text_digest")
+    assert Counter(map(tuple, found.collect())) == Counter((doc_id, n) for (doc_id, _), n in zip(rows, counts))
+    assert link_counts(documents(spark, [])).collect() == []
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     chance = random.Random(20)

@@ -2,7 +2,7 @@
 
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -15,7 +15,7 @@ from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.terms import offsets_of
+from hirelens.llm.terms import flat_bytes, offsets_of, segment_sums
 from hirelens.session import prefer
 
 # Working arrays are some tens of times larger than the texts they are made from.
@@ -27,6 +27,9 @@ BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BY
 # A task passes its partial counts on before they outgrow this many rows.
 HELD_COUNTS = 1_000_000
 
+# Adding counts up takes several times the memory of holding them, so it is done for one bin of terms at a time.
+TERM_BINS = 31
+
 _SHIPPING = Lock()
 
 
@@ -81,21 +84,42 @@ def count_terms(rows: DataFrame, count: Callable[..., pa.Table], schema: str) ->
     prepare_workers()
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        for batch in batches:
-            for columns in slices(*batch.columns):
-                held.append(count(*columns))
-                if sum(map(len, held)) > HELD_COUNTS:
-                    held = [_combined(held)]
-                    if len(held[0]) > HELD_COUNTS * 2 // 3:
-                        yield from held.pop().to_batches()
-        if held:
-            yield from _combined(held).to_batches()
+        for table in combine_counts(count(*columns) for batch in batches for columns in slices(*batch.columns)):
+            yield from table.to_batches()
 
     partial = rows.mapInArrow(count_partition, schema)
     return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
 
 
+def combine_counts(tables: Iterable[pa.Table], most_held: int = HELD_COUNTS) -> Iterator[pa.Table]:
+    """Tables with the same sums per `term` in fewer rows, made while holding about `most_held` rows at most."""
+    bins: dict[int, list[pa.Table]] = {}
+
+    def held() -> int:
+        return sum(len(part) for parts in bins.values() for part in parts)
+
+    def drain() -> Iterator[pa.Table]:
+        while bins:
+            yield _combined(bins.popitem()[1])
+
+    for table in tables:
+        numbers = _bin_numbers(table["term"].combine_chunks())
+        for number in np.flatnonzero(np.bincount(numbers)):
+            bins.setdefault(number, []).append(table.take(np.flatnonzero(numbers == number)))
+        if held() > most_held:
+            for parts in bins.values():
+                parts[:] = [_combined(parts)]
+            if held() > most_held * 2 // 3:
+                yield from drain()
+    yield from drain()
+
+
+def _bin_numbers(terms: pa.Array) -> np.ndarray:
+    """A bin for each term: by its value if it is a number, and else by the sum of its bytes."""
+    values = terms.to_numpy() if pa.types.is_integer(terms.type) else segment_sums(*flat_bytes(terms))
+    return (values % TERM_BINS).astype(np.uint8)
+
+
 def _combined(tables: list[pa.Table]) -> pa.Table:
     names = tables[0].column_names
     groups = pa.concat_tables(tables).group_by("term", use_threads=False)

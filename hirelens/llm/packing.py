@@ -6,7 +6,6 @@ the histogram of piece lengths, and each piece finds its seat in it from its ran
 
 import struct
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +29,8 @@ WINDOW = 1024
 MAX_WINDOW = 4096
 
 
-@lru_cache(maxsize=1)
 def _encoder(source: str) -> ChunkEncoder:
-    """One encoder per worker, backed by the tokenizers library."""
+    """An encoder backed by the tokenizers library."""
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -68,8 +66,8 @@ def cut_pieces(
     _require_window(window)
     source = checked_tokenizer(documents, tokenizer)
 
-    def cut(texts: pa.Array) -> pa.ListArray:
-        ended = pc.binary_join_element_wise(_encoder(source.value).encode(texts), struct.pack("<I", end_id), b"")
+    def cut(encoder: ChunkEncoder, texts: pa.Array) -> pa.ListArray:
+        ended = pc.binary_join_element_wise(encoder.encode(texts), struct.pack("<I", end_id), b"")
         data, offsets = flat_bytes(ended)
         tokens = np.diff(offsets) // ID_TYPE.itemsize
         counts = -(-tokens // window)
@@ -78,7 +76,8 @@ def cut_pieces(
         length = np.minimum(doc_tokens - start, window)
         return cut_list(record(start=start, length=length, doc_tokens=doc_tokens, ids=ids), counts)
 
-    pieces = map_texts(cut, "array<struct<start:long, length:long, doc_tokens:long, ids:binary>>", text_or_empty(text))
+    schema = "array<struct<start:long, length:long, doc_tokens:long, ids:binary>>"
+    pieces = map_texts(cut, schema, text_or_empty(text), setup=lambda: _encoder(source.value))
     return documents.select(F.col(id_column).alias("doc_id"), F.inline_outer(pieces))
 
 

@@ -1,5 +1,7 @@
 """Running Arrow and NumPy code over texts inside Spark's tasks, about a megabyte at a time."""
 
+import ctypes
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -61,17 +63,38 @@ def slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]
     starts = np.flatnonzero(np.diff(before // SLICE_BYTES, prepend=-1))
     for start, end in pairwise([*starts, len(texts)]):
         yield tuple(column[start:end] for column in (texts, *others))
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Give the system back what Arrow's allocator and the C library's have freed but kept."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
-def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column, *others: Column) -> Column:
-    """The column that `function` computes from slices of `text`, which is never null, and of `others`."""
+def map_texts(
+    function: Callable[..., pa.Array],
+    result_type: str,
+    text: Column,
+    *others: Column,
+    setup: Callable[[], object] | None = None,
+) -> Column:
+    """The column that `function` computes from slices of `text`, which is never null, and of `others`.
+
+    Each task calls `setup` once, if there is one, and passes its result as the first argument. It is freed
+    when the task ends, because the worker lives on and would carry it through every later job.
+    """
     prepare_workers()
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tools = [setup()] if setup else []
+        _return_free_memory()
         for batch in batches:
             for columns in slices(*batch.flatten()):
-                yield function(*columns)
+                yield function(*tools, *columns)
+        tools.clear()
+        _return_free_memory()
 
     return F.arrow_udf(apply, result_type)(F.struct(text, *others))
 
@@ -86,6 +109,7 @@ def count_terms(rows: DataFrame, count: Callable[..., pa.Table], schema: str) ->
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in combine_counts(count(*columns) for batch in batches for columns in slices(*batch.columns)):
             yield from table.to_batches()
+        _return_free_memory()
 
     partial = rows.mapInArrow(count_partition, schema)
     return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))

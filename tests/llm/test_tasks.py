@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from hirelens.llm.tasks import combine_counts
+from hirelens.llm.tasks import SLICE_BYTES, combine_counts, map_texts
 
 TERMS = {"string": st.text("abé", max_size=3), "int64": st.integers(-40, 40)}
 
@@ -39,3 +40,12 @@ def test_a_vocabulary_that_does_not_fit_is_passed_on_before_the_input_ends():
     tables = (uses(range(start, start + 50), "int64") for start in range(0, 1000, 50))
     next(combine_counts(tables, most_held=100))
     assert len(list(tables)) == 17
+
+
+def test_each_task_sets_up_once_for_all_its_slices(spark):
+    def number_slices(numbers, texts):
+        return pa.array([next(numbers)] * len(texts))
+
+    long_texts = spark.range(6, numPartitions=2).select(F.lpad("id", SLICE_BYTES, "x").alias("text"))
+    numbered = long_texts.select(map_texts(number_slices, "long", F.col("text"), setup=lambda: iter(range(9))))
+    assert [number for (number,) in numbered.collect()] == [0, 1, 2, 0, 1, 2]

@@ -33,6 +33,7 @@ HELD_COUNTS = 1_000_000
 TERM_BINS = 31
 
 _SHIPPING = Lock()
+_TOOLS: dict[str, tuple] = {}
 
 
 def prepare_workers() -> None:
@@ -73,6 +74,15 @@ def _return_free_memory() -> None:
         trim(0)
 
 
+def tools_for(job: str, setup: Callable[[], object] | None = None) -> tuple:
+    """What `setup` made for this job in this worker, if anything. What it made for another job is freed first."""
+    if job not in _TOOLS:
+        _TOOLS.clear()
+        _return_free_memory()
+        _TOOLS[job] = (setup(),) if setup else ()
+    return _TOOLS[job]
+
+
 def map_texts(
     function: Callable[..., pa.Array],
     result_type: str,
@@ -82,19 +92,17 @@ def map_texts(
 ) -> Column:
     """The column that `function` computes from slices of `text`, which is never null, and of `others`.
 
-    Each task calls `setup` once, if there is one, and passes its result as the first argument. It is freed
-    when the task ends, because the worker lives on and would carry it through every later job.
+    The result of `setup`, if there is one, is passed as the first argument. A worker keeps it from one
+    task of this column to the next, and frees it when it turns to another column or to counting terms.
     """
     prepare_workers()
+    job = uuid.uuid4().hex
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tools = [setup()] if setup else []
-        _return_free_memory()
+        tools = tools_for(job, setup)
         for batch in batches:
             for columns in slices(*batch.flatten()):
                 yield function(*tools, *columns)
-        tools.clear()
-        _return_free_memory()
 
     return F.arrow_udf(apply, result_type)(F.struct(text, *others))
 
@@ -107,6 +115,7 @@ def count_terms(rows: DataFrame, count: Callable[..., pa.Table], schema: str) ->
     prepare_workers()
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tools_for("counting terms")
         for table in combine_counts(count(*columns) for batch in batches for columns in slices(*batch.columns)):
             yield from table.to_batches()
         _return_free_memory()

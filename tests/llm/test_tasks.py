@@ -1,14 +1,14 @@
 """What tasks hold in memory while they work through texts."""
 
+import weakref
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from hirelens.llm.tasks import SLICE_BYTES, combine_counts, map_texts
+from hirelens.llm.tasks import combine_counts, tools_for
 
 TERMS = {"string": st.text("abé", max_size=3), "int64": st.integers(-40, 40)}
 
@@ -42,10 +42,8 @@ def test_a_vocabulary_that_does_not_fit_is_passed_on_before_the_input_ends():
     assert len(list(tables)) == 17
 
 
-def test_each_task_sets_up_once_for_all_its_slices(spark):
-    def number_slices(numbers, texts):
-        return pa.array([next(numbers)] * len(texts))
-
-    long_texts = spark.range(6, numPartitions=2).select(F.lpad("id", SLICE_BYTES, "x").alias("text"))
-    numbered = long_texts.select(map_texts(number_slices, "long", F.col("text"), setup=lambda: iter(range(9))))
-    assert [number for (number,) in numbered.collect()] == [0, 1, 2, 0, 1, 2]
+def test_a_tool_serves_all_tasks_of_its_job_and_is_freed_by_the_next_job():
+    tool = weakref.ref(tools_for("packing", Counter)[0])
+    assert tools_for("packing", Counter)[0] is tool()
+    assert tools_for("scoring") == ()
+    assert tool() is None

@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hirelens.functions.rules import BUSINESS_EVENT, RISK_THRESHOLD_DAYS, is_final, is_move, recency
 from hirelens.operators.frames import stack
-from hirelens.runtime import materialized
+from hirelens.operators.joins import thin
+from hirelens.runtime import materialized, shuffle_partitions
+from hirelens.session import prefer
 from hirelens.streaming.feeds import into_warehouse
 from hirelens.warehouse.merging import merge
 from hirelens.warehouse.store import StoredTable, Warehouse
@@ -17,6 +19,15 @@ CLEAN_EVENTS_TABLE = "stage_event_clean"
 ACTIVE_TABLE = "active_applications"
 STALLED_TABLE = "stalled_applications"
 
+# Leading with the time keeps a month's events together, and sorts far faster than ids with their long prefixes.
+_EVENT_BY_TIME = ("event_ts", *(name for name in BUSINESS_EVENT if name != "event_ts"))
+
+# A task that may keep the files of a few months open writes them without sorting its rows once more.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
+# The smallest share of the rows that `freqItems` can look for.
+_LEAST_SHARE = 1e-4
+
 
 def clean_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each business event to the clean log once, however late its repeats come.
@@ -30,7 +41,8 @@ def clean_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def apply_batch(batch: DataFrame, number: int) -> None:
         if not table.has_load(number):
             logged = batch.limit(0) if table.current() is None else table.read(table.months_in(batch))
-            table.append(_first_occurrences(batch, logged), number)
+            prefer(batch.sparkSession, _WRITE_SETTINGS)
+            table.append(_first_occurrences(batch, logged), number, in_time_order=True)
 
     return into_warehouse(events, warehouse, CLEAN_EVENTS_TABLE, apply_batch)
 
@@ -38,22 +50,44 @@ def clean_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def _first_occurrences(arrived: DataFrame, logged: DataFrame) -> DataFrame:
     """One row for each business event of `arrived` that `logged` lacks: the one that was loaded first.
 
-    The log is first thinned to the rows whose hash occurs among the arrivals. One aggregation then
-    removes both kinds of repeat exactly, and takes nulls for equal as a join would not.
+    A single shuffle, into ranges of time, brings repeats together and lays the rows out for storing.
+    One aggregation then removes both kinds of repeat exactly, and takes nulls for equal as a join would not.
     """
+    mentions = _mentions(arrived, logged).repartitionByRange(*_EVENT_BY_TIME)
+    return _earliest(mentions).where("is_new").select(*arrived.columns)
+
+
+def _mentions(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+    """The rows that have to meet. The copies of a frequent event are merged first, where they are read."""
+    new, is_frequent = arrived.withColumn("is_new", F.lit(True)), _is_frequent(arrived)
+    known = _possibly_repeated(logged, arrived).withColumn("is_new", F.lit(False))
+    return stack(new.where(~is_frequent), _earliest(new.where(is_frequent)), known)
+
+
+def _is_frequent(events: DataFrame) -> Column:
+    """Holds for each event whose copies would fill half a shuffle partition, and for a few others."""
     event_hash = F.xxhash64(*BUSINESS_EVENT)
-    arrived_hashes = arrived.select(event_hash.alias("arrived_hash")).distinct()
-    alike = logged.join(arrived_hashes, event_hash == F.col("arrived_hash"), "left_semi")
-
-    details = F.struct("loaded_ts", *(name for name in arrived.columns if name not in (*BUSINESS_EVENT, "loaded_ts")))
-    mentions = stack(
-        arrived.select(*BUSINESS_EVENT, details.alias("details"), F.lit(False).alias("is_logged")),
-        alike.select(*BUSINESS_EVENT, F.lit(True).alias("is_logged")),
-    )
-    # The aggregation sorts. Ids share long prefixes, so leading with the time makes that far cheaper.
-    events = mentions.groupBy("event_ts", *(name for name in BUSINESS_EVENT if name != "event_ts"))
-    firsts = events.agg(F.min("details").alias("details"), F.bool_or("is_logged").alias("is_logged"))
-    return firsts.where(~F.col("is_logged")).select(*BUSINESS_EVENT, "details.*").select(*arrived.columns)
+    share = max(0.5 / shuffle_partitions(events.sparkSession), _LEAST_SHARE)
+    (hashes,) = events.select(event_hash.alias("event_hash")).freqItems(["event_hash"], share).first()
+    return event_hash.isin(hashes)
+
+
+def _possibly_repeated(logged: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The logged events that `arrived` repeats, and some others, found without shuffling the log.
+
+    Only the arrivals of a day that the log holds are looked for, so the thinning stays sharp in a large batch.
+    """
+    keys = {"day": F.to_date("event_ts"), "event_hash": F.xxhash64(*BUSINESS_EVENT)}
+    known = logged.withColumns(keys)
+    overlapping = thin(arrived.withColumns(keys), known, "day")
+    return thin(known, overlapping, "event_hash").select(*BUSINESS_EVENT)
+
+
+def _earliest(mentions: DataFrame) -> DataFrame:
+    """One mention of each business event: the logged one, or else the one that was loaded first."""
+    order = ("is_new", "loaded_ts")
+    details = F.struct(*order, *(name for name in mentions.columns if name not in (*BUSINESS_EVENT, *order)))
+    return mentions.groupBy(*_EVENT_BY_TIME).agg(F.min(details).alias("details")).select(*BUSINESS_EVENT, "details.*")
 
 
 def stalled_applications(

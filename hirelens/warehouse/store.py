@@ -111,16 +111,21 @@ class StoredTable:
         # A table that was stored undivided may hold any month, and is divided when it is first rewritten.
         return {_UNDIVIDED, *(month for (month,) in rows.select(self._month_name()).distinct().collect())}
 
-    def stage(self, rows: DataFrame) -> Version:
-        """Write `rows` to a new folder that no reader sees until its version is committed."""
+    def stage(self, rows: DataFrame, in_time_order: bool = False) -> Version:
+        """Write `rows` to a new folder that no reader sees until its version is committed.
+
+        Rows `in_time_order` are already partitioned into ranges of time, and are written without a shuffle.
+        """
         number = self._count_entries() + 1
         folder = f"data/{uuid.uuid4().hex}"
         target = self.location / folder
         if self.month_of is None:
             rows.write.parquet(target.uri)
             return Version(number, rows.schema.jsonValue(), {_UNDIVIDED: [folder]})
-        # Rebalancing merges small months into one task and splits large ones over many.
-        monthly = rows.withColumn(_MONTH_FOLDER, self._month_name()).hint("rebalance", _MONTH_FOLDER)
+        monthly = rows.withColumn(_MONTH_FOLDER, self._month_name())
+        if not in_time_order:
+            # Rebalancing merges small months into one task and splits large ones over many.
+            monthly = monthly.hint("rebalance", _MONTH_FOLDER)
         monthly.write.partitionBy(_MONTH_FOLDER).parquet(target.uri)
         folders = {name.removeprefix(f"{_MONTH_FOLDER}="): [f"{folder}/{name}"] for name in target.names()}
         return Version(number, rows.schema.jsonValue(), folders)
@@ -151,9 +156,9 @@ class StoredTable:
         """Exchange the given months for `rows`; the files of all other months stay as they are."""
         return self._revise(rows, months, load, notes)
 
-    def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
-        """Add `rows` to those already stored."""
-        return self._revise(rows, (), load, {})
+    def append(self, rows: DataFrame, load: int | None = None, in_time_order: bool = False) -> DataFrame:
+        """Add `rows` to those already stored; see `stage` for `in_time_order`."""
+        return self._revise(rows, (), load, {}, in_time_order)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and refused loads, which may be deleted once no query reads them."""
@@ -186,10 +191,17 @@ class StoredTable:
         self._known_entries = count
         return count
 
-    def _revise(self, rows: DataFrame, dropped: Collection[str] | None, load: int | None, notes: dict) -> DataFrame:
+    def _revise(
+        self,
+        rows: DataFrame,
+        dropped: Collection[str] | None,
+        load: int | None,
+        notes: dict,
+        in_time_order: bool = False,
+    ) -> DataFrame:
         """Commit new rows together with their load's number, so neither is recorded without the other."""
         before = self.current() or Version(0, {}, {})
-        staged = self.stage(rows)
+        staged = self.stage(rows, in_time_order)
         kept = {} if dropped is None else {m: f for m, f in before.folders.items() if m not in dropped}
         folders = kept | {month: kept.get(month, []) + added for month, added in staged.folders.items()}
         loads = before.loads if load is None else _joined([*before.loads, [load, load]])

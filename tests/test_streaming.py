@@ -6,6 +6,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hirelens.definitions import definition
@@ -13,11 +14,11 @@ from hirelens.files import Location
 from hirelens.functions.rules import BUSINESS_EVENT
 from hirelens.sources.tables import SourceTables
 from hirelens.streaming import jobs
-from hirelens.streaming.applications import ACTIVE_TABLE, STALLED_TABLE
+from hirelens.streaming.applications import ACTIVE_TABLE, STALLED_TABLE, _first_occurrences, _mentions
 from hirelens.streaming.backlog import CLOSING, OPENING
 from hirelens.streaming.feeds import READ_OPTIONS
 from hirelens.streaming.starts import match_starts
-from hirelens.warehouse.store import StoredTable
+from hirelens.warehouse.store import StoredTable, Warehouse
 from tests.builders import arrow_table
 from tests.comparison import assert_same_table, connect, text_of
 
@@ -100,6 +101,46 @@ def test_events_that_merely_hash_alike_are_both_kept(tmp_path, warehouse):
     assert text_of(logged.select("from_stage", "to_stage")) == ["None Screen", "Screen None"]
 
 
+def test_new_events_are_shuffled_and_sorted_once_and_the_log_is_joined_in_place(spark, tmp_path, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, Warehouse(session, str(tmp_path / "warehouse")))
+    write = DataFrameWriter.parquet
+
+    def explained_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id", *"AB"))
+    deployed.run()
+    deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id", *"BC"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    assert text_of(deployed.run().select("application_id")) == ["A", "B", "C"]
+
+    plan = capsys.readouterr().out
+    for_all_rows = plan[: plan.index("Union")]
+    assert for_all_rows.count("Exchange") == 1 and for_all_rows.count("Sort [") == 1
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_neither_a_flood_of_copies_nor_the_unrepeated_log_enters_the_shuffle(spark):
+    def events(first, last, application="string(id)"):
+        return spark.range(first, last, numPartitions=4).selectExpr(
+            f"{application} AS application_id",
+            "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS event_ts",
+            *(f"string(NULL) AS {name}" for name in BUSINESS_EVENT[2:]),
+            "string(id) AS stage_event_id",
+            "timestampadd(SECOND, -id, TIMESTAMP_NTZ '2024-02-01 00:00:00') AS loaded_ts",
+        )
+
+    logged = events(0, 10_000)
+    arrived = events(9_900, 10_002).union(events(0, 50_000, "if(id % 2 = 0, '7', 'flood')"))
+    assert _mentions(arrived, logged).count() < 300
+    firsts = _first_occurrences(arrived, logged).select("application_id", "stage_event_id")
+    assert text_of(firsts) == ["10000 10000", "10001 10001", "flood 49999"]
+
+
 def test_a_backlog_of_files_is_worked_off_in_several_batches(tmp_path, warehouse, monkeypatch):
     monkeypatch.setitem(READ_OPTIONS, "maxFilesPerTrigger", 1)
     deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, warehouse)

stream_stage_event_dedupe: plan each batch from one count

Symptom: Every batch was scanned six times, and the months it touches in the clean log three times.
Evidence: 4.3 million events took 52,646,292 rows read in 31 scans. Finding months, finding frequent events, merging those (even when there were none) and sampling range bounds each had a pass of their own.
Fix: One count by day and by hash group now gives the months, the frequent events and even ranges of days. A batch is scanned three times and the log twice; the merging pass runs only when an event does flood the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1225 -> 1136 s, shuffle 2.48 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 6.72 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 268 -> 36 MB; at 6 GB of input CPU 5433 -> 4634 s, shuffle 15.54 -> 15.33 GB, spill 0.00 -> 0.00 GB, read 59.30 -> 39.93 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 268 -> 117 MB; with hot keys, at 1 GB of input CPU 1223 -> 1022 s, shuffle 2.51 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 6.70 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 36 MB.

@@ -1,7 +1,10 @@
 """Following applications through the event feed."""
 
 from datetime import date
+from itertools import accumulate
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,8 +28,26 @@ _EVENT_BY_TIME = ("event_ts", *(name for name in BUSINESS_EVENT if name != "even
 # A task that may keep the files of a few months open writes them without sorting its rows once more.
 _WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
-# The smallest share of the rows that `freqItems` can look for.
-_LEAST_SHARE = 1e-4
+# A small batch is given fewer partitions, so that it is not stored as many tiny files.
+_LEAST_PARTITION_ROWS = 20_000
+
+# Events are counted in this many groups per partition, so only copies can make a group fill half of one.
+_GROUPS_PER_PARTITION = 16
+
+# The day number of events without a time: before every day that a timestamp can have.
+_NO_DAY = -(2**31)
+
+
+class _Tally(NamedTuple):
+    """What counting a batch tells about it.
+
+    `days` has a row per day number `day`, with the `day_rows` that will be shuffled and the `rows_before` that day.
+    """
+
+    days: DataFrame
+    rows: int
+    partitions: int
+    is_frequent: Column
 
 
 def clean_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -40,36 +61,77 @@ def clean_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         if not table.has_load(number):
-            logged = batch.limit(0) if table.current() is None else table.read(table.months_in(batch))
+            tally = _tally(batch)
+            days = tally.days.select(F.date_from_unix_date(F.nullif("day", F.lit(_NO_DAY))).alias("event_ts"))
+            logged = batch.limit(0) if table.current() is None else table.read(table.months_in(days))
             prefer(batch.sparkSession, _WRITE_SETTINGS)
-            table.append(_first_occurrences(batch, logged), number, in_time_order=True)
+            table.append(_first_occurrences(batch, logged, tally), number, in_time_order=True)
 
     return into_warehouse(events, warehouse, CLEAN_EVENTS_TABLE, apply_batch)
 
 
-def _first_occurrences(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+def _tally(events: DataFrame) -> _Tally:
+    """Count the events by day and by group in one scan. The calendar and the partitions bound what is collected."""
+    spark = events.sparkSession
+    most_partitions = shuffle_partitions(spark)
+    group = F.pmod(F.xxhash64(*BUSINESS_EVENT), F.lit(most_partitions * _GROUPS_PER_PARTITION))
+    keys = events.select(_day_number().alias("day"), group.alias("group"))
+    counts = keys.groupingSets([["day"], ["group"]], "day", "group").count().collect()
+    per_day = {day: rows for day, _, rows in counts if day is not None}
+    per_group = {number: rows for _, number, rows in counts if number is not None}
+
+    half_a_partition = max(sum(per_day.values()) / most_partitions, _LEAST_PARTITION_ROWS) / 2
+    is_frequent = _is_frequent(group, per_group, half_a_partition)
+    if any(rows >= half_a_partition for rows in per_group.values()):
+        # Copies that are merged before they move must not take up partitions, but each day has to keep a place.
+        per_day = dict(events.groupBy(_day_number()).agg(F.count_if(~is_frequent) + 1).collect())
+
+    numbers = sorted(per_day)
+    day_rows = [per_day[day] for day in numbers]
+    *rows_before, rows = accumulate(day_rows, initial=0)
+    days = spark.createDataFrame(
+        pa.table({"day": numbers, "day_rows": day_rows, "rows_before": rows_before}),
+        "day int, day_rows bigint, rows_before bigint",
+    )
+    return _Tally(days, rows, min(rows // _LEAST_PARTITION_ROWS + 1, most_partitions), is_frequent)
+
+
+def _day_number() -> Column:
+    return F.coalesce(F.unix_date(F.to_date("event_ts")), F.lit(_NO_DAY))
+
+
+def _is_frequent(group: Column, per_group: dict[int, int], least_rows: float) -> Column:
+    """Holds for each event that has `least_rows` copies, and for the few others that share a group with one."""
+    return group.isin([number for number, rows in per_group.items() if rows >= least_rows])
+
+
+def _first_occurrences(arrived: DataFrame, logged: DataFrame, tally: _Tally | None = None) -> DataFrame:
     """One row for each business event of `arrived` that `logged` lacks: the one that was loaded first.
 
-    A single shuffle, into ranges of time, brings repeats together and lays the rows out for storing.
+    A single shuffle, into ranges of days, brings repeats together and lays the rows out for storing.
     One aggregation then removes both kinds of repeat exactly, and takes nulls for equal as a join would not.
     """
-    mentions = _mentions(arrived, logged).repartitionByRange(*_EVENT_BY_TIME)
-    return _earliest(mentions).where("is_new").select(*arrived.columns)
+    tally = tally or _tally(arrived)
+    mentions = _into_ranges(_mentions(arrived, logged, tally), tally)
+    return _earliest(mentions, "partition").where("is_new").select(*arrived.columns)
 
 
-def _mentions(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+def _mentions(arrived: DataFrame, logged: DataFrame, tally: _Tally | None = None) -> DataFrame:
     """The rows that have to meet. The copies of a frequent event are merged first, where they are read."""
-    new, is_frequent = arrived.withColumn("is_new", F.lit(True)), _is_frequent(arrived)
+    new, is_frequent = arrived.withColumn("is_new", F.lit(True)), (tally or _tally(arrived)).is_frequent
     known = _possibly_repeated(logged, arrived).withColumn("is_new", F.lit(False))
     return stack(new.where(~is_frequent), _earliest(new.where(is_frequent)), known)
 
 
-def _is_frequent(events: DataFrame) -> Column:
-    """Holds for each event whose copies would fill half a shuffle partition, and for a few others."""
-    event_hash = F.xxhash64(*BUSINESS_EVENT)
-    share = max(0.5 / shuffle_partitions(events.sparkSession), _LEAST_SHARE)
-    (hashes,) = events.select(event_hash.alias("event_hash")).freqItems(["event_hash"], share).first()
-    return event_hash.isin(hashes)
+def _into_ranges(mentions: DataFrame, tally: _Tally) -> DataFrame:
+    """Shuffle the mentions of the tallied days into ranges of equal size, numbered in the column `partition`.
+
+    A day that spans several ranges is divided by hash. `repartitionByRange` would read all rows once more to sample.
+    """
+    place = F.col("rows_before") + F.pmod(F.xxhash64(*BUSINESS_EVENT), F.col("day_rows"))
+    partition = (place * tally.partitions / max(tally.rows, 1)).cast("int").alias("partition")
+    placed = mentions.join(F.broadcast(tally.days), _day_number() == F.col("day")).select(*mentions.columns, partition)
+    return placed.repartitionById(tally.partitions, "partition")
 
 
 def _possibly_repeated(logged: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -83,11 +145,11 @@ def _possibly_repeated(logged: DataFrame, arrived: DataFrame) -> DataFrame:
     return thin(known, overlapping, "event_hash").select(*BUSINESS_EVENT)
 
 
-def _earliest(mentions: DataFrame) -> DataFrame:
+def _earliest(mentions: DataFrame, *partitioned_by: str) -> DataFrame:
     """One mention of each business event: the logged one, or else the one that was loaded first."""
-    order = ("is_new", "loaded_ts")
-    details = F.struct(*order, *(name for name in mentions.columns if name not in (*BUSINESS_EVENT, *order)))
-    return mentions.groupBy(*_EVENT_BY_TIME).agg(F.min(details).alias("details")).select(*BUSINESS_EVENT, "details.*")
+    keys, order = (*_EVENT_BY_TIME, *partitioned_by), ("is_new", "loaded_ts")
+    details = F.struct(*order, *(name for name in mentions.columns if name not in (*keys, *order)))
+    return mentions.groupBy(*keys).agg(F.min(details).alias("details")).select(*BUSINESS_EVENT, "details.*")
 
 
 def stalled_applications(

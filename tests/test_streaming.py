@@ -14,7 +14,7 @@ from hirelens.files import Location
 from hirelens.functions.rules import BUSINESS_EVENT
 from hirelens.sources.tables import SourceTables
 from hirelens.streaming import jobs
-from hirelens.streaming.applications import ACTIVE_TABLE, STALLED_TABLE, _first_occurrences, _mentions
+from hirelens.streaming.applications import ACTIVE_TABLE, STALLED_TABLE, _first_occurrences, _mentions, clean_events
 from hirelens.streaming.backlog import CLOSING, OPENING
 from hirelens.streaming.feeds import READ_OPTIONS
 from hirelens.streaming.starts import match_starts
@@ -141,6 +141,53 @@ def test_neither_a_flood_of_copies_nor_the_unrepeated_log_enters_the_shuffle(spa
     assert text_of(firsts) == ["10000 10000", "10001 10001", "flood 49999"]
 
 
+def test_a_batch_is_read_three_times_and_the_very_first_twice(tmp_path, warehouse):
+    deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, warehouse)
+
+    def rows_read(applications):
+        events = ((str(application), "2024-01-01") for application in applications)
+        deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id event_ts", *events))
+        query = clean_events(jobs.EVENTS.read(deployed.landing), warehouse).trigger(availableNow=True).start()
+        query.awaitTermination()
+        # A stream's input is counted anew by every scan.
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    assert rows_read(range(1000)) == 2 * 1000
+    assert rows_read(range(500, 1500)) == 3 * 1000
+    assert warehouse.table(jobs.CLEAN_EVENTS.table).read().count() == 1500
+
+
+@pytest.mark.parametrize(
+    ("application", "minutes"),
+    [("id", "id"), ("id", "0"), ("id", "NULL"), ("0", "id"), ("least(id, 200000)", "least(id, 200000)")],
+    ids=["even", "one moment", "undated", "one application", "half are copies of one event"],
+)
+def test_a_batch_is_divided_evenly_over_the_partitions(spark, application, minutes):
+    arrived = spark.range(400_000).selectExpr(
+        f"string({application}) AS application_id",
+        f"timestampadd(MINUTE, {minutes}, TIMESTAMP_NTZ '2024-01-01 00:00:00') AS event_ts",
+        *(f"string(NULL) AS {name}" for name in BUSINESS_EVENT[2:]),
+        "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS loaded_ts",
+    )
+    per_task = _first_occurrences(arrived, arrived.limit(0)).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [count for _, count in per_task]
+    assert sum(sizes) == arrived.distinct().count()
+    assert len(sizes) == 8 and max(sizes) < 1.15 * sum(sizes) / 8
+
+
+def test_undated_and_far_off_events_are_logged_once_and_an_empty_batch_changes_nothing(tmp_path, warehouse):
+    deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, warehouse)
+    moments = [None, "1969-12-31 23:59:59", "1970-01-01 00:00:00", "9999-12-31 23:59:59"]
+
+    def logged_after(*copies):
+        events = [(f"{copy}{place}", moment) for copy in copies for place, moment in enumerate(moments)]
+        deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "stage_event_id event_ts", *events))
+        return text_of(deployed.run().select("stage_event_id"))
+
+    assert logged_after() == []
+    assert logged_after("c", "b", "b") == logged_after() == logged_after("a") == ["b0", "b1", "b2", "b3"]
+
+
 def test_a_backlog_of_files_is_worked_off_in_several_batches(tmp_path, warehouse, monkeypatch):
     monkeypatch.setitem(READ_OPTIONS, "maxFilesPerTrigger", 1)
     deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, warehouse)

conflicting_record_audit: compare only rows of repeated keys

Symptom: The audit shuffled 582 MB for 0.09 GB of input.
Evidence: Every key was sorted and shuffled with a minimum, maximum and count per column, 6,975,083 rows in all, though about one key in 200 repeats. The stage events alone took 457 MB.
Fix: Count the key column first, store the repeated keys and semi-join the rows to them. No broadcast is forced; Spark decides by their stored size. Crowded keys bypass the join and are still merged where they are read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 880 -> 346 s, shuffle 6.13 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.97 GB, longest task 33 -> 5 s, peak JVM execution memory of a task 872 -> 403 MB; at 6 GB of input CPU 3319 -> 1214 s, shuffle 36.83 -> 3.21 GB, spill 12.60 -> 0.00 GB, read 5.14 -> 5.81 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 774 -> 409 s, shuffle 6.15 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.96 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 872 -> 403 MB.

@@ -10,6 +10,9 @@ from hirelens.functions.numbers import MONEY, SKETCH_BITS, total
 from hirelens.functions.rules import BUSINESS_EVENT
 from hirelens.functions.text import is_blank, is_missing
 from hirelens.operators.frames import aggregate_to_rows, constant_rows, records, repeated_keys, stack
+from hirelens.operators.joins import lookup
+from hirelens.operators.skew import ROWS_PER_PART
+from hirelens.runtime import materialize, shuffle_partitions
 from hirelens.sources.schemas import JOB_BOARD_KEY, KEYS, RELATIONSHIPS, Relationship
 from hirelens.sources.tables import Tables
 
@@ -57,8 +60,8 @@ def composite_key_quality(rows: DataFrame, table_name: str, key: Sequence[str])
 def key_conflicts(tables: Tables) -> DataFrame:
     """Per table and column: the repeated keys whose rows disagree there, and those where some only lack the value.
 
-    Rows without a key are left out. A key has several values exactly if its smallest and greatest differ,
-    so each table is aggregated once, and a much repeated key is one row per task before it is shuffled.
+    Rows without a key are left out, and only those of repeated keys are compared. A key has several values exactly
+    if its smallest and greatest differ, so a much repeated key is one row per task before it is shuffled.
     """
 
     def audit(name: str, key: str) -> DataFrame:
@@ -69,7 +72,8 @@ def key_conflicts(tables: Tables) -> DataFrame:
             .alias(column)
             for column in columns
         )
-        per_key = tables[name].where(~is_missing(key)).groupBy(key).agg(F.count("*").alias("_rows"), *states)
+        repeats = _rows_of_repeated_keys(tables[name].where(~is_missing(key)), key)
+        per_key = repeats.groupBy(key).agg(F.count("*").alias("_rows"), *states)
         entries = (
             {
                 "table_name": name,
@@ -86,6 +90,18 @@ def key_conflicts(tables: Tables) -> DataFrame:
     return stack(*(audit(name, key) for name, key in KEYS.items() if name in tables))
 
 
+def _rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their non-null `key` with another, found by shuffling that column alone.
+
+    The repeated keys are stored first, so that the join is planned on their true size: while they are few, no
+    other column is shuffled for it. The most crowded keys bypass the join, which could send each to a single task.
+    """
+    repeated = materialize(repeated_keys(rows, key, count_as="_rows"))
+    crowded = repeated.where(F.col("_rows") > ROWS_PER_PART).orderBy(F.desc("_rows"))
+    is_crowded = F.col(key).isin([row[key] for row in crowded.take(shuffle_partitions(rows.sparkSession))])
+    return stack(rows.where(is_crowded), lookup(rows.where(~is_crowded), repeated.select(key), key, "left_semi"))
+
+
 def orphans_per_relationship(tables: Tables, relationships: Sequence[Relationship]) -> DataFrame:
     """Per relationship, the `orphan_count` of child rows whose non-null key no parent row has exactly.
 

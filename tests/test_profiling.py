@@ -19,6 +19,20 @@ def test_null_keys_are_not_duplicates(raw):
     assert text_of(keys.key_quality({"dim_role": roles})) == ["dim_role role_id 7 2 1 1"]
 
 
+def test_conflicts_are_found_only_among_rows_that_share_a_key_exactly(raw):
+    keyless = [(key, specialty) for key in (None, "", "  ") for specialty in ("ICU", "ER")]
+    single = [("a", "ICU"), ("A", "ER"), ("a ", None)]
+    repeated = [("same", "ICU"), ("unset", None)] * 2 + [("gap", "ICU"), ("gap", None)]
+    conflicting = [("\t", "ICU"), ("\t", ""), ("\t", None)]
+    roles = raw("dim_role", "role_id specialty", *keyless, *single, *repeated, *conflicting)
+    tables = {"dim_role": roles, "dim_facility": raw("dim_facility"), "dim_source": raw("dim_source", "source_id", "a")}
+    assert text_of(keys.key_conflicts(tables).where("column_name IN ('specialty', 'region', 'channel')")) == [
+        "dim_facility region 0 0 0 0",
+        "dim_role specialty 4 1 3 1",
+        "dim_source channel 0 0 0 0",
+    ]
+
+
 def test_composite_keys_take_null_for_empty_but_never_run_together(raw):
     ids = [("S1", None), ("S1", None), ("S1", ""), ("a|b", "c"), ("a", "b|c")]
     job_board = raw("fact_job_board_daily", "date source_id campaign_id", *(("2024-01-01", *pair) for pair in ids))

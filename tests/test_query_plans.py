@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.catalog import QUERIES
 from hirelens.marts.health import enterprise_health
+from hirelens.profiling.keys import key_conflicts
 from hirelens.session import JOIN_SETTINGS
 from hirelens.sources.entities import follow
 from hirelens.sources.tables import SourceTables
@@ -76,6 +77,22 @@ def test_attribution_shuffles_the_applications_once(unbroadcast, sample_dir, cap
     assert on_their_way.count("Exchange hashpartitioning(application_id") == 1
 
 
+@pytest.mark.parametrize(("threshold", "join"), [("10m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_only_repeated_keys_are_compared_and_a_hot_one_is_not_joined(spark, capsys, threshold, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    roles = session.range(60_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 3 THEN 'twice' ELSE string(id) END AS role_id",
+        "string(id) AS specialty",
+    )
+    conflicts = key_conflicts({"dim_role": roles})
+    plan = plan_of(conflicts, capsys)
+    before_comparing = plan[plan.index("partial_min(specialty") :]
+    assert re.search(rf"{join}[^\n]*LeftSemi.*NOT [^\n]*hot", before_comparing, re.DOTALL)
+    assert ("Exchange hashpartitioning" in before_comparing) == (join == "SortMergeJoin")
+    assert conflicts.collect() == [("dim_role", "specialty", 2, 2, 20_002, 0)]
+
+
 def test_any_session_is_asked_to_split_hot_keys_unless_it_says_otherwise(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1g")

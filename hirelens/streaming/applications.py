@@ -5,7 +5,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -166,12 +166,14 @@ def stalled_applications(
     stalled = warehouse.table(STALLED_TABLE, month_of="stage_since")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
+        seen, latest_day = Observation(), F.to_date(F.max("stage_since"))
+        batch = batch.observe(seen, latest_day.alias("day"), active.collect_months().alias("months"))
         # Reading the whole batch is what commits its state, so that is done even on a replay.
         with materialized(batch) as changed:
-            today = changed.agg(F.to_date(F.max("stage_since"))).first()[0] or date.min
+            today, months = seen.get["day"] or date.min, seen.get["months"]
             if (before := active.current()) is not None:
                 today = max(today, date.fromisoformat(before.notes["today"]))
-            merge(active, changed, _still_active, number, moving_key="application_id", today=today.isoformat())
+            merge(active, changed, _still_active, number, "application_id", months, today=today.isoformat())
         if not stalled.has_load(number):
             _draw_list(stalled, active, threshold_days, number)
 

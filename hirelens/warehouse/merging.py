@@ -1,6 +1,7 @@
 """Folding a numbered load into a stored table, exactly once and without rereading earlier loads."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ def merge(
     combine: Callable[[DataFrame], DataFrame],
     load: int,
     moving_key: str | None = None,
+    entered_months: Collection[str] | None = None,
     **notes,
 ) -> None:
     """Rewrite the months that `changes` touch; do nothing if the table already has this load.
@@ -22,17 +24,20 @@ def merge(
     the changes, and reduces them to the rows to store. Where a change can move a row to another
     month, `moving_key` names the column by which the row is found in the month it leaves; the
     changes then hold each key once.
+
+    The changes are copied to a scratch table and scanned for their months. A caller that has
+    stored them already saves both steps by passing those months as `entered_months`.
     """
     if table.has_load(load):
         return
     if table.current() is None:
         table.replace(combine(changes), load, **notes)
         return
-    with materialized(changes) as changes:
-        touched = changes
+    with materialized(changes) if entered_months is None else nullcontext(changes) as changes:
+        touched = changes if entered_months is None else changes.limit(0)
         if moving_key is not None:
             leaving = table.read().join(changes, moving_key, "left_semi")
-            touched = changes.unionByName(leaving.select(*changes.columns))
-        months = table.months_in(touched)
+            touched = touched.unionByName(leaving.select(*changes.columns))
+        months = table.months_in(touched).union(entered_months or ())
         stored = table.read(months).select(*changes.columns)
         table.replace_months(combine(stored.unionByName(changes)), months, load, **notes)

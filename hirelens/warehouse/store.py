@@ -111,6 +111,10 @@ class StoredTable:
         # A table that was stored undivided may hold any month, and is divided when it is first rewritten.
         return {_UNDIVIDED, *(month for (month,) in rows.select(self._month_name()).distinct().collect())}
 
+    def collect_months(self) -> Column:
+        """An aggregate of the names of the rows' months, for a job that passes over the rows anyway."""
+        return F.collect_set(self._month_name())
+
     def stage(self, rows: DataFrame, in_time_order: bool = False) -> Version:
         """Write `rows` to a new folder that no reader sees until its version is committed.
 

@@ -236,6 +236,49 @@ def test_a_batch_leaves_the_files_of_untouched_months_alone(tmp_path, warehouse)
     assert text_of(warehouse.table(STALLED_TABLE).read().drop("stage_since")) == ["A Screen 153"]
 
 
+def test_changed_applications_are_stored_once_and_read_twice(spark, tmp_path, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    deployed = Deployment(jobs.STALLED_APPLICATIONS, tmp_path, Warehouse(session, str(tmp_path / "warehouse")))
+    frame_type = type(session.range(0))
+    write, collect, written = DataFrameWriter.parquet, frame_type.collect, []
+
+    def explained_write(writer, path):
+        writer._df.explain()
+        written.append(path)
+        write(writer, path)
+
+    def explained_collect(frame):
+        frame.explain()
+        return collect(frame)
+
+    columns = "application_id event_ts to_stage"
+    deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", columns, ("A", "2024-01-01", "Screen")))
+    deployed.run()
+    deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", columns, ("B", "2024-06-01", "Screen")))
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    monkeypatch.setattr(frame_type, "collect", explained_collect)
+    assert text_of(deployed.run().drop("stage_since")) == ["A Screen 152"]
+
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert [sum("/scratch-" in text for text in texts) for texts in (written, scans)] == [1, 2]
+
+
+def test_empty_incomplete_repeated_and_late_events_keep_the_stalled_list_right(tmp_path, warehouse):
+    deployed = Deployment(jobs.STALLED_APPLICATIONS, tmp_path, warehouse, threshold_days=10)
+
+    def stalled_after(*events):
+        deployed.deliver(jobs.EVENTS, arrow_table("fact_stage_event", "application_id event_ts to_stage", *events))
+        return text_of(deployed.run().drop("stage_since"))
+
+    incomplete = [(None, "2025-01-01", "Screen"), ("A", None, "Hired"), ("A", "2025-01-01", None)]
+    moves = [("A", "2024-01-01", "Screen"), ("B", "2024-02-01", "Hired")]
+    assert stalled_after() == []
+    assert stalled_after(*moves, *moves) == stalled_after(*incomplete) == ["A Screen 31"]
+    assert stalled_after(("C", "2024-01-02", "Offer")) == ["A Screen 31", "C Offer 30"]
+    assert len(warehouse.table(ACTIVE_TABLE).current().folders["2024-01"]) == 1
+
+
 @pytest.mark.parametrize("hire_id", ["'H'", "string(id)"], ids=["copies of one hire", "hires of one application"])
 def test_very_many_hires_are_all_matched_and_spread_over_tasks(spark, hire_id):
     application = "'A' AS application_id"

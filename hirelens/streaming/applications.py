stream_stage_event_dedupe: size ranges for logged rows too

Symptom: The logged rows that a batch is compared with piled up in the first range, and that task grew with the log.
Evidence: On 43 million events the largest task took 76 MB, against 67 MB with sampled ranges. The ranges were sized by the arrivals alone.
Fix: Count the touched months of the log by day, and give each day room for its repeats and for the rows that thinning lets through.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1225 -> 1136 s, shuffle 2.48 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 6.72 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 268 -> 36 MB; at 6 GB of input CPU 5433 -> 4634 s, shuffle 15.54 -> 15.33 GB, spill 0.00 -> 0.00 GB, read 59.30 -> 39.93 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 268 -> 117 MB; with hot keys, at 1 GB of input CPU 1223 -> 1022 s, shuffle 2.51 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 6.70 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 36 MB.

@@ -5,13 +5,13 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hirelens.functions.rules import BUSINESS_EVENT, RISK_THRESHOLD_DAYS, is_final, is_move, recency
 from hirelens.operators.frames import stack
-from hirelens.operators.joins import thin
+from hirelens.operators.joins import THINNING_BITS, thin
 from hirelens.runtime import materialized, shuffle_partitions
 from hirelens.session import prefer
 from hirelens.streaming.feeds import into_warehouse
@@ -85,7 +85,21 @@ def _tally(events: DataFrame) -> _Tally:
     if any(rows >= half_a_partition for rows in per_group.values()):
         # Copies that are merged before they move must not take up partitions, but each day has to keep a place.
         per_day = dict(events.groupBy(_day_number()).agg(F.count_if(~is_frequent) + 1).collect())
+    return _laid_out(spark, per_day, is_frequent)
 
+
+def _with_room_for(logged: DataFrame, tally: _Tally) -> _Tally:
+    """Add to each day its logged rows that may be shuffled: the repeated ones, and those that `thin` lets through."""
+    held = dict(logged.groupBy(_day_number()).count().collect())
+    per_day = {day: rows for day, rows, _ in tally.days.collect()}
+    shared_days = per_day.keys() & held.keys()
+    let_through = min(sum(per_day[day] for day in shared_days) / 2**THINNING_BITS, 1)
+    for day in shared_days:
+        per_day[day] += min(per_day[day] + int(held[day] * let_through), held[day])
+    return _laid_out(tally.days.sparkSession, per_day, tally.is_frequent)
+
+
+def _laid_out(spark: SparkSession, per_day: dict[int, int], is_frequent: Column) -> _Tally:
     numbers = sorted(per_day)
     day_rows = [per_day[day] for day in numbers]
     *rows_before, rows = accumulate(day_rows, initial=0)
@@ -93,7 +107,7 @@ def _tally(events: DataFrame) -> _Tally:
         pa.table({"day": numbers, "day_rows": day_rows, "rows_before": rows_before}),
         "day int, day_rows bigint, rows_before bigint",
     )
-    return _Tally(days, rows, min(rows // _LEAST_PARTITION_ROWS + 1, most_partitions), is_frequent)
+    return _Tally(days, rows, min(rows // _LEAST_PARTITION_ROWS + 1, shuffle_partitions(spark)), is_frequent)
 
 
 def _day_number() -> Column:
@@ -111,7 +125,7 @@ def _first_occurrences(arrived: DataFrame, logged: DataFrame, tally: _Tally | No
     A single shuffle, into ranges of days, brings repeats together and lays the rows out for storing.
     One aggregation then removes both kinds of repeat exactly, and takes nulls for equal as a join would not.
     """
-    tally = tally or _tally(arrived)
+    tally = _with_room_for(logged, tally or _tally(arrived))
     mentions = _into_ranges(_mentions(arrived, logged, tally), tally)
     return _earliest(mentions, "partition").where("is_new").select(*arrived.columns)
 

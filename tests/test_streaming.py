@@ -175,6 +175,18 @@ def test_a_batch_is_divided_evenly_over_the_partitions(spark, application, minut
     assert len(sizes) == 8 and max(sizes) < 1.15 * sum(sizes) / 8
 
 
+def test_days_that_the_log_holds_get_partitions_for_its_rows_too(spark):
+    events = spark.range(160_000).selectExpr(
+        "string(id) AS application_id",
+        "timestampadd(DAY, id % 2, TIMESTAMP_NTZ '2024-01-01 00:00:00') AS event_ts",
+        *(f"string(NULL) AS {name}" for name in BUSINESS_EVENT[2:]),
+        "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS loaded_ts",
+    )
+    logged = events.where("day(event_ts) = 1")
+    new = _first_occurrences(events, logged).groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(task for task, _ in new) == [5, 6, 7] and sum(count for _, count in new) == 80_000
+
+
 def test_undated_and_far_off_events_are_logged_once_and_an_empty_batch_changes_nothing(tmp_path, warehouse):
     deployed = Deployment(jobs.CLEAN_EVENTS, tmp_path, warehouse)
     moments = [None, "1969-12-31 23:59:59", "1970-01-01 00:00:00", "9999-12-31 23:59:59"]
